@@ -22,6 +22,7 @@ import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 # Ship this module's parser to the Python workers with the UDF itself, so
 # executors need not have the package installed.
@@ -30,9 +31,12 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 # Result of reading one page: anchors' resolved hrefs (null when an anchor has
 # none), images' resolved srcs (null when missing), whether a video element
 # exists, and the resolved src of the first video element.
-PAGE_SCHEMA = (
-    "links array<string>, images array<string>, has_video boolean, video_src string"
-)
+PAGE_SCHEMA = T.StructType([
+    T.StructField("links", T.ArrayType(T.StringType())),
+    T.StructField("images", T.ArrayType(T.StringType())),
+    T.StructField("has_video", T.BooleanType()),
+    T.StructField("video_src", T.StringType()),
+])
 
 
 class _PageReader(HTMLParser):

@@ -22,6 +22,7 @@ import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from adstash.functions.columns import path_part, sha256_hex
 
@@ -31,7 +32,13 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 HEAD_BYTES = 65536
 
-MEASURE_SCHEMA = "format string, width int, height int, duration double, need_more boolean"
+MEASURE_SCHEMA = T.StructType([
+    T.StructField("format", T.StringType()),
+    T.StructField("width", T.IntegerType()),
+    T.StructField("height", T.IntegerType()),
+    T.StructField("duration", T.DoubleType()),
+    T.StructField("need_more", T.BooleanType()),
+])
 
 # JPEG start-of-frame markers that carry the frame size (baseline,
 # extended, progressive, lossless; Huffman and arithmetic coded).

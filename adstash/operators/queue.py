@@ -22,11 +22,14 @@ from pyspark.sql import functions as F
 
 from adstash.operators.conform import typed_queue
 
-RANK_ORDER = [
-    F.col("date").desc_nulls_last(),
-    F.col("ad_id").asc_nulls_last(),
-    F.col("page_id").asc_nulls_last(),
-]
+
+def rank_order() -> list[F.Column]:
+    """Newest date first, then ad_id and page_id by character code; nulls last."""
+    return [
+        F.col("date").desc_nulls_last(),
+        F.col("ad_id").asc_nulls_last(),
+        F.col("page_id").asc_nulls_last(),
+    ]
 
 
 def collected_ids(catalog_raw: DataFrame) -> DataFrame:
@@ -89,9 +92,9 @@ def refresh_queue(queue_raw: DataFrame, master_raw: DataFrame, catalog_raw: Data
 
 def rank_page(pairs: DataFrame, size: int, offset: int = 0) -> DataFrame:
     """Rows ranked ``offset+1 .. offset+size`` with ``seq = rank - offset``."""
-    top = pairs.orderBy(*RANK_ORDER).offset(offset).limit(size) if offset else \
-        pairs.orderBy(*RANK_ORDER).limit(size)
-    w = Window.orderBy(*RANK_ORDER)
+    ordered = pairs.orderBy(*rank_order())
+    top = ordered.offset(offset).limit(size) if offset else ordered.limit(size)
+    w = Window.orderBy(*rank_order())
     return top.select(
         F.row_number().over(w).cast("int").alias("seq"), "page_id", "ad_id", "date"
     )

@@ -142,3 +142,65 @@ def run_collection(spark: SparkSession, tables_root: str, store_root: str,
     version = workspace.publish_version(remaining, f"{out}/ad_queue")
     return {"catalog": f"{out}/catalog", "catalog_text": f"{out}/catalog_text",
             "log": f"{out}/log", "stops": f"{out}/stops", "queue": version}
+
+
+# ------------------------------------------------- reference SQL (DuckDB)
+# Independent statements of the results that need no HTML parsing, used by
+# the tests.
+
+VISIT_FLAGS_SQL = """
+WITH s AS (
+  SELECT run_id, ad_id, fetched_at, html FROM ad_snapshots WHERE ad_id IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY run_id, ad_id ORDER BY fetched_at, html) = 1),
+v AS (
+  SELECT b.run_id, b.seq, b.page_id, b.ad_id, s.fetched_at,
+         hour(s.fetched_at) = 21 AND minute(s.fetched_at) < 5 AS cutoff,
+         coalesce(contains(s.html, 'too many requests'), false) AS rate_limited
+  FROM run_batches b JOIN s ON s.run_id = b.run_id AND s.ad_id = b.ad_id),
+st AS (
+  SELECT run_id, seq AS stop_seq, CASE WHEN cutoff THEN 'cutoff' ELSE 'rate_limit' END AS stop_reason
+  FROM v WHERE cutoff OR rate_limited
+  QUALIFY row_number() OVER (PARTITION BY run_id ORDER BY seq) = 1)
+SELECT v.*, st.stop_seq, st.stop_reason,
+       st.stop_seq IS NULL OR v.seq < st.stop_seq AS processed
+FROM v LEFT JOIN st USING (run_id)
+"""
+
+REMAINING_QUEUE_SQL = f"""
+SELECT page_id, ad_id,
+       CASE WHEN regexp_full_match(date, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}')
+            THEN try_cast(date AS DATE) END AS date
+FROM ad_queue q
+WHERE ad_id IS NULL OR NOT EXISTS (
+  SELECT 1 FROM ({VISIT_FLAGS_SQL}) v WHERE v.processed AND v.ad_id = q.ad_id)
+"""
+
+RESUME_STOPPED_RUNS_SQL = f"""
+WITH st AS (SELECT DISTINCT run_id, stop_seq, stop_reason FROM ({VISIT_FLAGS_SQL})
+            WHERE stop_seq IS NOT NULL),
+v AS (SELECT run_id, seq FROM ({VISIT_FLAGS_SQL}))
+SELECT b.run_id, b.seq, b.page_id, b.ad_id,
+       CASE WHEN st.stop_seq IS NOT NULL AND b.seq >= st.stop_seq THEN st.stop_reason
+            ELSE 'no_snapshot' END AS reason
+FROM run_batches b LEFT JOIN st USING (run_id)
+WHERE (st.stop_seq IS NOT NULL AND b.seq >= st.stop_seq)
+   OR NOT EXISTS (SELECT 1 FROM v WHERE v.run_id = b.run_id AND v.seq = b.seq)
+"""
+
+RUN_THROUGHPUT_SQL = f"""
+SELECT run_id, min(fetched_at) AS first_fetch, max(fetched_at) AS last_fetch, count(*) AS n_visits,
+       date_diff('microsecond', min(fetched_at), max(fetched_at)) / 1e6 AS span_seconds,
+       CASE WHEN max(fetched_at) > min(fetched_at)
+            THEN count(*) * 3600.0 / (date_diff('microsecond', min(fetched_at), max(fetched_at)) / 1e6)
+       END AS visits_per_hour
+FROM ({VISIT_FLAGS_SQL}) GROUP BY run_id
+"""
+
+MISSING_SCREENSHOTS_SQL = f"""
+SELECT v.run_id, v.seq, v.ad_id,
+       'file:/srv/adstore/screenshots/' || strftime(r.run_date, 'm%m_%Y') || '/x_' || v.ad_id || '.png'
+         AS expected_path
+FROM ({VISIT_FLAGS_SQL}) v LEFT JOIN scrape_runs r USING (run_id)
+WHERE NOT EXISTS (SELECT 1 FROM media_files f WHERE f.path =
+  'file:/srv/adstore/screenshots/' || strftime(r.run_date, 'm%m_%Y') || '/x_' || v.ad_id || '.png')
+"""

@@ -188,3 +188,244 @@ def asset_reuse_by_page(spark: SparkSession, root: str) -> DataFrame:
 def current_media_catalog(spark: SparkSession, root: str) -> DataFrame:
     """The latest catalog row per ad and file."""
     return cat.current_media_catalog(_t(spark, root, "media_catalog"))
+
+
+# ------------------------------------------------- reference SQL (DuckDB)
+# Independent statements of the reports above, used by the tests.
+
+_TS = "CASE WHEN regexp_full_match({c}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}} [0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}') THEN try_cast({c} AS TIMESTAMP) END"
+_DATE = "CASE WHEN regexp_full_match({c}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') THEN try_cast({c} AS DATE) END"
+_MONTH = "strftime({c}, 'm%m_%Y')"
+
+TYPED_QUEUE_SQL = f"SELECT page_id, ad_id, {_DATE.format(c='date')} AS date FROM ad_queue"
+COLLECTED_IDS_SQL = (
+    "SELECT DISTINCT ad_id FROM media_catalog WHERE import_time IS NOT NULL AND ad_id IS NOT NULL"
+)
+PENDING_PAIRS_SQL = f"""
+SELECT page_id, ad_id, max(date) AS date FROM ({TYPED_QUEUE_SQL}) q
+WHERE NOT EXISTS (SELECT 1 FROM ({COLLECTED_IDS_SQL}) k WHERE k.ad_id = q.ad_id)
+GROUP BY page_id, ad_id
+"""
+
+TYPED_CATALOG_SQL = f"""
+SELECT file_name, type, url,
+  CASE WHEN regexp_full_match(size, '[0-9]+') THEN try_cast(size AS BIGINT) END AS size,
+  CASE WHEN regexp_full_match(duration, '[0-9]+(\\.[0-9]+)?') THEN try_cast(duration AS DOUBLE) END AS duration,
+  dims,
+  CASE WHEN regexp_full_match(dims, '[0-9]+x[0-9]+') THEN try_cast(split_part(dims, 'x', 1) AS INTEGER) END AS width,
+  CASE WHEN regexp_full_match(dims, '[0-9]+x[0-9]+') THEN try_cast(split_part(dims, 'x', 2) AS INTEGER) END AS height,
+  text_content1, text_content2, page_id, ad_id, all_urls,
+  {_TS.format(c='import_time')} AS import_time,
+  import_time IS NOT NULL AS is_imported,
+  checksum
+FROM media_catalog
+"""
+
+CONFORM_MEDIA_CATALOG_SQL = f"""
+SELECT *, coalesce(type IN ('video', 'audio', 'image'), false) AND ad_id IS NOT NULL
+          AND size IS NOT NULL AS valid
+FROM ({TYPED_CATALOG_SQL})
+"""
+
+_NO_MEDIA = (
+    "message LIKE 'Ad %' AND message LIKE '% did not have any media' "
+    "AND length(message) > length('Ad  did not have any media')"
+)
+_RATE_LIMIT = "'Got the message about being suspended for too many requests. Terminating...'"
+
+CONFORM_SCRAPE_LOG_SQL = f"""
+SELECT msg_time, message, kind, ad_id, msg_time IS NOT NULL AND kind <> 'other' AS valid FROM (
+  SELECT {_TS.format(c='msg_time')} AS msg_time, message,
+    CASE WHEN {_NO_MEDIA} THEN 'no_media' WHEN message = {_RATE_LIMIT} THEN 'rate_limit'
+         ELSE 'other' END AS kind,
+    CASE WHEN {_NO_MEDIA} THEN substr(message, 4, length(message) - 3 - 23) END AS ad_id
+  FROM scrape_log)
+"""
+
+PENDING_BY_PAGE_SQL = f"""
+SELECT page_id, count(*) AS n_pairs, max(date) AS newest_date, min(date) AS oldest_date
+FROM ({PENDING_PAIRS_SQL}) GROUP BY page_id
+"""
+
+QUEUE_BACKLOG_BY_DATE_SQL = f"""
+SELECT date, count(*) AS n_pairs, count(DISTINCT ad_id) AS n_ads
+FROM ({PENDING_PAIRS_SQL}) GROUP BY date
+"""
+
+COLLECTED_BUT_QUEUED_SQL = f"""
+WITH k AS (SELECT ad_id, min({_TS.format(c='import_time')}) AS first_import
+           FROM media_catalog WHERE ad_id IN ({COLLECTED_IDS_SQL}) GROUP BY ad_id)
+SELECT q.ad_id, q.page_id, max(q.date) AS queued_date, any_value(k.first_import) AS first_import
+FROM ({TYPED_QUEUE_SQL}) q JOIN k ON k.ad_id = q.ad_id
+GROUP BY q.ad_id, q.page_id
+"""
+
+STALE_QUEUE_ENTRIES_SQL = f"""
+SELECT ad_id, page_id, max(date) AS date, count(*) AS n_rows
+FROM ({TYPED_QUEUE_SQL}) q
+WHERE ad_id IS NOT NULL
+  AND NOT EXISTS (SELECT 1 FROM master_ads m WHERE m.id = q.ad_id)
+GROUP BY ad_id, page_id
+"""
+
+ADS_UNDER_MANY_PAGES_SQL = """
+WITH p AS (
+  SELECT id AS ad_id, page_id, true AS m, false AS q FROM master_ads
+  UNION ALL SELECT ad_id, page_id, false, true FROM ad_queue)
+SELECT ad_id, count(DISTINCT page_id) AS n_pages,
+       list_sort(list_distinct(list(page_id))) AS pages, bool_or(m) AS in_master, bool_or(q) AS in_queue
+FROM p WHERE ad_id IS NOT NULL AND page_id IS NOT NULL
+GROUP BY ad_id HAVING count(DISTINCT page_id) >= 2
+"""
+
+PAGE_COLLECTION_COVERAGE_SQL = f"""
+WITH a AS (SELECT DISTINCT page_id, id AS ad_id FROM master_ads WHERE page_id IS NOT NULL),
+f AS (SELECT a.page_id, a.ad_id,
+        a.ad_id IN ({COLLECTED_IDS_SQL}) AS c,
+        a.ad_id IN (SELECT ad_id FROM ad_queue WHERE ad_id IS NOT NULL) AS q
+      FROM a)
+SELECT page_id, count(ad_id) AS n_ads,
+  count(*) FILTER (WHERE ad_id IS NOT NULL AND c) AS n_collected,
+  count(*) FILTER (WHERE ad_id IS NOT NULL AND NOT c AND q) AS n_queued,
+  count(ad_id) - count(*) FILTER (WHERE ad_id IS NOT NULL AND c)
+    - count(*) FILTER (WHERE ad_id IS NOT NULL AND NOT c AND q) AS n_neither,
+  CASE WHEN count(ad_id) > 0
+       THEN (count(*) FILTER (WHERE ad_id IS NOT NULL AND c)) / count(ad_id) END AS share_collected
+FROM f GROUP BY page_id
+"""
+
+COLLECTION_LATENCY_SQL = f"""
+WITH c AS (SELECT id AS ad_id, min({_DATE.format(c='ad_creation_date')}) AS created
+           FROM master_ads WHERE id IS NOT NULL GROUP BY id),
+k AS (SELECT ad_id, min(t) AS first_import FROM (
+        SELECT ad_id, {_TS.format(c='import_time')} AS t FROM media_catalog)
+      WHERE ad_id IS NOT NULL AND t IS NOT NULL GROUP BY ad_id)
+SELECT c.ad_id, created, first_import,
+       CAST(date_diff('day', created, CAST(first_import AS DATE)) AS INTEGER) AS latency_days
+FROM c JOIN k ON c.ad_id = k.ad_id
+"""
+
+RETRY_BACKLOG_SQL = f"""
+WITH m AS (SELECT ad_id, count(*) AS n_messages, min(msg_time) AS first_time, max(msg_time) AS last_time
+           FROM ({CONFORM_SCRAPE_LOG_SQL}) WHERE kind = 'no_media' GROUP BY ad_id)
+SELECT m.*, m.ad_id IN (SELECT ad_id FROM ad_queue WHERE ad_id IS NOT NULL) AS queued,
+       m.ad_id IN ({COLLECTED_IDS_SQL}) AS collected
+FROM m
+"""
+
+LOG_MESSAGE_SUMMARY_SQL = f"""
+SELECT CAST(msg_time AS DATE) AS day, kind, count(*) AS n_messages,
+       count(DISTINCT CASE WHEN kind = 'no_media' THEN ad_id END) AS n_ads
+FROM ({CONFORM_SCRAPE_LOG_SQL}) GROUP BY ALL
+"""
+
+WORKER_OVERLAP_SQL = """
+WITH r AS (SELECT DISTINCT b.ad_id, b.run_id, s.run_date FROM run_batches b
+           LEFT JOIN scrape_runs s ON s.run_id = b.run_id WHERE b.ad_id IS NOT NULL)
+SELECT ad_id, count(*) AS n_runs, list_sort(list(run_id)) AS runs,
+       count(run_date) > count(DISTINCT run_date) AS same_day
+FROM r GROUP BY ad_id HAVING count(*) >= 2
+"""
+
+_DUP = """
+SELECT type, {keys}, count(*) AS n_rows, count(DISTINCT ad_id) AS n_ads, min(file_name) AS first_file
+FROM media_catalog WHERE {where} GROUP BY type, {keys} HAVING count(*) > 1
+"""
+DUPLICATE_MEDIA_BY_CHECKSUM_SQL = _DUP.format(keys="checksum", where="checksum <> ''")
+DUPLICATE_MEDIA_BY_URL_SQL = _DUP.format(keys="url", where="url <> ''")
+DUPLICATE_MEDIA_BY_CHECKSUM_AND_URL_SQL = _DUP.format(
+    keys="checksum, url", where="checksum <> '' AND url <> ''")
+
+CATALOG_STORAGE_BY_MONTH_SQL = f"""
+SELECT type, {_MONTH.format(c='import_time')} AS month, count(*) AS n_rows,
+       coalesce(sum(size), 0) AS total_bytes, count(DISTINCT ad_id) AS n_ads
+FROM ({TYPED_CATALOG_SQL}) GROUP BY ALL
+"""
+
+IMAGE_DIMS_HISTOGRAM_SQL = f"""
+SELECT width, height, count(*) AS n_rows, count(DISTINCT ad_id) AS n_ads,
+  CASE WHEN width > height THEN 'landscape' WHEN width < height THEN 'portrait' ELSE 'square' END
+    AS orientation
+FROM ({TYPED_CATALOG_SQL}) WHERE type = 'image' AND width IS NOT NULL AND height IS NOT NULL
+GROUP BY width, height
+"""
+
+REPEATED_CATALOG_ROWS_SQL = """
+SELECT *, count(*) AS copies FROM media_catalog GROUP BY ALL HAVING count(*) > 1
+"""
+
+RESCRAPED_ADS_SQL = f"""
+WITH t AS (SELECT ad_id, count(DISTINCT import_time) AS n_collections,
+                  min({_TS.format(c='import_time')}) AS first_import,
+                  max({_TS.format(c='import_time')}) AS last_import
+           FROM media_catalog WHERE ad_id IS NOT NULL AND import_time <> '' GROUP BY ad_id
+           HAVING count(DISTINCT import_time) >= 2),
+p AS (SELECT ad_id, list_sort(list(DISTINCT page_id)) AS pages FROM media_catalog
+      WHERE ad_id IS NOT NULL AND page_id IS NOT NULL GROUP BY ad_id)
+SELECT t.*, coalesce(p.pages, []) AS pages FROM t LEFT JOIN p USING (ad_id)
+"""
+
+AD_MEDIA_SUMMARY_SQL = f"""
+SELECT ad_id, count(DISTINCT import_time) AS n_collections,
+  count(DISTINCT CASE WHEN type = 'image' THEN file_name END) AS n_image_files,
+  coalesce(bool_or(type = 'video'), false) AS has_video,
+  max(CASE WHEN type = 'audio' THEN duration END) AS audio_duration,
+  min(import_time) AS first_import, max(import_time) AS last_import,
+  count(DISTINCT page_id) AS n_pages
+FROM ({TYPED_CATALOG_SQL}) WHERE ad_id IS NOT NULL GROUP BY ad_id
+"""
+
+CATALOG_LINKS_SQL = """
+WITH c AS (SELECT DISTINCT ad_id, page_id, import_time, all_urls FROM media_catalog
+           WHERE all_urls IS NOT NULL AND all_urls <> ''),
+e AS (SELECT ad_id, page_id, import_time,
+             list_filter(string_split(all_urls, ' '), lambda x: x <> '') AS urls FROM c)
+SELECT ad_id, page_id, import_time, CAST(i AS INTEGER) AS pos, urls[i] AS url
+FROM e, range(1, len(urls) + 1) r(i)
+"""
+
+_HOST = """
+CASE WHEN regexp_matches(lower(url), '^https?://') THEN nullif(lower(
+  CASE WHEN contains(hostinfo, '[') THEN regexp_extract(hostinfo, '\\[([^\\]]*)', 1)
+       ELSE split_part(hostinfo, ':', 1) END), '') END
+"""
+
+LINK_HOSTS_SQL = f"""
+SELECT ad_id, page_id, {_HOST} AS host FROM (
+  SELECT ad_id, page_id, url,
+    regexp_replace(regexp_extract(url, '^[A-Za-z][A-Za-z0-9+.\\-]*://([^/?#]*)', 1), '^.*@', '')
+      AS hostinfo
+  FROM ({CATALOG_LINKS_SQL}))
+"""
+
+LINK_DOMAINS_SQL = f"""
+SELECT host, count(*) AS n_links, count(DISTINCT ad_id) AS n_ads, count(DISTINCT page_id) AS n_pages
+FROM ({LINK_HOSTS_SQL}) WHERE host IS NOT NULL GROUP BY host
+"""
+
+TOP_LINK_DOMAINS_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY n_ads DESC, n_links DESC, host) AS INTEGER) AS rank,
+       host, n_ads, n_links
+FROM ({LINK_DOMAINS_SQL}) QUALIFY rank <= 20
+"""
+
+ASSET_REUSE_BY_PAGE_SQL = """
+WITH f AS (SELECT DISTINCT page_id, ad_id, file_name, checksum FROM media_catalog
+           WHERE type = 'image' AND page_id IS NOT NULL AND ad_id IS NOT NULL AND checksum <> ''),
+s AS (SELECT checksum FROM f GROUP BY checksum HAVING count(DISTINCT ad_id) > 1)
+SELECT page_id, count(*) AS n_images,
+       count(*) FILTER (WHERE checksum IN (SELECT checksum FROM s)) AS n_reused,
+       (count(*) FILTER (WHERE checksum IN (SELECT checksum FROM s))) / count(*) AS share_reused
+FROM f GROUP BY page_id
+"""
+
+CURRENT_MEDIA_CATALOG_SQL = f"""
+SELECT ad_id, type, file_name, page_id, url, size, duration, width, height, all_urls,
+       import_time, checksum
+FROM ({TYPED_CATALOG_SQL})
+QUALIFY row_number() OVER (
+  PARTITION BY ad_id, type, file_name
+  ORDER BY import_time DESC NULLS LAST, checksum ASC NULLS FIRST, url ASC NULLS FIRST,
+           page_id ASC NULLS FIRST, size ASC NULLS FIRST, duration ASC NULLS FIRST,
+           width ASC NULLS FIRST, height ASC NULLS FIRST, all_urls ASC NULLS FIRST) = 1
+"""

@@ -53,3 +53,73 @@ def store_media_layout(spark: SparkSession, root: str, target: str | None = None
     target = target or workspace.scratch_dir(spark, "media_layout")
     store.write_media_layout(read_table(spark, root, "media_files"), target)
     return spark.read.parquet(target).select("kind", "month", "file_name", "size", "content")
+
+
+# ------------------------------------------------- reference SQL (DuckDB)
+# Independent statements of the store checks, used by the tests.
+
+_PARTS = """
+split_part(path, '/', -3) AS kind, split_part(path, '/', -2) AS month,
+split_part(path, '/', -1) AS file_name
+"""
+
+_TS = (
+    "CASE WHEN regexp_full_match(import_time, "
+    "'[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}') "
+    "THEN try_cast(import_time AS TIMESTAMP) END"
+)
+
+MEDIA_FILE_INVENTORY_SQL = f"""
+WITH f AS (SELECT path, {_PARTS}, length AS size, modification_time FROM media_files),
+w AS (SELECT *,
+  coalesce(CASE kind
+    WHEN 'video' THEN regexp_full_match(file_name, 'x_[^/]+\\.mp4')
+    WHEN 'audio' THEN regexp_full_match(file_name, 'x_[^/]+\\.wav')
+    WHEN 'screenshots' THEN regexp_full_match(file_name, 'x_[^/]+\\.png')
+    WHEN 'image' THEN regexp_full_match(file_name, 'x_[^/]+_[1-9][0-9]*\\.jpg')
+    ELSE false END
+    AND regexp_full_match(month, 'm(0[1-9]|1[0-2])_[0-9]{{4}}'), false) AS well_named
+  FROM f)
+SELECT path, kind, month, file_name, well_named,
+  CASE WHEN well_named THEN CASE WHEN kind = 'image'
+       THEN regexp_extract(file_name, '^x_(.+)_[0-9]+\\.jpg$', 1)
+       ELSE regexp_extract(file_name, '^x_(.+)\\.[a-z0-9]+$', 1) END END AS ad_id,
+  CASE WHEN well_named AND kind = 'image'
+       THEN try_cast(regexp_extract(file_name, '_([0-9]+)\\.jpg$', 1) AS INTEGER) END AS n,
+  size, modification_time
+FROM w
+"""
+
+ORPHAN_MEDIA_FILES_SQL = f"""
+SELECT path, kind, month, file_name, size FROM (
+  SELECT path, {_PARTS}, length AS size FROM media_files) f
+WHERE kind IN ('audio', 'image', 'video')
+  AND NOT EXISTS (SELECT 1 FROM media_catalog c WHERE c.type = f.kind AND c.file_name = f.file_name)
+"""
+
+CATALOG_MISSING_FILES_SQL = f"""
+SELECT ad_id, type, file_name, count(*) AS n_rows FROM media_catalog c
+WHERE NOT EXISTS (SELECT 1 FROM (SELECT {_PARTS} FROM media_files) f
+                  WHERE f.kind = c.type AND f.file_name = c.file_name)
+GROUP BY ad_id, type, file_name
+"""
+
+CHECKSUM_MISMATCH_SQL = f"""
+SELECT DISTINCT f.path, c.ad_id, c.checksum AS catalog_checksum, f.file_checksum
+FROM (SELECT ad_id, type, file_name, checksum, strftime({_TS}, 'm%m_%Y') AS month
+      FROM media_catalog) c
+JOIN (SELECT path, {_PARTS}, sha256(content) AS file_checksum FROM media_files) f
+  ON f.kind = c.type AND f.month = c.month AND f.file_name = c.file_name
+WHERE c.checksum <> '' AND c.checksum <> f.file_checksum
+"""
+
+SIZE_MISMATCH_SQL = f"""
+SELECT DISTINCT f.path, c.ad_id, c.catalog_size, f.file_size
+FROM (SELECT ad_id, type, file_name, strftime({_TS}, 'm%m_%Y') AS month,
+             CASE WHEN regexp_full_match(size, '[0-9]+') THEN try_cast(size AS BIGINT) END
+               AS catalog_size
+      FROM media_catalog) c
+JOIN (SELECT path, {_PARTS}, octet_length(content) AS file_size FROM media_files) f
+  ON f.kind = c.type AND f.month = c.month AND f.file_name = c.file_name
+WHERE c.catalog_size IS NOT NULL AND c.catalog_size <> f.file_size
+"""
