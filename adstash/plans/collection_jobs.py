@@ -35,7 +35,7 @@ def _full(spark: SparkSession, root: str, materialize: bool = False) -> DataFram
 
 def _measured(spark: SparkSession, root: str) -> DataFrame:
     files = read_table(spark, root, "media_files")
-    return store.measure_files(files.where(C.path_part("path", 3).isin(*store.MEDIA_KINDS)))
+    return store.measure_files(collection.files_for_runs(files, read_table(spark, root, "scrape_runs")))
 
 
 def _rows(spark: SparkSession, root: str, full: DataFrame, partial: bool = False) -> DataFrame:

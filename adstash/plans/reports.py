@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from adstash.operators import catalog as cat
-from adstash.operators import conform, reports
+from adstash.operators import clusters, conform, reports
 from adstash.sources.tables import read_table
 
 
@@ -190,6 +190,11 @@ def current_media_catalog(spark: SparkSession, root: str) -> DataFrame:
     return cat.current_media_catalog(_t(spark, root, "media_catalog"))
 
 
+def shared_asset_clusters(spark: SparkSession, root: str) -> DataFrame:
+    """Ads grouped into clusters that share content, directly or through other ads."""
+    return clusters.shared_asset_clusters(_t(spark, root, "media_catalog"))
+
+
 # ------------------------------------------------- reference SQL (DuckDB)
 # Independent statements of the reports above, used by the tests.
 

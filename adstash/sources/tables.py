@@ -55,11 +55,19 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 
 def stream_table(spark: SparkSession, root: str, name: str, max_files: int | None = None) -> DataFrame:
-    """Read one table as a file stream, oldest files first."""
-    reader = spark.readStream.schema(SCHEMAS[name]).option("latestFirst", "false")
+    """Read one table as a file stream, oldest files first.
+
+    The table may be one file or a folder of files; new files that land
+    under it are picked up by later micro-batches.
+    """
+    reader = (
+        spark.readStream.schema(SCHEMAS[name])
+        .option("latestFirst", "false")
+        .option("basePath", root.rstrip("/"))
+    )
     if max_files:
         reader = reader.option("maxFilesPerTrigger", str(max_files))
-    return reader.parquet(table_path(root, name))
+    return reader.parquet(table_path(root, name) + "*")
 
 
 def read_media_store(spark: SparkSession, root: str, kinds: list[str] | None = None,
