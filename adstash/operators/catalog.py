@@ -260,7 +260,9 @@ def current_rows(typed: DataFrame) -> DataFrame:
     """
     never = F.lit(9_223_372_036_854_775_807)
     order_key = F.struct(
-        F.coalesce(-F.unix_micros(F.col("import_time").cast("timestamp")), never).alias("t"),
+        F.coalesce(-F.expr(
+            "timestampdiff(MICROSECOND, TIMESTAMP_NTZ'1970-01-01 00:00:00', import_time)"), never
+        ).alias("t"),
         F.col("checksum"), F.col("url"), F.col("page_id"),
         F.col("size"), F.col("duration"), F.col("width"), F.col("height"), F.col("all_urls"),
     )

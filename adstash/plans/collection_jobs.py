@@ -34,8 +34,12 @@ def _full(spark: SparkSession, root: str, materialize: bool = False) -> DataFram
 
 
 def _measured(spark: SparkSession, root: str) -> DataFrame:
+    """Measured audio, image and video files of the runs' month folders, keyed, materialized."""
     files = read_table(spark, root, "media_files")
-    return store.measure_files(collection.files_for_runs(files, read_table(spark, root, "scrape_runs")))
+    runs = read_table(spark, root, "scrape_runs")
+    keyed = collection.measured_by_key(store.measure_files(collection.files_for_runs(files, runs)))
+    workspace.checkpoint_root(spark)
+    return keyed.checkpoint(eager=True)
 
 
 def _rows(spark: SparkSession, root: str, full: DataFrame, partial: bool = False) -> DataFrame:

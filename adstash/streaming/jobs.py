@@ -141,8 +141,8 @@ def catalog_epoch(spark: SparkSession, snapshots_batch: DataFrame, epoch: int, s
     full = visits.parsed_visits_full(batches, pages).checkpoint(eager=True)
     touched_runs = runs.join(touched, "run_id", "left_semi")
     files = collection.files_for_runs(read_table(spark, tables_root, "media_files"), touched_runs)
-    measured = store.measure_files(files)
-    rows = collection.catalog_rows(full, visits.asset_manifest(full, runs), measured) \
+    keyed = collection.measured_by_key(store.measure_files(files)).checkpoint(eager=True)
+    rows = collection.catalog_rows(full, visits.asset_manifest(full, runs), keyed) \
         .checkpoint(eager=True)
     for name, df in (
         ("catalog", rows),
