@@ -9,7 +9,8 @@ writes under ``--store``.  Dates are always given; nothing reads the clock.
     daily-cycle    --run-date D --run-id N refresh, publish, then store the batch
     page-requests  --run-date D --out P    write the fetcher's request table
     collect        [--partial]             catalog, log and dequeue landed runs
-    conform        --table T               typed rows plus a quarantine table
+    conform        --table T --out P       typed rows plus a quarantine table
+    current-catalog                        publish the deduplicated current catalog view
     media-layout   --out P                 store media partitioned by kind, month
     stream-queue | stream-catalog | stream-files   run a stream to the end of input
 """
@@ -60,6 +61,8 @@ def main(argv: list[str] | None = None) -> None:
         print(collection_jobs.run_collection(spark, t, a.store, partial=a.partial))
     elif a.job == "conform":
         reports.run_conform(spark, t, a.out, a.table)
+    elif a.job == "current-catalog":
+        print(reports.run_current_catalog(spark, t, a.store))
     elif a.job == "media-layout":
         store_jobs.store_media_layout(spark, t, a.out)
     elif a.job == "stream-queue":

@@ -68,11 +68,14 @@ def pending_pairs(queue_raw: DataFrame, catalog_raw: DataFrame) -> DataFrame:
 
 
 def stamp_master(master_raw: DataFrame, run_date: dt.date | str) -> DataFrame:
-    """Master ads as queue candidates dated ``run_date``, repeats collapsed."""
-    return (
-        master_raw.select("page_id", F.col("id").alias("ad_id"))
-        .distinct()
-        .withColumn("date", F.lit(str(run_date)).cast("date"))
+    """Master ads as queue candidates dated ``run_date``.
+
+    Repeated master rows are left to the per-pair aggregate that follows,
+    which collapses them map-side; a separate ``distinct`` here would cost
+    a shuffle of the whole master list for nothing.
+    """
+    return master_raw.select(
+        "page_id", F.col("id").alias("ad_id"), F.lit(str(run_date)).cast("date").alias("date")
     )
 
 

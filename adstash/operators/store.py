@@ -141,3 +141,14 @@ def media_layout(files: DataFrame) -> DataFrame:
 def write_media_layout(files: DataFrame, target: str) -> None:
     """Write the store partitioned by kind and month; a rerun replaces it."""
     media_layout(files).write.mode("overwrite").partitionBy("kind", "month").parquet(target)
+
+
+def read_media_layout(spark, target: str, kind: str | None = None,
+                      month: str | None = None) -> DataFrame:
+    """Read the stored layout; a kind and month filter prunes to that folder."""
+    df = spark.read.parquet(target)
+    if kind is not None:
+        df = df.where(F.col("kind") == kind)
+    if month is not None:
+        df = df.where(F.col("month") == month)
+    return df.select("kind", "month", "file_name", "size", "content")

@@ -141,7 +141,9 @@ def run_collection(spark: SparkSession, tables_root: str, store_root: str,
     text.write.options(**dyn).mode("overwrite").partitionBy("run_id").parquet(f"{out}/catalog_text")
     messages.write.options(**dyn).mode("overwrite").partitionBy("run_id").parquet(f"{out}/log")
     stops.write.options(**dyn).mode("overwrite").partitionBy("run_id").parquet(f"{out}/stops")
-    q = queue if queue is not None else read_table(spark, tables_root, "ad_queue")
+    from adstash.plans.queue_jobs import read_current_queue
+
+    q = queue if queue is not None else read_current_queue(spark, tables_root, out)
     remaining = collection.remaining_queue(q, full)
     version = workspace.publish_version(remaining, f"{out}/ad_queue")
     return {"catalog": f"{out}/catalog", "catalog_text": f"{out}/catalog_text",

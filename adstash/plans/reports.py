@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from adstash.operators import catalog as cat
 from adstash.operators import clusters, conform, reports
+from adstash.sources import workspace
 from adstash.sources.tables import read_table
 
 
@@ -434,3 +435,46 @@ QUALIFY row_number() OVER (
            page_id ASC NULLS FIRST, size ASC NULLS FIRST, duration ASC NULLS FIRST,
            width ASC NULLS FIRST, height ASC NULLS FIRST, all_urls ASC NULLS FIRST) = 1
 """
+
+
+# ------------------------------------------------------------ writes
+
+
+CURRENT_SCHEMA = (
+    "ad_id string, type string, file_name string, page_id string, url string, size bigint, "
+    "duration double, width int, height int, all_urls string, import_time timestamp_ntz, "
+    "checksum string"
+)
+
+
+def run_current_catalog(spark: SparkSession, tables_root: str, store: str,
+                        new_rows: DataFrame | None = None) -> str:
+    """Publish the current catalog view as a new complete version.
+
+    Without ``new_rows`` the view is rebuilt from the whole catalog table.
+    With ``new_rows`` (typed catalog rows of a run, as ``process_batch``
+    makes them) they are upserted on ``(ad_id, type, file_name)`` into the
+    newest published version: the later row of each key wins, by the same
+    rule as the full rebuild, so upserting every run gives the same view as
+    rebuilding from all rows.
+    """
+    base = f"{store.rstrip('/')}/current_media_catalog"
+    current = workspace.read_latest(spark, base, CURRENT_SCHEMA)
+    if new_rows is None or current is None:
+        view = cat.current_media_catalog(_t(spark, tables_root, "media_catalog"))
+        if new_rows is not None:
+            view = cat.upsert_current(view, _typed_new(new_rows))
+    else:
+        view = cat.upsert_current(current, _typed_new(new_rows))
+    return workspace.publish_version(view, base)
+
+
+def _typed_new(rows: DataFrame) -> DataFrame:
+    from pyspark.sql import functions as F
+
+    from adstash.functions import columns as C
+    return rows.select(
+        "ad_id", "type", "file_name", "page_id", "url", "size", "duration",
+        C.dims_width("dims").alias("width"), C.dims_height("dims").alias("height"),
+        "all_urls", "import_time", F.col("checksum"),
+    )
