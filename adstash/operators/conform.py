@@ -45,8 +45,8 @@ def conform_media_catalog(raw: DataFrame) -> DataFrame:
         size.alias("size"),
         C.parse_decimal("duration").alias("duration"),
         "dims",
-        C.dims_width("dims").alias("width"),
-        C.dims_height("dims").alias("height"),
+        F.when(C.dims_height("dims").isNotNull(), C.dims_width("dims")).alias("width"),
+        F.when(C.dims_width("dims").isNotNull(), C.dims_height("dims")).alias("height"),
         "text_content1",
         "text_content2",
         "page_id",
@@ -93,18 +93,27 @@ def conform_scrape_log(raw: DataFrame) -> DataFrame:
 def double_text(c) -> F.Column:
     """Shortest decimal text of a double, '.0' kept on whole numbers.
 
-    Spark writes doubles as Java does; at or above 1e7 and below 1e-3 Java
-    switches to scientific notation, so those are rebuilt from plain digits.
+    Spark writes doubles as Java does: shortest digits, but in scientific
+    notation (``1.0E7``, ``1.0E-4``) at or above 1e7 and below 1e-3.  Those
+    digits are moved around the decimal point to give plain decimal text.
     """
     c = F.col(c) if isinstance(c, str) else c
     plain = c.cast("string")
-    big = F.concat(F.format_number(c, 0).alias("x"), F.lit(".0"))
-    return (
-        F.when(c.isNull(), F.lit(None).cast("string"))
-        .when(~plain.contains("E"), plain)
-        .when((F.abs(c) >= 1e7) & (c == F.floor(c)), F.regexp_replace(big, ",", ""))
-        .otherwise(plain)
+    sci = r"^(-?)([0-9])\.([0-9]+)E(-?[0-9]+)$"
+    sign = F.regexp_extract(plain, sci, 1)
+    digits = F.concat(F.regexp_extract(plain, sci, 2),
+                      F.regexp_replace(F.regexp_extract(plain, sci, 3), "0+$", ""))
+    exp = F.regexp_extract(plain, sci, 4).try_cast("int")
+    n = F.length(digits)
+    whole = F.when(
+        n <= exp + 1,
+        F.concat(digits, F.repeat(F.lit("0"), exp + 1 - n), F.lit(".0")),
+    ).otherwise(
+        F.concat(digits.substr(F.lit(1), exp + 1), F.lit("."), digits.substr(exp + 2, n))
     )
+    small = F.concat(F.lit("0."), F.repeat(F.lit("0"), -exp - 1), digits)
+    rebuilt = F.concat(sign, F.when(exp >= 0, whole).otherwise(small))
+    return F.when(plain.rlike(sci), rebuilt).otherwise(plain)
 
 
 def export_catalog_text(rows: DataFrame, keep: list[str] | None = None) -> DataFrame:

@@ -218,8 +218,12 @@ SELECT file_name, type, url,
   CASE WHEN regexp_full_match(size, '[0-9]+') THEN try_cast(size AS BIGINT) END AS size,
   CASE WHEN regexp_full_match(duration, '[0-9]+(\\.[0-9]+)?') THEN try_cast(duration AS DOUBLE) END AS duration,
   dims,
-  CASE WHEN regexp_full_match(dims, '[0-9]+x[0-9]+') THEN try_cast(split_part(dims, 'x', 1) AS INTEGER) END AS width,
-  CASE WHEN regexp_full_match(dims, '[0-9]+x[0-9]+') THEN try_cast(split_part(dims, 'x', 2) AS INTEGER) END AS height,
+  CASE WHEN regexp_full_match(dims, '[0-9]+x[0-9]+')
+        AND try_cast(split_part(dims, 'x', 2) AS INTEGER) IS NOT NULL
+       THEN try_cast(split_part(dims, 'x', 1) AS INTEGER) END AS width,
+  CASE WHEN regexp_full_match(dims, '[0-9]+x[0-9]+')
+        AND try_cast(split_part(dims, 'x', 1) AS INTEGER) IS NOT NULL
+       THEN try_cast(split_part(dims, 'x', 2) AS INTEGER) END AS height,
   text_content1, text_content2, page_id, ad_id, all_urls,
   {_TS.format(c='import_time')} AS import_time,
   import_time IS NOT NULL AS is_imported,
