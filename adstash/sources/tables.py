@@ -87,3 +87,55 @@ def read_media_store(spark: SparkSession, root: str, kinds: list[str] | None = N
         .selectExpr("path", "cast(modificationTime as timestamp_ntz) as modification_time",
                     "length", "content")
     )
+
+
+def read_snapshot_files(spark: SparkSession, root: str,
+                        render_url: str = "https://render.adlibrary.example/render_ad/?id=") -> DataFrame:
+    """Read rendered pages saved as files ``<root>/run_id=<n>/<ad_id>.html``.
+
+    Returns the ``ad_snapshots`` columns: each file is one page read whole,
+    ``fetched_at`` is the file's modification time and ``url`` the render URL
+    of the ad (the base that the page's relative links resolve against).
+    """
+    from pyspark.sql import functions as F
+
+    from adstash.functions.columns import request_url
+
+    pages = (
+        spark.read.text(f"{root.rstrip('/')}/run_id=*/*.html", wholetext=True)
+        .select(
+            F.col("value").alias("html"),
+            F.col("_metadata.file_path").alias("path"),
+            F.col("_metadata.file_modification_time").alias("modified"),
+        )
+    )
+    ad_id = F.regexp_extract("path", r"/([^/]+)\.html$", 1)
+    return pages.select(
+        F.regexp_extract("path", r"/run_id=([0-9]+)/", 1).cast("bigint").alias("run_id"),
+        ad_id.alias("ad_id"),
+        request_url(ad_id, render_url).alias("url"),
+        "html",
+        F.col("modified").cast("timestamp_ntz").alias("fetched_at"),
+    )
+
+
+def read_jdbc_table(spark: SparkSession, url: str, name: str, properties: dict[str, str]) -> DataFrame:
+    """Read one of the tables from a database, cast to its declared schema.
+
+    The legacy store keeps every column as text; casting here gives the
+    same columns and types as the Parquet readers, so every job runs on it.
+    """
+    from pyspark.sql.types import _parse_datatype_string
+
+    schema = _parse_datatype_string(SCHEMAS[name])
+    df = spark.read.jdbc(url, name, properties=properties)
+    cols = {c.lower(): c for c in df.columns}
+    return df.select(*[
+        df[cols[f.name.lower()]].try_cast(f.dataType).alias(f.name) for f in schema.fields
+    ])
+
+
+def append_jdbc(df: DataFrame, url: str, name: str, properties: dict[str, str]) -> None:
+    """Append rows to a database table in its all-text layout."""
+    text = df.select(*[df[c].cast("string").alias(c) for c in df.columns])
+    text.write.mode("append").jdbc(url, name, properties=properties)
