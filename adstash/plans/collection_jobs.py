@@ -15,9 +15,7 @@ before the queue is touched.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from adstash.functions import columns as C
 from adstash.operators import collection, store, visits
 from adstash.operators.conform import export_catalog_text as to_text
 from adstash.sources import workspace

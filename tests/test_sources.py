@@ -7,6 +7,7 @@ import os
 from adstash.sources.tables import read_media_store, read_snapshot_files
 from tests.media_bytes import png
 
+
 def test_snapshot_files(spark, scratch):
     # Made-up saved pages of two ads in run 3.
     os.makedirs(f"{scratch}/pages/run_id=3")
@@ -20,6 +21,7 @@ def test_snapshot_files(spark, scratch):
     assert rows["101"].url == "https://render.adlibrary.example/render_ad/?id=101"
     assert rows["101"].fetched_at is not None
 
+
 def test_media_store_listing(spark, scratch):
     for kind, month, name, data in [("image", "m07_2023", "x_1_1.jpg", png(3, 4)),
                                     ("image", "m08_2023", "x_2_1.jpg", png(5, 6)),
