@@ -40,10 +40,15 @@ def _measured(spark: SparkSession, root: str) -> DataFrame:
     return keyed.checkpoint(eager=True)
 
 
-def _rows(spark: SparkSession, root: str, full: DataFrame, partial: bool = False) -> DataFrame:
+def _rows(spark: SparkSession, root: str, full: DataFrame, partial: bool = False,
+          measurements: DataFrame | None = None) -> DataFrame:
     runs = read_table(spark, root, "scrape_runs")
     manifest = visits.asset_manifest(full, runs)
-    return collection.catalog_rows(full, manifest, _measured(spark, root), partial)
+    if measurements is None:
+        keyed = _measured(spark, root)
+    else:
+        keyed = collection.measured_by_key(measurements)
+    return collection.catalog_rows(full, manifest, keyed, partial)
 
 
 def parsed_visits(spark: SparkSession, root: str) -> DataFrame:
@@ -120,9 +125,14 @@ def export_catalog_text(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_collection(spark: SparkSession, tables_root: str, store_root: str,
-                   queue: DataFrame | None = None, partial: bool = False) -> dict[str, str]:
+                   queue: DataFrame | None = None, partial: bool = False,
+                   measurements: DataFrame | None = None) -> dict[str, str]:
     """Catalog, log and dequeue every run in the tables; returns the written paths.
 
+    ``measurements`` may name the table the file-measuring stream keeps
+    (``measure_media_files`` columns); then files measured as they landed
+    are joined instead of reading the media store again.
+
     Outputs per run: ``catalog/run_id=<id>``, ``log/run_id=<id>`` (and the
     legacy text catalog ``catalog_text/run_id=<id>``), each replaced on
     rerun; the run's stop is stored with them in ``stops/run_id=<id>``.
@@ -130,7 +140,7 @@ def run_collection(spark: SparkSession, tables_root: str, store_root: str,
     """
     out = store_root.rstrip("/")
     full = _full(spark, tables_root, materialize=True)
-    rows = _rows(spark, tables_root, full, partial).checkpoint(eager=True)
+    rows = _rows(spark, tables_root, full, partial, measurements).checkpoint(eager=True)
     messages = collection.batch_messages(full, rows)
     stops = full.select("run_id", "stop_seq", "stop_reason").distinct()
     dyn = {"partitionOverwriteMode": "dynamic"}

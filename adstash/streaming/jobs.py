@@ -130,11 +130,12 @@ def catalog_epoch(spark: SparkSession, snapshots_batch: DataFrame, epoch: int, s
     and readers take each run from the newest epoch that wrote it.
     """
     snaps = f"{store_root}/snapshots"
-    snapshots_batch.write.mode("overwrite").parquet(f"{snaps}/epoch={epoch}")
+    snapshots_batch.write.mode("overwrite").partitionBy("run_id").parquet(f"{snaps}/epoch={epoch}")
+    # Landed pages are partitioned by epoch and run, so reading the touched
+    # runs' pages prunes folders (dynamic partition pruning on run_id).
     landed = spark.read.schema(SCHEMAS["ad_snapshots"] + ", epoch int").parquet(snaps) \
         .where(F.col("epoch") <= epoch)
-    touched = spark.read.schema(SCHEMAS["ad_snapshots"]).parquet(f"{snaps}/epoch={epoch}") \
-        .select("run_id").distinct()
+    touched = landed.where(F.col("epoch") == epoch).select("run_id").distinct()
     runs = read_table(spark, tables_root, "scrape_runs")
     batches = read_table(spark, tables_root, "run_batches").join(touched, "run_id", "left_semi")
     pages = landed.drop("epoch").join(touched, "run_id", "left_semi")
