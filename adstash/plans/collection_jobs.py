@@ -158,7 +158,7 @@ def run_collection(spark: SparkSession, tables_root: str, store_root: str,
             "log": f"{out}/log", "stops": f"{out}/stops", "queue": version}
 
 
-# ------------------------------------------------- reference SQL (DuckDB)
+# ------------------------------------------------- cross-check SQL (DuckDB)
 # Independent statements of the results that need no HTML parsing, used by
 # the tests.
 

@@ -196,7 +196,7 @@ def shared_asset_clusters(spark: SparkSession, root: str) -> DataFrame:
     return clusters.shared_asset_clusters(_t(spark, root, "media_catalog"))
 
 
-# ------------------------------------------------- reference SQL (DuckDB)
+# ------------------------------------------------- cross-check SQL (DuckDB)
 # Independent statements of the reports above, used by the tests.
 
 _TS = "CASE WHEN regexp_full_match({c}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}} [0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}') THEN try_cast({c} AS TIMESTAMP) END"

@@ -55,7 +55,7 @@ def store_media_layout(spark: SparkSession, root: str, target: str | None = None
     return spark.read.parquet(target).select("kind", "month", "file_name", "size", "content")
 
 
-# ------------------------------------------------- reference SQL (DuckDB)
+# ------------------------------------------------- cross-check SQL (DuckDB)
 # Independent statements of the store checks, used by the tests.
 
 _PARTS = """
