@@ -138,15 +138,23 @@ def media_layout(files: DataFrame) -> DataFrame:
     )
 
 
-def write_media_layout(files: DataFrame, target: str) -> None:
-    """Write the store partitioned by kind and month; a rerun replaces it."""
-    media_layout(files).write.mode("overwrite").partitionBy("kind", "month").parquet(target)
+def write_media_layout(files: DataFrame, target: str) -> str:
+    """Write the store partitioned by kind and month as a new attempt under ``target``.
+
+    Readers take the newest finished attempt, so writing twice leaves one
+    copy of every file for them; returns the attempt folder.
+    """
+    from adstash.sources.workspace import write_attempt
+
+    return write_attempt(media_layout(files), target, ["kind", "month"])
 
 
 def read_media_layout(spark, target: str, kind: str | None = None,
                       month: str | None = None) -> DataFrame:
-    """Read the stored layout; a kind and month filter prunes to that folder."""
-    df = spark.read.parquet(target)
+    """Read the newest stored layout; a kind and month filter prunes to that folder."""
+    from adstash.sources.workspace import latest_attempt_path
+
+    df = spark.read.parquet(latest_attempt_path(spark, target))
     if kind is not None:
         df = df.where(F.col("kind") == kind)
     if month is not None:

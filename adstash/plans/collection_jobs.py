@@ -124,6 +124,11 @@ def export_catalog_text(spark: SparkSession, root: str) -> DataFrame:
 # ---------------------------------------------------------------- writes
 
 
+def read_run_outputs(spark: SparkSession, base: str) -> DataFrame:
+    """One output of :func:`run_collection` (catalog, log, ...), newest attempt per run."""
+    return workspace.read_keyed_latest(spark, base, "run_id")
+
+
 def run_collection(spark: SparkSession, tables_root: str, store_root: str,
                    queue: DataFrame | None = None, partial: bool = False,
                    measurements: DataFrame | None = None) -> dict[str, str]:
@@ -134,21 +139,22 @@ def run_collection(spark: SparkSession, tables_root: str, store_root: str,
     are joined instead of reading the media store again.
 
     Outputs per run: ``catalog/run_id=<id>``, ``log/run_id=<id>`` (and the
-    legacy text catalog ``catalog_text/run_id=<id>``), each replaced on
-    rerun; the run's stop is stored with them in ``stops/run_id=<id>``.
-    Then the remaining queue is published as a new complete version.
+    legacy text catalog ``catalog_text/run_id=<id>``); the run's stop is
+    stored with them in ``stops/run_id=<id>``.  Each write is a new attempt
+    that replaces the run's earlier one for readers (``read_run_outputs``),
+    so a rerun never doubles rows.  Then the remaining queue is published as
+    a new complete version.
     """
     out = store_root.rstrip("/")
     full = _full(spark, tables_root, materialize=True)
     rows = _rows(spark, tables_root, full, partial, measurements).checkpoint(eager=True)
     messages = collection.batch_messages(full, rows)
     stops = full.select("run_id", "stop_seq", "stop_reason").distinct()
-    dyn = {"partitionOverwriteMode": "dynamic"}
-    rows.write.options(**dyn).mode("overwrite").partitionBy("run_id").parquet(f"{out}/catalog")
-    text = to_text(rows, keep=["run_id"])
-    text.write.options(**dyn).mode("overwrite").partitionBy("run_id").parquet(f"{out}/catalog_text")
-    messages.write.options(**dyn).mode("overwrite").partitionBy("run_id").parquet(f"{out}/log")
-    stops.write.options(**dyn).mode("overwrite").partitionBy("run_id").parquet(f"{out}/stops")
+    covered = full.select("run_id").distinct()
+    workspace.write_keyed_attempt(rows, f"{out}/catalog", "run_id", covered)
+    workspace.write_keyed_attempt(to_text(rows, keep=["run_id"]), f"{out}/catalog_text", "run_id", covered)
+    workspace.write_keyed_attempt(messages, f"{out}/log", "run_id", covered)
+    workspace.write_keyed_attempt(stops, f"{out}/stops", "run_id", covered)
     from adstash.plans.queue_jobs import read_current_queue
 
     q = queue if queue is not None else read_current_queue(spark, tables_root, out)

@@ -93,19 +93,21 @@ def conform_scrape_log(spark: SparkSession, root: str) -> DataFrame:
     return conform.conform_scrape_log(_t(spark, root, "scrape_log"))
 
 
-def run_conform(spark: SparkSession, root: str, out: str, table: str) -> None:
+def run_conform(spark: SparkSession, root: str, out: str, table: str) -> tuple[str, str]:
     """Write typed rows of ``table`` and quarantine the invalid ones.
 
-    ``table`` is ``media_catalog`` or ``scrape_log``; the raw table is read
-    with its declared all-text schema.  The typed rows are materialized once
-    (checkpoint) and split into the two outputs.
+    ``table`` is ``ad_queue``, ``media_catalog`` or ``scrape_log``; the raw
+    table is read with its declared all-text schema.  The typed rows are
+    materialized once (checkpoint) and split into the two outputs, each a
+    new attempt folder; returns the two folders.
     """
     op = {"media_catalog": conform.conform_media_catalog,
           "scrape_log": conform.conform_scrape_log,
           "ad_queue": conform.conform_queue}[table]
+    workspace.checkpoint_root(spark)
     typed = op(_t(spark, root, table)).checkpoint()
-    typed.where("valid").write.mode("overwrite").parquet(f"{out}/{table}_typed")
-    typed.where("not valid").write.mode("overwrite").parquet(f"{out}/{table}_quarantine")
+    return (workspace.write_attempt(typed.where("valid"), f"{out}/{table}_typed"),
+            workspace.write_attempt(typed.where("not valid"), f"{out}/{table}_quarantine"))
 
 
 # ------------------------------------------------------------ catalog reports

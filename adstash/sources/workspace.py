@@ -8,15 +8,25 @@ A *versioned table* is a folder of complete snapshots ``v=<n>``.  Writers
 add ``v=<n+1>`` and never touch the version being read; readers take the
 newest version whose ``_SUCCESS`` marker exists, so they see either the old
 or the new table, never a mix.
+
+Nothing here deletes or overwrites.  A rerun of a step writes a new
+``attempt=<id>`` folder (ids sort by time), and readers take the newest
+finished attempt, so a rerun replaces an output for every reader without
+removing the earlier one.  A step whose output is fixed by its inputs (a
+numbered version, a stream's micro-batch) is written once: a finished
+folder is kept as it is, and an unfinished one, left by a failed attempt
+with no visible files, is written into again.
 """
 
 from __future__ import annotations
 
 import re
 import tempfile
+import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -71,22 +81,95 @@ def latest_version_path(spark: SparkSession, base: str) -> str | None:
     return f"{base.rstrip('/')}/v={versions[-1]}" if versions else None
 
 
+def is_complete(spark: SparkSession, path: str) -> bool:
+    """Whether a write to ``path`` finished (its ``_SUCCESS`` marker exists)."""
+    return path_exists(spark, f"{path.rstrip('/')}/_SUCCESS")
+
+
+def write_once(df: DataFrame, path: str, partition_by: list[str] | None = None) -> str:
+    """Write ``df`` to ``path`` unless a finished write is already there.
+
+    For outputs fixed by their inputs (a numbered version, a replayed
+    micro-batch): the finished folder is kept; a folder left unfinished by a
+    failed attempt holds no visible files and is written into.
+    """
+    if not is_complete(df.sparkSession, path):
+        writer = df.write.mode("append")
+        if partition_by:
+            writer = writer.partitionBy(*partition_by)
+        writer.parquet(path)
+    return path
+
+
 def publish_version(df: DataFrame, base: str, version: int | None = None) -> str:
-    """Write ``df`` as a complete new version of the table at ``base``.
+    """Write ``df`` as a complete version of the table at ``base``.
 
-    With ``version`` given the write replaces that version (used when a
-    retried step must produce the same version again); otherwise the next
-    free number is taken.  Returns the version folder.
+    Without ``version`` the next free number is taken.  With ``version``
+    (a step that must give the same version on a rerun) an existing
+    finished version is kept.  Returns the version folder.
     """
     spark = df.sparkSession
     if version is None:
         existing = list_versions(spark, base)
         version = existing[-1] + 1 if existing else 1
-    target = f"{base.rstrip('/')}/v={version}"
-    df.write.mode("overwrite").parquet(target)
+    return write_once(df, f"{base.rstrip('/')}/v={version}")
+
+
+def attempt_id() -> str:
+    """A new attempt id; ids of later attempts sort after earlier ones."""
+    return f"a{time.time_ns():020d}{uuid.uuid4().hex[:6]}"
+
+
+def write_attempt(df: DataFrame, base: str, partition_by: list[str] | None = None) -> str:
+    """Write ``df`` as a new attempt under ``base``; returns the attempt folder."""
+    target = f"{base.rstrip('/')}/attempt={attempt_id()}"
+    writer = df.write.mode("append")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(target)
     return target
 
 
+def latest_attempt_path(spark: SparkSession, base: str) -> str | None:
+    """The newest finished ``attempt=<id>`` folder under ``base``."""
+    fs, jpath, jvm = _fs(spark, base)
+    if not fs.exists(jpath):
+        return None
+    done = []
+    for st in fs.listStatus(jpath):
+        name = st.getPath().getName()
+        if st.isDirectory() and name.startswith("attempt="):
+            if fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
+                done.append(name)
+    return f"{base.rstrip('/')}/{max(done)}" if done else None
+
+
+def write_keyed_attempt(df: DataFrame, base: str, key: str, covered: DataFrame) -> str:
+    """Write rows partitioned by ``key`` (such as ``run_id``) as one new attempt.
+
+    ``covered`` lists the keys this attempt speaks for, also those that now
+    have no rows.  Rows go to ``<base>/<key>=<k>/attempt=<id>`` and the
+    covered keys to ``<base>/_keys``; :func:`read_keyed_latest` returns, for
+    each key, the rows of its newest attempt, so rerunning the step for some
+    keys replaces exactly those keys, emptied ones included.
+    """
+    attempt = F.lit(attempt_id())
+    df.withColumn("attempt", attempt).write.mode("append").partitionBy(key, "attempt").parquet(base)
+    covered.select(key).distinct().withColumn("covered", F.lit(True)) \
+        .withColumn("attempt", attempt).write.mode("append") \
+        .partitionBy(key, "attempt").parquet(f"{base.rstrip('/')}/_keys")
+    return base
+
+
+def read_keyed_latest(spark: SparkSession, base: str, key: str, schema: str | None = None) -> DataFrame:
+    """Rows of the newest attempt of each key under ``base``."""
+    keys = spark.read.parquet(f"{base.rstrip('/')}/_keys")
+    newest = keys.groupBy(key).agg(F.max("attempt").alias("attempt"))
+    reader = spark.read.schema(schema) if schema else spark.read
+    df = reader.parquet(base)
+    return df.join(newest, [key, "attempt"], "left_semi").drop("attempt")
+
+
 def read_latest(spark: SparkSession, base: str, schema: str) -> DataFrame | None:
     path = latest_version_path(spark, base)
     if path is None:

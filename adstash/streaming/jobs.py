@@ -5,8 +5,9 @@ streaming checkpoint, so a stopped job restarts where it left off.  Their
 state lives in tables, not in a state store:
 
 * every micro-batch writes its outputs under ``epoch=<batch id>`` (or as
-  queue version ``v=<batch id>``), replacing them if that micro-batch is
-  replayed, so a replay never writes a row twice;
+  queue version ``v=<batch id>``) exactly once: a replayed micro-batch
+  finds its finished outputs and keeps them, so a replay never writes a
+  row twice;
 * a step that depends on earlier micro-batches reads only what earlier
   micro-batches committed (versions below its own).
 
@@ -130,7 +131,7 @@ def catalog_epoch(spark: SparkSession, snapshots_batch: DataFrame, epoch: int, s
     and readers take each run from the newest epoch that wrote it.
     """
     snaps = f"{store_root}/snapshots"
-    snapshots_batch.write.mode("overwrite").partitionBy("run_id").parquet(f"{snaps}/epoch={epoch}")
+    workspace.write_once(snapshots_batch, f"{snaps}/epoch={epoch}", ["run_id"])
     # Landed pages are partitioned by epoch and run, so reading the touched
     # runs' pages prunes folders (dynamic partition pruning on run_id).
     landed = spark.read.schema(SCHEMAS["ad_snapshots"] + ", epoch int").parquet(snaps) \
@@ -151,8 +152,8 @@ def catalog_epoch(spark: SparkSession, snapshots_batch: DataFrame, epoch: int, s
         ("stops", full.select("run_id", "stop_seq", "stop_reason").distinct()),
         ("processed", full.where("processed").select("run_id", "ad_id")),
     ):
-        df.write.mode("overwrite").parquet(f"{store_root}/{name}/epoch={epoch}")
-        touched.write.mode("overwrite").parquet(f"{store_root}/{name}_runs/epoch={epoch}")
+        workspace.write_once(df, f"{store_root}/{name}/epoch={epoch}")
+        workspace.write_once(touched, f"{store_root}/{name}_runs/epoch={epoch}")
     processed = latest_per_run(spark, f"{store_root}/processed")
     remaining = collection.dequeue_ids(read_table(spark, tables_root, "ad_queue"), processed)
     workspace.publish_version(remaining, f"{store_root}/ad_queue", epoch)

@@ -117,10 +117,10 @@ def test_catalog_log_and_queue(spark, scratch):
 def test_refresh_after_the_run_requeues_unfinished_ads(spark, scratch):
     root = build(spark, scratch + "/tables")
     out = cj.run_collection(spark, root, scratch + "/store")
-    catalog = spark.read.parquet(out["catalog"])
+    catalog = cj.read_run_outputs(spark, out["catalog"])
     assert catalog.count() == 7
     # The catalog written by the run, as text, is what the next refresh reads.
-    text = spark.read.parquet(out["catalog_text"]).drop("run_id")
+    text = cj.read_run_outputs(spark, out["catalog_text"]).drop("run_id")
     master = [(ad, "p", "n", "2023-06-01", T0) for ad in
               ["101", "102", "103", "104", "105", "106", "107", "108"]]
     next_root = write_tables(spark, scratch + "/next", {"master_ads": master})
@@ -137,8 +137,10 @@ def test_rerun_replaces_outputs(spark, scratch):
     store = scratch + "/store"
     cj.run_collection(spark, root, store)
     out = cj.run_collection(spark, root, store)
-    assert spark.read.parquet(out["catalog"]).count() == 7
-    assert spark.read.parquet(out["log"]).count() == 3
+    assert cj.read_run_outputs(spark, out["catalog"]).count() == 7
+    assert cj.read_run_outputs(spark, out["log"]).count() == 3
+    stops = cj.read_run_outputs(spark, out["stops"]).collect()
+    assert [(r.run_id, r.stop_seq, r.stop_reason) for r in stops] == [(1, 7, "rate_limit")]
     assert workspace.list_versions(spark, f"{store}/ad_queue") == [1, 2]
     assert spark.read.schema(SCHEMAS["ad_queue"]).parquet(out["queue"]).count() == 3
 

@@ -87,5 +87,6 @@ def test_catalog_stream_out_of_order(spark, sf001, scratch):
 def test_collection_from_streamed_measurements(spark, sf001, scratch):
     measured = jobs.run_file_measuring(spark, sf001, scratch + "/files")
     out = collection_jobs.run_collection(spark, sf001, scratch + "/store", measurements=measured)
-    got = spark.read.parquet(out["catalog"]).select(*collection_jobs.process_batch(spark, sf001).columns)
+    got = collection_jobs.read_run_outputs(spark, out["catalog"]).select(
+        *collection_jobs.process_batch(spark, sf001).columns)
     assert rows(got) == rows(collection_jobs.process_batch(spark, sf001))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import functions as F
 
 from adstash.operators import store
@@ -32,8 +34,10 @@ def test_current_catalog_upsert_equals_rebuild(spark, sf001, scratch):
 def test_conform_quarantine(spark, odd, scratch):
     for table in ("ad_queue", "media_catalog", "scrape_log"):
         reports.run_conform(spark, odd, scratch, table)
-        good = spark.read.parquet(f"{scratch}/{table}_typed")
-        bad = spark.read.parquet(f"{scratch}/{table}_quarantine")
+        good_path, bad_path = reports.run_conform(spark, odd, scratch, table)
+        assert workspace.latest_attempt_path(spark, f"{scratch}/{table}_typed") == good_path
+        good = spark.read.parquet(good_path)
+        bad = spark.read.parquet(bad_path)
         total = spark.read.parquet(f"{odd}/{table}.parquet").count()
         assert good.count() + bad.count() == total
         assert bad.where("valid").count() == 0 and good.where("not valid").count() == 0
@@ -50,7 +54,33 @@ def test_media_layout_rerun_and_pruning(spark, odd, scratch):
     for r in again.collect():
         assert bytes(r.content) == src[f"{r.kind}/{r.month}/{r.file_name}"]
         assert r.size == len(r.content)
+    assert len([d for d in os.listdir(target) if d.startswith("attempt=")]) == 2
     one = store.read_media_layout(spark, target, "image", "m11_2023")
     plan = one._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(kind" in plan and "m11_2023" in plan
     assert one.where(F.col("kind") != "image").count() == 0
+
+
+def test_keyed_attempts_replace_runs_including_emptied_ones(spark, scratch):
+    base = f"{scratch}/out"
+    first = spark.createDataFrame([(1, "a"), (1, "b"), (2, "c")], "run_id bigint, v string")
+    workspace.write_keyed_attempt(first, base, "run_id", first.select("run_id"))
+    # Rerun of run 1 only, which now has no rows; run 2 keeps its rows.
+    empty = spark.createDataFrame([], "run_id bigint, v string")
+    workspace.write_keyed_attempt(empty, base, "run_id", spark.createDataFrame([(1,)], "run_id bigint"))
+    got = sorted((r.run_id, r.v) for r in workspace.read_keyed_latest(spark, base, "run_id").collect())
+    assert got == [(2, "c")]
+    again = spark.createDataFrame([(1, "z")], "run_id bigint, v string")
+    workspace.write_keyed_attempt(again, base, "run_id", again.select("run_id"))
+    got = sorted((r.run_id, r.v) for r in workspace.read_keyed_latest(spark, base, "run_id").collect())
+    assert got == [(1, "z"), (2, "c")]
+
+
+def test_versions_are_written_once(spark, scratch):
+    base = f"{scratch}/q"
+    a = spark.createDataFrame([("p", "1", None)], "page_id string, ad_id string, date date")
+    b = spark.createDataFrame([("p", "2", None)], "page_id string, ad_id string, date date")
+    path = workspace.publish_version(a, base, 7)
+    assert workspace.publish_version(b, base, 7) == path
+    assert [r.ad_id for r in spark.read.parquet(path).collect()] == ["1"]
+    assert workspace.publish_version(b, base).endswith("v=8")
