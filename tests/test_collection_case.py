@@ -32,6 +32,8 @@ def page(body: str) -> str:
     return f"<html><body><a href='/home'>home</a><article>{body}</article></body></html>"
 
 
+# Pages and files below are made up for this test; x_104_2 is deliberately
+# corrupt text and run 1's page of ad 107 imitates the suspension page.
 VIDEO = '<video src="https://cdn.example/v/{ad}.mp4"></video>'
 IMG = '<img src="https://cdn.example/i/{ad}/{n}.jpg">'
 
