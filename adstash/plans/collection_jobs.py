@@ -1,8 +1,8 @@
 """Collection jobs: from landed pages and files to catalog rows, log rows and queue.
 
 Parsed visits feed the manifest, the catalog rows, the messages and the
-queue, so jobs that use them more than once materialize them first
-(``checkpoint`` into the session's shared checkpoint folder): each page is
+queue, so jobs that use them more than once materialize them first (a
+parquet table in the session's shared checkpoint folder): each page is
 parsed once, and the lineage behind later steps is cut.
 
 :func:`run_collection` is the whole job with its writes, in the order that
@@ -23,12 +23,18 @@ from adstash.sources.tables import read_table
 
 
 def _full(spark: SparkSession, root: str, materialize: bool = False) -> DataFrame:
-    full = visits.parsed_visits_full(read_table(spark, root, "run_batches"),
-                                     read_table(spark, root, "ad_snapshots"))
+    """Parsed visits with their runs' stops.
+
+    With ``materialize`` the parsed pages (no html) are written once to the
+    shared checkpoint folder, and the stops are computed from that copy: the
+    pages are sorted, shuffled and parsed a single time however many later
+    steps read them.
+    """
+    read = visits.read_visits(visits.visits(read_table(spark, root, "run_batches"),
+                                            read_table(spark, root, "ad_snapshots")))
     if materialize:
-        workspace.checkpoint_root(spark)
-        full = full.checkpoint(eager=True)
-    return full
+        read = workspace.materialize(read, "parsed_visits")
+    return visits.with_stops(read)
 
 
 def _measured(spark: SparkSession, root: str) -> DataFrame:
@@ -36,8 +42,7 @@ def _measured(spark: SparkSession, root: str) -> DataFrame:
     files = read_table(spark, root, "media_files")
     runs = read_table(spark, root, "scrape_runs")
     keyed = collection.measured_by_key(store.measure_files(collection.files_for_runs(files, runs)))
-    workspace.checkpoint_root(spark)
-    return keyed.checkpoint(eager=True)
+    return workspace.materialize(keyed, "measured_files")
 
 
 def _rows(spark: SparkSession, root: str, full: DataFrame, partial: bool = False,
@@ -147,7 +152,7 @@ def run_collection(spark: SparkSession, tables_root: str, store_root: str,
     """
     out = store_root.rstrip("/")
     full = _full(spark, tables_root, materialize=True)
-    rows = _rows(spark, tables_root, full, partial, measurements).checkpoint(eager=True)
+    rows = workspace.materialize(_rows(spark, tables_root, full, partial, measurements), "catalog_rows")
     messages = collection.batch_messages(full, rows)
     stops = full.select("run_id", "stop_seq", "stop_reason").distinct()
     covered = full.select("run_id").distinct()

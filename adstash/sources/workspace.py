@@ -49,6 +49,20 @@ def scratch_dir(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark).rstrip('/')}/{name}-{uuid.uuid4().hex}"
 
 
+def materialize(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` once as a parquet table in a new scratch folder; read it back.
+
+    This cuts the lineage as ``checkpoint`` does, and the copy survives lost
+    executors because it lives on the shared checkpoint storage.  Unlike a
+    checkpoint's serialized rows, the copy is columnar: each later step reads
+    only the columns it uses, and adaptive execution plans with its real
+    size.
+    """
+    path = scratch_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     jpath = jvm.org.apache.hadoop.fs.Path(path)
