@@ -280,6 +280,31 @@ def current_media_catalog(catalog_raw: DataFrame) -> DataFrame:
     return current_rows(conform_media_catalog(catalog_raw))
 
 
-def upsert_current(current: DataFrame, new_typed_rows: DataFrame) -> DataFrame:
-    """Fold a run's new typed rows into the current view (same keys, same rule)."""
-    return current_rows(current.unionByName(new_typed_rows.select(*CURRENT_COLUMNS)))
+CURRENT_KEY = ["ad_id", "type", "file_name"]
+
+# Most distinct keys a run's new rows may have for them to be broadcast to
+# the current view: about 100 bytes each, so at most some 100 MB.  A run's
+# rows are bounded by its batch size (20,000 ads), far below this.
+UPSERT_BROADCAST_KEYS = 1_000_000
+
+
+def upsert_current(current: DataFrame, new_typed_rows: DataFrame,
+                   broadcast_keys: int = UPSERT_BROADCAST_KEYS) -> DataFrame:
+    """Fold a run's new typed rows into the current view (same keys, same rule).
+
+    Only the keys the run touches are decided again: the view's rows of
+    those keys and the new rows go through :func:`current_rows`, and every
+    other row of the view passes unchanged.  The touched keys are counted
+    first; when they are few enough they are broadcast, so the view is only
+    scanned and filtered, never shuffled; beyond the bound both sides are
+    shuffled on the key.  ``new_typed_rows`` is read twice, so callers pass
+    a materialized table.
+    """
+    new = new_typed_rows.select(*CURRENT_COLUMNS)
+    keys = new.select(*[F.col(k).alias(f"_new_{k}") for k in CURRENT_KEY]).distinct()
+    if keys.count() <= broadcast_keys:
+        keys = F.broadcast(keys)
+    same_key = [F.col(k).eqNullSafe(F.col(f"_new_{k}")) for k in CURRENT_KEY]
+    kept = current.select(*CURRENT_COLUMNS).join(keys, same_key, "left_anti")
+    touched = current.select(*CURRENT_COLUMNS).join(keys, same_key, "left_semi")
+    return kept.unionByName(current_rows(touched.unionByName(new)))

@@ -462,17 +462,17 @@ def run_current_catalog(spark: SparkSession, tables_root: str, store: str,
     makes them) they are upserted on ``(ad_id, type, file_name)`` into the
     newest published version: the later row of each key wins, by the same
     rule as the full rebuild, so upserting every run gives the same view as
-    rebuilding from all rows.
+    rebuilding from all rows.  Only the keys the run touches are decided
+    again; the rest of the view is copied into the new version.
     """
     base = f"{store.rstrip('/')}/current_media_catalog"
     current = workspace.read_latest(spark, base, CURRENT_SCHEMA)
-    if new_rows is None or current is None:
-        view = cat.current_media_catalog(_t(spark, tables_root, "media_catalog"))
-        if new_rows is not None:
-            view = cat.upsert_current(view, _typed_new(new_rows))
-    else:
-        view = cat.upsert_current(current, _typed_new(new_rows))
-    return workspace.publish_version(view, base)
+    if current is None or new_rows is None:
+        current = cat.current_media_catalog(_t(spark, tables_root, "media_catalog"))
+    if new_rows is None:
+        return workspace.publish_version(current, base)
+    new = workspace.materialize(_typed_new(new_rows), "current_catalog_new_rows")
+    return workspace.publish_version(cat.upsert_current(current, new), base)
 
 
 def _typed_new(rows: DataFrame) -> DataFrame:

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 from pyspark.sql import functions as F
 
 from adstash.operators import store
+from adstash.operators.catalog import CURRENT_COLUMNS, current_rows, upsert_current
 from adstash.plans import collection_jobs, reports, store_jobs
 from adstash.sources import workspace
 from tests.compare import normalized
@@ -21,7 +23,6 @@ def test_current_catalog_upsert_equals_rebuild(spark, sf001, scratch):
     keys = got.select("ad_id", "type", "file_name")
     assert keys.count() == keys.distinct().count()
     # Upserting the run's rows equals rebuilding from the catalog plus those rows.
-    from adstash.operators.catalog import current_rows, CURRENT_COLUMNS
     from adstash.operators.conform import conform_media_catalog
     from adstash.sources.tables import read_table
     everything = conform_media_catalog(read_table(spark, sf001, "media_catalog")).select(*CURRENT_COLUMNS) \
@@ -84,3 +85,29 @@ def test_versions_are_written_once(spark, scratch):
     assert workspace.publish_version(b, base, 7) == path
     assert [r.ad_id for r in spark.read.parquet(path).collect()] == ["1"]
     assert workspace.publish_version(b, base).endswith("v=8")
+
+
+def test_upsert_decides_only_touched_keys_with_null_safe_keys(spark):
+    # Made-up typed catalog rows: a null ad id, a key whose new row is older
+    # than the stored one, a key only in the view and one only in the run.
+    schema = ("ad_id string, type string, file_name string, page_id string, url string, "
+              "size bigint, duration double, width int, height int, all_urls string, "
+              "import_time timestamp_ntz, checksum string")
+    t1, t2 = dt.datetime(2023, 7, 1, 10), dt.datetime(2023, 8, 1, 10)
+    view = current_rows(spark.createDataFrame([
+        (None, "image", "x_1.jpg", "p", "u1", 1, 0.0, 1, 1, "", t1, "c1"),
+        ("7", "image", "x_7_1.jpg", "p", "u7", 7, 0.0, 2, 2, "", t2, "c7"),
+        ("8", "video", "x_8.mp4", "p", "u8", 8, 3.0, None, None, "", t1, "c8"),
+    ], schema))
+    new = spark.createDataFrame([
+        (None, "image", "x_1.jpg", "p", "u1b", 2, 0.0, 1, 1, "", t2, "c1b"),
+        ("7", "image", "x_7_1.jpg", "q", "u7b", 9, 0.0, 2, 2, "", t1, "c7b"),
+        ("9", "audio", "x_9.wav", "p", "u9", 9, 4.0, None, None, "", None, ""),
+    ], schema)
+    for bound in (0, 10):
+        got = upsert_current(view, new, broadcast_keys=bound)
+        want = current_rows(view.unionByName(new.select(*CURRENT_COLUMNS)))
+        assert normalized([tuple(r) for r in got.collect()]) == \
+            normalized([tuple(r) for r in want.collect()])
+    urls = {r["file_name"]: r["url"] for r in upsert_current(view, new).collect()}
+    assert urls == {"x_1.jpg": "u1b", "x_7_1.jpg": "u7", "x_8.mp4": "u8", "x_9.wav": "u9"}
