@@ -140,12 +140,14 @@ def catalog_epoch(spark: SparkSession, snapshots_batch: DataFrame, epoch: int, s
     runs = read_table(spark, tables_root, "scrape_runs")
     batches = read_table(spark, tables_root, "run_batches").join(touched, "run_id", "left_semi")
     pages = landed.drop("epoch").join(touched, "run_id", "left_semi")
-    full = visits.parsed_visits_full(batches, pages).checkpoint(eager=True)
+    read = workspace.materialize(visits.read_visits(visits.visits(batches, pages)), "parsed_visits")
+    full = visits.with_stops(read)
     touched_runs = runs.join(touched, "run_id", "left_semi")
     files = collection.files_for_runs(read_table(spark, tables_root, "media_files"), touched_runs)
-    keyed = collection.measured_by_key(store.measure_files(files)).checkpoint(eager=True)
-    rows = collection.catalog_rows(full, visits.asset_manifest(full, runs), keyed) \
-        .checkpoint(eager=True)
+    keyed = workspace.materialize(collection.measured_by_key(store.measure_files(files)),
+                                  "measured_files")
+    rows = workspace.materialize(
+        collection.catalog_rows(full, visits.asset_manifest(full, runs), keyed), "catalog_rows")
     for name, df in (
         ("catalog", rows),
         ("log", collection.batch_messages(full, rows)),
