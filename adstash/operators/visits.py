@@ -87,11 +87,6 @@ def with_stops(read: DataFrame) -> DataFrame:
     )
 
 
-def parsed_visits_full(batches: DataFrame, snapshots: DataFrame) -> DataFrame:
-    """Read visits with stops, keeping the element arrays for later steps."""
-    return with_stops(read_visits(visits(batches, snapshots)))
-
-
 def parsed_visits(full: DataFrame) -> DataFrame:
     """The reported view of parsed visits."""
     return full.select(
