@@ -144,15 +144,17 @@ def url_host(url: Column | str) -> Column:
     first '/', '?' or '#'; user info ends at its last '@'; a bracketed IPv6
     host keeps its inner text.
     """
-    u = _c(url)
-    authority = F.regexp_extract(u, r"^[A-Za-z][A-Za-z0-9+.\-]*://([^/?#]*)", 1)
-    hostinfo = F.substring_index(authority, "@", -1)
+    # One match finds the scheme, skips user info (the greedy group ends at
+    # the authority's last '@') and captures host and port; any other
+    # scheme captures ''.  Links are the most numerous values in the
+    # catalog, so this is kept to one regular expression per link.
+    hostinfo = F.regexp_extract(_c(url), r"^(?i:https?)://(?:[^/?#]*@)?([^/?#]*)", 1)
     bracketed = F.regexp_extract(hostinfo, r"\[([^\]]*)", 1)
     host = F.lower(
         F.when(hostinfo.contains("["), bracketed)
         .otherwise(F.substring_index(hostinfo, ":", 1))
     )
-    return F.when(F.lower(u).rlike(r"^https?://") & (host != ""), host)
+    return F.when(host != "", host)
 
 
 def sha256_hex(content: Column | str) -> Column:
