@@ -10,7 +10,8 @@ writes under ``--store``.  Dates are always given; nothing reads the clock.
     page-requests  --run-date D --out P    write the fetcher's request table
     collect        [--partial]             catalog, log and dequeue landed runs
     conform        --table T --out P       typed rows plus a quarantine table
-    current-catalog                        publish the deduplicated current catalog view
+    current-catalog [--run-id N]           publish the deduplicated current catalog view;
+                                           with N, upsert run N's collected rows into it
     media-layout   --out P                 store media partitioned by kind, month
     stream-queue | stream-catalog | stream-files   run a stream to the end of input
 """
@@ -62,7 +63,11 @@ def main(argv: list[str] | None = None) -> None:
     elif a.job == "conform":
         reports.run_conform(spark, t, a.out, a.table)
     elif a.job == "current-catalog":
-        print(reports.run_current_catalog(spark, t, a.store))
+        new_rows = None
+        if a.run_id is not None:
+            cataloged = collection_jobs.read_run_outputs(spark, f"{a.store.rstrip('/')}/catalog")
+            new_rows = cataloged.where(cataloged["run_id"] == a.run_id)
+        print(reports.run_current_catalog(spark, t, a.store, new_rows))
     elif a.job == "media-layout":
         store_jobs.store_media_layout(spark, t, a.out)
     elif a.job == "stream-queue":
