@@ -2,8 +2,10 @@
 
 Parsed visits feed the manifest, the catalog rows, the messages and the
 queue, so jobs that use them more than once materialize them first (a
-parquet table in the session's shared checkpoint folder): each page is
-parsed once, and the lineage behind later steps is cut.
+parquet scratch table in the session's shared checkpoint folder): each page
+is parsed once, and the lineage behind later steps is cut.  The writing job
+removes its scratch tables once its outputs are written; the query functions
+keep theirs, since the DataFrames they return read them.
 
 :func:`run_collection` is the whole job with its writes, in the order that
 keeps a failure safe: catalog rows, then log rows, then the new queue.
@@ -22,40 +24,44 @@ from adstash.sources import workspace
 from adstash.sources.tables import read_table
 
 
-def _full(spark: SparkSession, root: str, materialize: bool = False) -> DataFrame:
+def _full(spark: SparkSession, root: str, scratch: workspace.Scratch | None = None) -> DataFrame:
     """Parsed visits with their runs' stops.
 
-    With ``materialize`` the parsed pages (no html) are written once to the
-    shared checkpoint folder, and the stops are computed from that copy: the
-    pages are sorted, shuffled and parsed a single time however many later
-    steps read them.
+    With ``scratch`` the parsed pages (no html) are written once as a scratch
+    table, and the stops are computed from that copy: the pages are sorted,
+    shuffled and parsed a single time however many later steps read them.
     """
     read = visits.read_visits(visits.visits(read_table(spark, root, "run_batches"),
                                             read_table(spark, root, "ad_snapshots")))
-    if materialize:
-        read = workspace.materialize(read, "parsed_visits")
+    if scratch is not None:
+        read = scratch.table(read, "parsed_visits")
     return visits.with_stops(read)
 
 
-def _measured(spark: SparkSession, root: str) -> DataFrame:
+def _measured(spark: SparkSession, root: str, scratch: workspace.Scratch) -> DataFrame:
     """Measured audio, image and video files of the runs' month folders, keyed, materialized."""
     files = read_table(spark, root, "media_files")
     runs = read_table(spark, root, "scrape_runs")
     keyed = collection.measured_by_key(store.measure_files(collection.files_for_runs(files, runs)))
-    return workspace.materialize(keyed, "measured_files")
+    return scratch.table(keyed, "measured_files")
 
 
-def _rows(spark: SparkSession, root: str, full: DataFrame, partial: bool = False,
-          measurements: DataFrame | None = None) -> DataFrame:
+def _rows(spark: SparkSession, root: str, full: DataFrame, scratch: workspace.Scratch,
+          partial: bool = False, measurements: DataFrame | None = None) -> DataFrame:
     runs = read_table(spark, root, "scrape_runs")
     manifest = visits.asset_manifest(full, runs)
     if measurements is None:
-        keyed = _measured(spark, root)
+        keyed = _measured(spark, root, scratch)
     else:
         keyed = collection.measured_by_key(measurements)
     return collection.catalog_rows(full, manifest, keyed, partial)
 
 
+def _kept(spark: SparkSession) -> workspace.Scratch:
+    """Scratch tables that a returned DataFrame reads, so they are never released."""
+    return workspace.Scratch(spark)
+
+
 def parsed_visits(spark: SparkSession, root: str) -> DataFrame:
     """Each visit with its stop flags, run stop, processed flag, links and media counts."""
     return visits.parsed_visits(_full(spark, root))
@@ -89,18 +95,21 @@ def missing_screenshots(spark: SparkSession, root: str) -> DataFrame:
 
 def process_batch(spark: SparkSession, root: str) -> DataFrame:
     """Catalog rows of every run's processed visits (all-or-nothing images)."""
-    return _rows(spark, root, _full(spark, root, materialize=True))
+    kept = _kept(spark)
+    return _rows(spark, root, _full(spark, root, kept), kept)
 
 
 def process_batch_partial_images(spark: SparkSession, root: str) -> DataFrame:
     """Catalog rows, keeping each good image even when others fail."""
-    return _rows(spark, root, _full(spark, root, materialize=True), partial=True)
+    kept = _kept(spark)
+    return _rows(spark, root, _full(spark, root, kept), kept, partial=True)
 
 
 def batch_messages(spark: SparkSession, root: str) -> DataFrame:
     """Log rows of the runs: no-media ads and rate-limit stops."""
-    full = _full(spark, root, materialize=True)
-    return collection.batch_messages(full, _rows(spark, root, full))
+    kept = _kept(spark)
+    full = _full(spark, root, kept)
+    return collection.batch_messages(full, _rows(spark, root, full, kept))
 
 
 def remaining_queue(spark: SparkSession, root: str) -> DataFrame:
@@ -110,10 +119,11 @@ def remaining_queue(spark: SparkSession, root: str) -> DataFrame:
 
 def run_summary(spark: SparkSession, root: str) -> DataFrame:
     """Per run: batch size, visits, processed, with and without media, still queued."""
-    full = _full(spark, root, materialize=True)
+    kept = _kept(spark)
+    full = _full(spark, root, kept)
     return collection.run_summary(read_table(spark, root, "scrape_runs"),
                                   read_table(spark, root, "run_batches"), full,
-                                  _rows(spark, root, full))
+                                  _rows(spark, root, full, kept))
 
 
 def resume_stopped_runs(spark: SparkSession, root: str) -> DataFrame:
@@ -148,11 +158,22 @@ def run_collection(spark: SparkSession, tables_root: str, store_root: str,
     stored with them in ``stops/run_id=<id>``.  Each write is a new attempt
     that replaces the run's earlier one for readers (``read_run_outputs``),
     so a rerun never doubles rows.  Then the remaining queue is published as
-    a new complete version.
+    a new complete version.  The run's scratch tables are removed at the end.
     """
     out = store_root.rstrip("/")
-    full = _full(spark, tables_root, materialize=True)
-    rows = workspace.materialize(_rows(spark, tables_root, full, partial, measurements), "catalog_rows")
+    scratch = workspace.Scratch(spark)
+    try:
+        return _collect(spark, tables_root, out, queue, partial, measurements, scratch)
+    finally:
+        scratch.release()
+
+
+def _collect(spark: SparkSession, tables_root: str, out: str, queue: DataFrame | None,
+             partial: bool, measurements: DataFrame | None,
+             scratch: workspace.Scratch) -> dict[str, str]:
+    full = _full(spark, tables_root, scratch=scratch)
+    rows = scratch.table(_rows(spark, tables_root, full, scratch, partial, measurements),
+                         "catalog_rows")
     messages = collection.batch_messages(full, rows)
     stops = full.select("run_id", "stop_seq", "stop_reason").distinct()
     covered = full.select("run_id").distinct()

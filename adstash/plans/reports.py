@@ -471,8 +471,12 @@ def run_current_catalog(spark: SparkSession, tables_root: str, store: str,
         current = cat.current_media_catalog(_t(spark, tables_root, "media_catalog"))
     if new_rows is None:
         return workspace.publish_version(current, base)
-    new = workspace.materialize(_typed_new(new_rows), "current_catalog_new_rows")
-    return workspace.publish_version(cat.upsert_current(current, new), base)
+    scratch = workspace.Scratch(spark)
+    try:
+        new = scratch.table(_typed_new(new_rows), "current_catalog_new_rows")
+        return workspace.publish_version(cat.upsert_current(current, new), base)
+    finally:
+        scratch.release()
 
 
 def _typed_new(rows: DataFrame) -> DataFrame:

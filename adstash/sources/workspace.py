@@ -9,7 +9,8 @@ add ``v=<n+1>`` and never touch the version being read; readers take the
 newest version whose ``_SUCCESS`` marker exists, so they see either the old
 or the new table, never a mix.
 
-Nothing here deletes or overwrites.  A rerun of a step writes a new
+No output is deleted or overwritten (only a :class:`Scratch` removes
+the scratch tables it wrote itself).  A rerun of a step writes a new
 ``attempt=<id>`` folder (ids sort by time), and readers take the newest
 finished attempt, so a rerun replaces an output for every reader without
 removing the earlier one.  A step whose output is fixed by its inputs (a
@@ -49,18 +50,38 @@ def scratch_dir(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark).rstrip('/')}/{name}-{uuid.uuid4().hex}"
 
 
-def materialize(df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` once as a parquet table in a new scratch folder; read it back.
+class Scratch:
+    """Scratch tables of one job run, removed together when the run is done.
 
-    This cuts the lineage as ``checkpoint`` does, and the copy survives lost
-    executors because it lives on the shared checkpoint storage.  Unlike a
-    checkpoint's serialized rows, the copy is columnar: each later step reads
-    only the columns it uses, and adaptive execution plans with its real
-    size.
+    A scratch table is a DataFrame written once as parquet in a new folder
+    under the checkpoint folder and read back.  This cuts the lineage as
+    ``checkpoint`` does, and the copy survives lost executors because it
+    lives on shared storage; unlike a checkpoint's serialized rows it is
+    columnar, so each later step reads only the columns it uses, and
+    adaptive execution plans with its real size.
+
+    Only folders this object created are ever removed, and only by
+    :meth:`release`, which a job calls once its outputs are written and
+    nothing it returns reads the scratch tables any more.
     """
-    path = scratch_dir(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.parquet(path)
+
+    def __init__(self, spark: SparkSession):
+        self.spark = spark
+        self.paths: list[str] = []
+
+    def table(self, df: DataFrame, name: str) -> DataFrame:
+        """Write ``df`` as a new scratch table and return it read back."""
+        path = scratch_dir(self.spark, name)
+        df.write.parquet(path)
+        self.paths.append(path)
+        return self.spark.read.parquet(path)
+
+    def release(self) -> None:
+        """Remove the folders this object wrote."""
+        for path in self.paths:
+            fs, jpath, _ = _fs(self.spark, path)
+            fs.delete(jpath, True)
+        self.paths = []
 
 
 def _fs(spark: SparkSession, path: str):

@@ -119,6 +119,27 @@ def latest_per_run(spark: SparkSession, base: str) -> DataFrame | None:
     return df.join(newest, ["run_id", "epoch"]).drop("epoch")
 
 
+def _catalog_touched_runs(spark: SparkSession, batches: DataFrame, pages: DataFrame,
+                          touched: DataFrame, runs: DataFrame, tables_root: str,
+                          store_root: str, epoch: int, scratch: workspace.Scratch) -> None:
+    """Write catalog, log, stops and processed ads of the touched runs for one epoch."""
+    read = scratch.table(visits.read_visits(visits.visits(batches, pages)), "parsed_visits")
+    full = visits.with_stops(read)
+    touched_runs = runs.join(touched, "run_id", "left_semi")
+    files = collection.files_for_runs(read_table(spark, tables_root, "media_files"), touched_runs)
+    keyed = scratch.table(collection.measured_by_key(store.measure_files(files)), "measured_files")
+    rows = scratch.table(
+        collection.catalog_rows(full, visits.asset_manifest(full, runs), keyed), "catalog_rows")
+    for name, df in (
+        ("catalog", rows),
+        ("log", collection.batch_messages(full, rows)),
+        ("stops", full.select("run_id", "stop_seq", "stop_reason").distinct()),
+        ("processed", full.where("processed").select("run_id", "ad_id")),
+    ):
+        workspace.write_once(df, f"{store_root}/{name}/epoch={epoch}")
+        workspace.write_once(touched, f"{store_root}/{name}_runs/epoch={epoch}")
+
+
 def catalog_epoch(spark: SparkSession, snapshots_batch: DataFrame, epoch: int, store_root: str,
                   tables_root: str) -> None:
     """Catalog the runs touched by one micro-batch of landed pages.
@@ -140,22 +161,12 @@ def catalog_epoch(spark: SparkSession, snapshots_batch: DataFrame, epoch: int, s
     runs = read_table(spark, tables_root, "scrape_runs")
     batches = read_table(spark, tables_root, "run_batches").join(touched, "run_id", "left_semi")
     pages = landed.drop("epoch").join(touched, "run_id", "left_semi")
-    read = workspace.materialize(visits.read_visits(visits.visits(batches, pages)), "parsed_visits")
-    full = visits.with_stops(read)
-    touched_runs = runs.join(touched, "run_id", "left_semi")
-    files = collection.files_for_runs(read_table(spark, tables_root, "media_files"), touched_runs)
-    keyed = workspace.materialize(collection.measured_by_key(store.measure_files(files)),
-                                  "measured_files")
-    rows = workspace.materialize(
-        collection.catalog_rows(full, visits.asset_manifest(full, runs), keyed), "catalog_rows")
-    for name, df in (
-        ("catalog", rows),
-        ("log", collection.batch_messages(full, rows)),
-        ("stops", full.select("run_id", "stop_seq", "stop_reason").distinct()),
-        ("processed", full.where("processed").select("run_id", "ad_id")),
-    ):
-        workspace.write_once(df, f"{store_root}/{name}/epoch={epoch}")
-        workspace.write_once(touched, f"{store_root}/{name}_runs/epoch={epoch}")
+    scratch = workspace.Scratch(spark)
+    try:
+        _catalog_touched_runs(spark, batches, pages, touched, runs, tables_root, store_root,
+                              epoch, scratch)
+    finally:
+        scratch.release()
     processed = latest_per_run(spark, f"{store_root}/processed")
     remaining = collection.dequeue_ids(read_table(spark, tables_root, "ad_queue"), processed)
     workspace.publish_version(remaining, f"{store_root}/ad_queue", epoch)

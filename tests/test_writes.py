@@ -111,3 +111,18 @@ def test_upsert_decides_only_touched_keys_with_null_safe_keys(spark):
             normalized([tuple(r) for r in want.collect()])
     urls = {r["file_name"]: r["url"] for r in upsert_current(view, new).collect()}
     assert urls == {"x_1.jpg": "u1b", "x_7_1.jpg": "u7", "x_8.mp4": "u8", "x_9.wav": "u9"}
+
+
+def test_collection_removes_only_its_own_scratch_tables(spark, odd, scratch):
+    root = workspace.checkpoint_root(spark)
+    fs, jpath, _ = workspace._fs(spark, root)
+
+    def folders():
+        return {st.getPath().getName() for st in fs.listStatus(jpath)}
+
+    kept = collection_jobs.process_batch(spark, odd)
+    before = folders()
+    collection_jobs.run_collection(spark, odd, f"{scratch}/store")
+    assert folders() == before
+    # Tables that a returned DataFrame reads are kept.
+    assert kept.count() >= 0
