@@ -3,12 +3,13 @@
 Each job reads the tables under ``--tables`` (``<name>.parquet`` each) and
 writes under ``--store``.  Dates are always given; nothing reads the clock.
 
-    refresh-queue  --run-date D            publish the refreshed queue (v=yyyymmdd)
+    refresh-queue  --run-date D            publish the refreshed queue as its next version
     next-batch     --run-id N [--size --offset]  store the next batch of run N
     shards         --first-run-id N [--size --workers]  store all shards at once
     daily-cycle    --run-date D --run-id N refresh, publish, then store the batch
-    page-requests  --run-date D --out P    write the fetcher's request table
-    collect        [--partial]             catalog, log and dequeue landed runs
+    page-requests  --run-id N --run-date D --out P  write the request table of run N's stored batch
+    collect        --run-id N [--run-date D] [--partial]  catalog, log and dequeue run N's landed
+                                           pages; without N, those of every run in the tables
     conform        --table T --out P       typed rows plus a quarantine table
     current-catalog [--run-id N]           publish the deduplicated current catalog view;
                                            with N, upsert run N's collected rows into it
@@ -57,9 +58,9 @@ def main(argv: list[str] | None = None) -> None:
     elif a.job == "daily-cycle":
         queue_jobs.run_daily_cycle(spark, t, a.store, a.run_date, a.run_id, a.size)
     elif a.job == "page-requests":
-        queue_jobs.write_page_requests(queue_jobs.page_requests(spark, t, a.run_date, a.size), a.out)
+        queue_jobs.run_page_requests(spark, a.store, a.run_id, a.run_date, a.out)
     elif a.job == "collect":
-        print(collection_jobs.run_collection(spark, t, a.store, partial=a.partial))
+        print(collection_jobs.run_collection(spark, t, a.store, partial=a.partial, run_id=a.run_id, run_date=a.run_date))
     elif a.job == "conform":
         reports.run_conform(spark, t, a.out, a.table)
     elif a.job == "current-catalog":

@@ -27,8 +27,8 @@ STORE_ROOT = "file:/srv/adstore"
 # Render endpoint of the external page fetcher.
 RENDER_URL = "https://render.adlibrary.example/render_ad/?id="
 
-_DATE_RE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
-_TS_RE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
+_DATE_RE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
+_TS_RE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 
 
 def _c(c: Column | str) -> Column:
@@ -50,26 +50,26 @@ def parse_timestamp(c: Column | str) -> Column:
 def parse_long(c: Column | str) -> Column:
     """Base-10 integer made of digits only, else null (also on overflow)."""
     c = _c(c)
-    return F.when(c.rlike(r"^[0-9]+$"), c.try_cast("bigint"))
+    return F.when(c.rlike(r"^[0-9]+\z"), c.try_cast("bigint"))
 
 
 def parse_decimal(c: Column | str) -> Column:
     """Digits with an optional fraction as a double, else null."""
     c = _c(c)
-    return F.when(c.rlike(r"^[0-9]+(\.[0-9]+)?$"), c.try_cast("double"))
+    return F.when(c.rlike(r"^[0-9]+(\.[0-9]+)?\z"), c.try_cast("double"))
 
 
 def dims_width(c: Column | str) -> Column:
     """Width from dims written exactly ``<digits>x<digits>``."""
     c = _c(c)
-    return F.when(c.rlike(r"^[0-9]+x[0-9]+$"),
+    return F.when(c.rlike(r"^[0-9]+x[0-9]+\z"),
                   F.regexp_extract(c, r"^([0-9]+)x", 1).try_cast("int"))
 
 
 def dims_height(c: Column | str) -> Column:
     c = _c(c)
-    return F.when(c.rlike(r"^[0-9]+x[0-9]+$"),
-                  F.regexp_extract(c, r"x([0-9]+)$", 1).try_cast("int"))
+    return F.when(c.rlike(r"^[0-9]+x[0-9]+\z"),
+                  F.regexp_extract(c, r"x([0-9]+)\z", 1).try_cast("int"))
 
 
 def dims_text(width: Column | str, height: Column | str) -> Column:
@@ -80,7 +80,16 @@ def dims_text(width: Column | str, height: Column | str) -> Column:
 
 def month_folder(c: Column | str) -> Column:
     """Month folder name of a date or timestamp, for example ``m07_2023``."""
-    return F.date_format(_c(c), "'m'MM_yyyy")
+    return F.date_format(_c(c).cast("date"), "'m'MM_yyyy")
+
+
+def second_text(ts: Column | str) -> Column:
+    """A zone-less timestamp written ``yyyy-MM-dd HH:mm:ss``, cut to the second.
+
+    ``date_format`` would pass through the session's time zone, which moves
+    times that its daylight-saving change skips.
+    """
+    return F.substring(_c(ts).cast("timestamp_ntz").cast("string"), 1, 19)
 
 
 def is_cutoff(ts: Column | str) -> Column:

@@ -51,7 +51,10 @@ class _PageReader(HTMLParser):
     def _attr(self, attrs, name):
         for key, value in attrs:
             if key == name:
-                return urljoin(self.base, value if value is not None else "")
+                try:
+                    return urljoin(self.base, value or "")
+                except ValueError:  # a malformed address, such as an open bracket, stays as written
+                    return value
         return None
 
     def handle_starttag(self, tag, attrs):

@@ -177,9 +177,9 @@ def approx_top_link_domains(catalog_raw: DataFrame, k: int = 20) -> DataFrame:
     )
 
 
-def approx_distinct(col: str) -> F.Column:
+def approx_distinct(col: F.Column | str) -> F.Column:
     """HyperLogLog estimate of the distinct non-null values of ``col``."""
-    return F.hll_sketch_estimate(F.hll_sketch_agg(F.col(col), HLL_LG_K)).cast("double")
+    return F.hll_sketch_estimate(F.hll_sketch_agg(col, HLL_LG_K)).cast("double")
 
 
 def approx_distinct_checksums(catalog_raw: DataFrame) -> DataFrame:
@@ -207,11 +207,14 @@ def approx_duration_quantiles(catalog_raw: DataFrame) -> DataFrame:
 
 
 def approx_distinct_ads_per_page(master_raw: DataFrame) -> DataFrame:
-    """Estimated distinct ads per advertiser page of the master list."""
+    """Estimated distinct ads per advertiser page of the master list.
+
+    Sketches skip empty text, so ids get a prefix and an empty id counts.
+    """
     return (
         master_raw.where(F.col("page_id").isNotNull())
         .groupBy("page_id")
-        .agg(approx_distinct("id").alias("approx_ads"))
+        .agg(approx_distinct(F.concat(F.lit("id:"), "id")).alias("approx_ads"))
     )
 
 
@@ -233,12 +236,15 @@ def asset_reuse_by_page(catalog_raw: DataFrame) -> DataFrame:
         .where(F.col("lo") != F.col("hi"))
         .select("checksum", F.lit(True).alias("reused"))
     )
+    # A page's files with one checksum are counted first, so the most common
+    # checksum brings one row per page to the join, not one per file.
+    per_page = files.groupBy("page_id", "checksum").agg(F.count("*").alias("n"))
     return (
-        files.join(shared, "checksum", "left")
+        per_page.join(shared, "checksum", "left")
         .groupBy("page_id")
         .agg(
-            F.count("*").alias("n_images"),
-            F.count_if(F.coalesce("reused", F.lit(False))).alias("n_reused"),
+            F.sum("n").alias("n_images"),
+            F.sum(F.when(F.col("reused"), F.col("n")).otherwise(0)).alias("n_reused"),
         )
         .withColumn("share_reused", F.col("n_reused") / F.col("n_images"))
     )

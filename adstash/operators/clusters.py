@@ -12,7 +12,9 @@ with pointer jumping, all as DataFrame aggregations and joins:
    itself), which halves the remaining distance each round.
 
 No pair of ads is ever materialized, so a hot checksum costs one row per
-ad, not one per pair.  Each round's labels are checkpointed into the
+ad, not one per pair.  The reduced side of each join is materialized first:
+adaptive execution then splits the rows of a hot checksum or giant cluster,
+which it cannot do while an aggregate on the join key is part of the plan.  Each round's labels are checkpointed into the
 session's checkpoint folder, cutting the lineage; the loop stops when a
 round changes no label, which happens after a number of rounds that grows
 with the logarithm of the longest chain.
@@ -40,14 +42,14 @@ def ad_checksum_pairs(catalog_raw: DataFrame) -> DataFrame:
 def connected_labels(pairs: DataFrame) -> DataFrame:
     """``(ad_id, label)``: the smallest ad id of each ad's component."""
     checkpoint_root(pairs.sparkSession)
-    pairs = pairs.checkpoint(eager=True)
     labels = pairs.select("ad_id").distinct().withColumn("label", F.col("ad_id")).checkpoint(eager=True)
     while True:
-        per_checksum = pairs.join(labels, "ad_id").groupBy("checksum").agg(F.min("label").alias("cl"))
+        per_checksum = pairs.join(labels, "ad_id").groupBy("checksum").agg(F.min("label").alias("cl")).checkpoint()
         stepped = (
             pairs.join(per_checksum, "checksum")
             .groupBy("ad_id")
             .agg(F.min("cl").alias("step"))
+            .checkpoint()
         )
         jumped = (
             stepped.alias("s")
@@ -69,7 +71,8 @@ def connected_labels(pairs: DataFrame) -> DataFrame:
 
 def shared_asset_clusters(catalog_raw: DataFrame) -> DataFrame:
     """One row per ad with a checksum: its cluster id, cluster size and cluster checksums."""
-    pairs = ad_checksum_pairs(catalog_raw)
+    checkpoint_root(catalog_raw.sparkSession)
+    pairs = ad_checksum_pairs(catalog_raw).checkpoint()
     labels = connected_labels(pairs)
     sizes = labels.groupBy("label").agg(F.count("*").alias("cluster_size"))
     checksums = (
@@ -77,6 +80,7 @@ def shared_asset_clusters(catalog_raw: DataFrame) -> DataFrame:
         .groupBy("label")
         .agg(F.count_distinct("checksum").alias("n_checksums"))
     )
-    return labels.join(sizes, "label").join(checksums, "label").select(
+    clusters = sizes.join(checksums, "label").checkpoint()
+    return labels.join(clusters, "label").select(
         "ad_id", F.col("label").alias("cluster_id"), "cluster_size", "n_checksums"
     )

@@ -135,6 +135,6 @@ def export_catalog_text(rows: DataFrame, keep: list[str] | None = None) -> DataF
         "page_id",
         "ad_id",
         "all_urls",
-        F.date_format("import_time", "yyyy-MM-dd HH:mm:ss").alias("import_time"),
+        C.second_text("import_time").alias("import_time"),
         "checksum",
     )

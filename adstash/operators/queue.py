@@ -138,8 +138,8 @@ def skip_on_disk(batch: DataFrame, files: DataFrame) -> DataFrame:
 
     first = (
         files.select(path_part("path", 3).alias("kind"), path_part("path", 1).alias("name"))
-        .where((F.col("kind") == "image") & F.col("name").rlike(r"^x_.+_1\.jpg$"))
-        .select(F.regexp_extract("name", r"^x_(.+)_1\.jpg$", 1).alias("ad_id"))
+        .where((F.col("kind") == "image") & F.col("name").rlike(r"^x_.+_1\.jpg\z"))
+        .select(F.regexp_extract("name", r"^x_(.+)_1\.jpg\z", 1).alias("ad_id"))
     )
     batch_ids = batch.select("ad_id").where(F.col("ad_id").isNotNull())
     on_disk = first.join(F.broadcast(batch_ids), "ad_id", "left_semi").distinct()

@@ -19,6 +19,20 @@ MEDIA_KINDS = ["audio", "image", "video"]
 STORE_KINDS = ["audio", "image", "screenshots", "video"]
 
 
+#: Paths that select files to read are broadcast up to this number (about 100 MB).
+BROADCAST_PATHS = 1_000_000
+
+
+def files_at(files: DataFrame, paths: DataFrame, bound: int = BROADCAST_PATHS) -> DataFrame:
+    """The stored files at ``paths``, a table written before.
+
+    Up to ``bound`` paths are broadcast, so a file's bytes stay on the task that
+    reads them; beyond it both sides are shuffled.
+    """
+    few = paths.count() <= bound
+    return files.join(F.broadcast(paths) if few else paths, "path", "left_semi")
+
+
 def measure_files(files: DataFrame) -> DataFrame:
     """Per stored file: folder parts, size, SHA-256, format, dimensions and duration."""
     parts = files.select("path", *store_parts("path"), "content")
@@ -33,9 +47,9 @@ def media_file_inventory(files: DataFrame) -> DataFrame:
     base = files.select("path", *store_parts("path"), F.col("length").alias("size"),
                         "modification_time")
     kind, name = F.col("kind"), F.col("file_name")
-    single = {"video": r"^x_([^/]+)\.mp4$", "audio": r"^x_([^/]+)\.wav$",
-              "screenshots": r"^x_([^/]+)\.png$"}
-    image_re = r"^x_([^/]+)_([1-9][0-9]*)\.jpg$"
+    single = {"video": r"^x_([^/]+)\.mp4\z", "audio": r"^x_([^/]+)\.wav\z",
+              "screenshots": r"^x_([^/]+)\.png\z"}
+    image_re = r"^x_([^/]+)_([1-9][0-9]*)\.jpg\z"
     name_ok = (
         F.when(kind == "video", name.rlike(single["video"]))
         .when(kind == "audio", name.rlike(single["audio"]))
@@ -43,11 +57,11 @@ def media_file_inventory(files: DataFrame) -> DataFrame:
         .when(kind == "image", name.rlike(image_re))
         .otherwise(F.lit(False))
     )
-    month_ok = F.col("month").rlike(r"^m(0[1-9]|1[0-2])_[0-9]{4}$")
+    month_ok = F.col("month").rlike(r"^m(0[1-9]|1[0-2])_[0-9]{4}\z")
     well = F.coalesce(name_ok & month_ok, F.lit(False))
     ad_id = (
         F.when(kind == "image", F.regexp_extract(name, image_re, 1))
-        .otherwise(F.regexp_extract(name, r"^x_([^/]+)\.[a-z0-9]+$", 1))
+        .otherwise(F.regexp_extract(name, r"^x_([^/]+)\.[a-z0-9]+\z", 1))
     )
     n = F.when(kind == "image", F.regexp_extract(name, image_re, 2).try_cast("int"))
     return base.select(
@@ -85,8 +99,8 @@ def _catalog_file_keys(catalog_raw: DataFrame) -> DataFrame:
     ).where(F.col("month").isNotNull())
 
 
-def checksum_mismatch(catalog_raw: DataFrame, files: DataFrame) -> DataFrame:
-    """Stored files whose bytes no longer hash to the checksum the catalog recorded."""
+def recorded_checksums(catalog_raw: DataFrame, files: DataFrame) -> DataFrame:
+    """``(path, ad_id, catalog_checksum)`` of stored files that the catalog has a checksum for."""
     rows = (
         _catalog_file_keys(catalog_raw)
         .where(F.col("checksum").isNotNull() & (F.col("checksum") != ""))
@@ -94,10 +108,19 @@ def checksum_mismatch(catalog_raw: DataFrame, files: DataFrame) -> DataFrame:
                 F.col("checksum").alias("catalog_checksum"))
         .distinct()
     )
-    stored = files.select("path", *store_parts("path"),
-                          C.sha256_hex("content").alias("file_checksum"))
+    stored = files.select("path", *store_parts("path"))
+    return rows.join(stored, ["kind", "month", "file_name"]).select("path", "ad_id", "catalog_checksum")
+
+
+def checksum_mismatch(recorded: DataFrame, files: DataFrame) -> DataFrame:
+    """Stored files whose bytes no longer hash to the checksum the catalog recorded.
+
+    ``recorded`` is the written table of :func:`recorded_checksums`; only its files are hashed.
+    """
+    hashed = files_at(files, recorded.select("path").distinct()).select(
+        "path", C.sha256_hex("content").alias("file_checksum"))
     return (
-        rows.join(stored, ["kind", "month", "file_name"])
+        recorded.join(hashed, "path")
         .where(F.col("catalog_checksum") != F.col("file_checksum"))
         .select("path", "ad_id", "catalog_checksum", "file_checksum")
         .distinct()
@@ -114,7 +137,7 @@ def size_mismatch(catalog_raw: DataFrame, files: DataFrame) -> DataFrame:
         .distinct()
     )
     stored = files.select("path", *store_parts("path"),
-                          F.octet_length("content").cast("bigint").alias("file_size"))
+                          F.col("length").alias("file_size"))
     return (
         rows.join(stored, ["kind", "month", "file_name"])
         .where(F.col("catalog_size") != F.col("file_size"))

@@ -155,8 +155,17 @@ def screenshot_paths(full: DataFrame, runs: DataFrame, root: str = C.STORE_ROOT)
     )
 
 
-def run_throughput(full: DataFrame) -> DataFrame:
-    """Per run with visits: first and last fetch, visits, span and visits per hour."""
+def run_throughput(batches: DataFrame, snapshots: DataFrame) -> DataFrame:
+    """Per run with visits: first and last fetch, visits, span and visits per hour.
+
+    Only fetch times are read, not the pages.
+    """
+    fetched = (
+        snapshots.where(F.col("ad_id").isNotNull())
+        .groupBy("run_id", "ad_id")
+        .agg(F.min("fetched_at").alias("fetched_at"))
+    )
+    full = batches.select("run_id", "ad_id").join(fetched, ["run_id", "ad_id"])
     span = F.expr("timestampdiff(MICROSECOND, first_fetch, last_fetch)") / F.lit(1e6)
     return (
         full.groupBy("run_id")

@@ -16,45 +16,74 @@ before the queue is touched.
 
 from __future__ import annotations
 
+import datetime as dt
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from adstash.operators import collection, store, visits
 from adstash.operators.conform import export_catalog_text as to_text
 from adstash.sources import workspace
+from adstash.sources.catalog import RUN_TEXT_SCHEMA
 from adstash.sources.tables import read_table
 
 
-def _full(spark: SparkSession, root: str, scratch: workspace.Scratch | None = None) -> DataFrame:
+class Landed(NamedTuple):
+    """What collection reads: the runs, their batches and the pages that landed for them."""
+
+    runs: DataFrame
+    batches: DataFrame
+    pages: DataFrame
+
+
+def landed(spark: SparkSession, root: str) -> Landed:
+    """All runs of the tables folder."""
+    return Landed(*(read_table(spark, root, name) for name in ("scrape_runs", "run_batches", "ad_snapshots")))
+
+
+def landed_run(spark: SparkSession, root: str, store_root: str, run_id: int, run_date: dt.date | None) -> Landed:
+    """One run, with the batch that was stored for it.
+
+    The tables folder serves what the store lacks: the batch, and without
+    ``run_date`` the date of the run.
+    """
+    from adstash.plans.queue_jobs import read_stored_batch
+
+    tables = Landed(*(df.where(F.col("run_id") == run_id) for df in landed(spark, root)))
+    runs, batch = tables.runs, read_stored_batch(spark, store_root, run_id)
+    if run_date is not None:
+        runs = spark.range(1).select(F.lit(run_id).cast("bigint").alias("run_id"), F.lit(run_date).alias("run_date"))
+    if batch is None:
+        return tables._replace(runs=runs)
+    return tables._replace(runs=runs, batches=batch.withColumn("run_id", F.lit(run_id).cast("bigint")))
+
+
+def _full(spark: SparkSession, root: str, scratch: workspace.Scratch | None = None,
+          source: Landed | None = None) -> DataFrame:
     """Parsed visits with their runs' stops.
 
     With ``scratch`` the parsed pages (no html) are written once as a scratch
     table, and the stops are computed from that copy: the pages are sorted,
     shuffled and parsed a single time however many later steps read them.
     """
-    read = visits.read_visits(visits.visits(read_table(spark, root, "run_batches"),
-                                            read_table(spark, root, "ad_snapshots")))
+    source = source or landed(spark, root)
+    read = visits.read_visits(visits.visits(source.batches, source.pages))
     if scratch is not None:
         read = scratch.table(read, "parsed_visits")
     return visits.with_stops(read)
 
 
-def _measured(spark: SparkSession, root: str, scratch: workspace.Scratch) -> DataFrame:
-    """Measured audio, image and video files of the runs' month folders, keyed, materialized."""
-    files = read_table(spark, root, "media_files")
-    runs = read_table(spark, root, "scrape_runs")
-    keyed = collection.measured_by_key(store.measure_files(collection.files_for_runs(files, runs)))
-    return scratch.table(keyed, "measured_files")
-
-
 def _rows(spark: SparkSession, root: str, full: DataFrame, scratch: workspace.Scratch,
-          partial: bool = False, measurements: DataFrame | None = None) -> DataFrame:
-    runs = read_table(spark, root, "scrape_runs")
-    manifest = visits.asset_manifest(full, runs)
+          partial: bool = False, measurements: DataFrame | None = None,
+          source: Landed | None = None) -> DataFrame:
+    """Catalog rows; without ``measurements`` only the files that the pages ask for are measured."""
+    manifest = visits.asset_manifest(full, (source or landed(spark, root)).runs)
     if measurements is None:
-        keyed = _measured(spark, root, scratch)
-    else:
-        keyed = collection.measured_by_key(measurements)
-    return collection.catalog_rows(full, manifest, keyed, partial)
+        files = read_table(spark, root, "media_files")
+        paths = scratch.table(collection.wanted_paths(files, manifest), "wanted_paths")
+        measurements = scratch.table(store.measure_files(store.files_at(files, paths)), "measured_files")
+    return collection.catalog_rows(full, manifest, collection.measured_by_key(measurements), partial)
 
 
 def _kept(spark: SparkSession) -> workspace.Scratch:
@@ -64,7 +93,7 @@ def _kept(spark: SparkSession) -> workspace.Scratch:
 
 def parsed_visits(spark: SparkSession, root: str) -> DataFrame:
     """Each visit with its stop flags, run stop, processed flag, links and media counts."""
-    return visits.parsed_visits(_full(spark, root))
+    return visits.parsed_visits(_full(spark, root, _kept(spark)))
 
 
 def visit_links(spark: SparkSession, root: str) -> DataFrame:
@@ -84,7 +113,7 @@ def asset_manifest(spark: SparkSession, root: str) -> DataFrame:
 
 def run_throughput(spark: SparkSession, root: str) -> DataFrame:
     """Per run: fetch span, visits and visits per hour."""
-    return visits.run_throughput(_full(spark, root))
+    return visits.run_throughput(read_table(spark, root, "run_batches"), read_table(spark, root, "ad_snapshots"))
 
 
 def missing_screenshots(spark: SparkSession, root: str) -> DataFrame:
@@ -139,15 +168,29 @@ def export_catalog_text(spark: SparkSession, root: str) -> DataFrame:
 # ---------------------------------------------------------------- writes
 
 
+#: Columns of the outputs of :func:`run_collection`, by folder name.
+OUTPUT_SCHEMAS = {
+    "catalog": collection.CATALOG_ROW_SCHEMA + ", attempt string",
+    "catalog_text": RUN_TEXT_SCHEMA,
+    "log": "run_id bigint, seq int, msg_time timestamp_ntz, message string, attempt string",
+    "stops": "run_id bigint, stop_seq int, stop_reason string, attempt string",
+}
+
+
 def read_run_outputs(spark: SparkSession, base: str) -> DataFrame:
     """One output of :func:`run_collection` (catalog, log, ...), newest attempt per run."""
-    return workspace.read_keyed_latest(spark, base, "run_id")
+    return workspace.read_keyed_latest(spark, base, "run_id", OUTPUT_SCHEMAS[base.rstrip("/").rpartition("/")[2]])
 
 
 def run_collection(spark: SparkSession, tables_root: str, store_root: str,
                    queue: DataFrame | None = None, partial: bool = False,
-                   measurements: DataFrame | None = None) -> dict[str, str]:
-    """Catalog, log and dequeue every run in the tables; returns the written paths.
+                   measurements: DataFrame | None = None, run_id: int | None = None,
+                   run_date: dt.date | None = None) -> dict[str, str]:
+    """Catalog, log and dequeue the landed pages of a run; returns the written paths.
+
+    ``run_id`` names the run, whose stored batch is used; ``run_date`` fixes its
+    month folder when the runs table does not list it yet.  Without ``run_id``
+    every run of the tables folder is collected.
 
     ``measurements`` may name the table the file-measuring stream keeps
     (``measure_media_files`` columns); then files measured as they landed
@@ -163,16 +206,18 @@ def run_collection(spark: SparkSession, tables_root: str, store_root: str,
     out = store_root.rstrip("/")
     scratch = workspace.Scratch(spark)
     try:
-        return _collect(spark, tables_root, out, queue, partial, measurements, scratch)
+        source = landed(spark, tables_root) if run_id is None else \
+            landed_run(spark, tables_root, out, run_id, run_date)
+        return _collect(spark, tables_root, out, queue, partial, measurements, scratch, source)
     finally:
         scratch.release()
 
 
 def _collect(spark: SparkSession, tables_root: str, out: str, queue: DataFrame | None,
              partial: bool, measurements: DataFrame | None,
-             scratch: workspace.Scratch) -> dict[str, str]:
-    full = _full(spark, tables_root, scratch=scratch)
-    rows = scratch.table(_rows(spark, tables_root, full, scratch, partial, measurements),
+             scratch: workspace.Scratch, source: Landed) -> dict[str, str]:
+    full = _full(spark, tables_root, scratch, source)
+    rows = scratch.table(_rows(spark, tables_root, full, scratch, partial, measurements, source),
                          "catalog_rows")
     messages = collection.batch_messages(full, rows)
     stops = full.select("run_id", "stop_seq", "stop_reason").distinct()

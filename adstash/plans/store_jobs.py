@@ -33,8 +33,9 @@ def catalog_missing_files(spark: SparkSession, root: str) -> DataFrame:
 
 def checksum_mismatch(spark: SparkSession, root: str) -> DataFrame:
     """Stored files whose bytes no longer match the recorded checksum."""
-    return store.checksum_mismatch(read_table(spark, root, "media_catalog"),
-                                   read_table(spark, root, "media_files"))
+    files = read_table(spark, root, "media_files")
+    recorded = store.recorded_checksums(read_table(spark, root, "media_catalog"), files)
+    return store.checksum_mismatch(workspace.Scratch(spark).table(recorded, "recorded_checksums"), files)
 
 
 def size_mismatch(spark: SparkSession, root: str) -> DataFrame:

@@ -7,7 +7,9 @@ shared storage, so a lost executor never takes written results with it.
 A *versioned table* is a folder of complete snapshots ``v=<n>``.  Writers
 add ``v=<n+1>`` and never touch the version being read; readers take the
 newest version whose ``_SUCCESS`` marker exists, so they see either the old
-or the new table, never a mix.
+or the new table, never a mix.  All writers of a table share one rising
+number; a version's folder also names the step that made it
+(``v=<n>-<step>``), so a rerun of the step finds its own result.
 
 No output is deleted or overwritten (only a :class:`Scratch` removes
 the scratch tables it wrote itself).  A rerun of a step writes a new
@@ -96,24 +98,36 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(jpath))
 
 
-def list_versions(spark: SparkSession, base: str) -> list[int]:
-    """Version numbers under ``base`` that finished writing, ascending."""
+def finished_versions(spark: SparkSession, base: str) -> list[tuple[int, str, str]]:
+    """``(number, step, path)`` of the versions under ``base`` that finished writing, ascending."""
     fs, jpath, jvm = _fs(spark, base)
     if not fs.exists(jpath):
         return []
     out = []
     for st in fs.listStatus(jpath):
-        m = re.fullmatch(r"v=(\d+)", st.getPath().getName())
+        name = st.getPath().getName()
+        m = re.fullmatch(r"v=(\d+)(?:-(.+))?", name)
         if m and st.isDirectory():
             marker = jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")
             if fs.exists(marker):
-                out.append(int(m.group(1)))
+                out.append((int(m.group(1)), m.group(2) or "", f"{base.rstrip('/')}/{name}"))
     return sorted(out)
 
 
+def list_versions(spark: SparkSession, base: str) -> list[int]:
+    """Version numbers under ``base`` that finished writing, ascending."""
+    return [number for number, _, _ in finished_versions(spark, base)]
+
+
 def latest_version_path(spark: SparkSession, base: str) -> str | None:
-    versions = list_versions(spark, base)
-    return f"{base.rstrip('/')}/v={versions[-1]}" if versions else None
+    versions = finished_versions(spark, base)
+    return versions[-1][2] if versions else None
+
+
+def step_version_path(spark: SparkSession, base: str, step: str) -> str | None:
+    """The newest finished version that ``step`` made."""
+    made = [path for _, by, path in finished_versions(spark, base) if by == step]
+    return made[-1] if made else None
 
 
 def is_complete(spark: SparkSession, path: str) -> bool:
@@ -136,18 +150,20 @@ def write_once(df: DataFrame, path: str, partition_by: list[str] | None = None)
     return path
 
 
-def publish_version(df: DataFrame, base: str, version: int | None = None) -> str:
+def publish_version(df: DataFrame, base: str, version: int | None = None, step: str | None = None) -> str:
     """Write ``df`` as a complete version of the table at ``base``.
 
-    Without ``version`` the next free number is taken.  With ``version``
-    (a step that must give the same version on a rerun) an existing
+    Without ``version`` the next free number is taken.  With ``version`` or
+    ``step`` (work that must give the same version on a rerun) an existing
     finished version is kept.  Returns the version folder.
     """
     spark = df.sparkSession
+    if step and (made := step_version_path(spark, base, step)):
+        return made
     if version is None:
         existing = list_versions(spark, base)
         version = existing[-1] + 1 if existing else 1
-    return write_once(df, f"{base.rstrip('/')}/v={version}")
+    return write_once(df, f"{base.rstrip('/')}/v={version}" + (f"-{step}" if step else ""))
 
 
 def attempt_id() -> str:

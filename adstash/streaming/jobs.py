@@ -4,12 +4,12 @@ All three read a table as a file stream and keep their progress in a
 streaming checkpoint, so a stopped job restarts where it left off.  Their
 state lives in tables, not in a state store:
 
-* every micro-batch writes its outputs under ``epoch=<batch id>`` (or as
-  queue version ``v=<batch id>``) exactly once: a replayed micro-batch
-  finds its finished outputs and keeps them, so a replay never writes a
-  row twice;
-* a step that depends on earlier micro-batches reads only what earlier
-  micro-batches committed (versions below its own).
+* every micro-batch writes its outputs under ``epoch=<batch id>`` exactly
+  once: a replayed micro-batch finds its finished outputs and keeps them, so
+  a replay never writes a row twice;
+* each stream has a folder of its own in the store, for its progress and its
+  tables; when its input is exhausted it publishes one new version of the
+  queue, which starts from the newest one that any job published.
 
 Each ``stream_*`` function taking ``(spark, tables_root)`` runs its stream
 to the end of the available input (``availableNow``) in a new folder under
@@ -24,8 +24,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adstash.operators import collection, queue, store, visits
-from adstash.operators.conform import typed_queue
+from adstash.operators.conform import export_catalog_text, typed_queue
+from adstash.plans.queue_jobs import read_current_queue
 from adstash.sources import workspace
+from adstash.sources.catalog import latest_per_run, read_catalog
 from adstash.sources.tables import SCHEMAS, read_table, stream_table
 
 RUN_DATE = dt.date(2024, 1, 1)
@@ -45,42 +47,38 @@ def _run(stream: DataFrame, work: str, handler=None, sink_path: str | None = Non
 # ------------------------------------------------------------ queue refresh
 
 
-def fold_master_batch(spark: SparkSession, master_batch: DataFrame, epoch: int, store_root: str,
-                      start_queue: DataFrame, catalog_raw: DataFrame, run_date: dt.date) -> str:
-    """Fold one micro-batch of master ads into the queue; publish version ``epoch``.
-
-    The previous queue is the newest version committed before this epoch
-    (or the starting queue), so replaying the epoch rebuilds the same
-    version from the same input.
-    """
-    base = f"{store_root}/ad_queue"
-    earlier = [v for v in workspace.list_versions(spark, base) if v < epoch]
-    if earlier:
-        prev = spark.read.schema(QUEUE_SCHEMA).parquet(f"{base}/v={earlier[-1]}")
-    else:
-        prev = typed_queue(start_queue)
-    candidates = prev.unionByName(queue.stamp_master(master_batch, run_date))
-    folded = queue.latest_per_pair(queue.drop_collected(candidates, catalog_raw)).select(
-        "page_id", "ad_id", "date")
-    return workspace.publish_version(folded, base, epoch)
+def _last_epoch(spark: SparkSession, base: str, prefix: str) -> int:
+    """The last micro-batch whose rows a published queue version holds, -1 before any."""
+    steps = (step for _, step, _ in workspace.finished_versions(spark, base))
+    return max((int(s.removeprefix(prefix)) for s in steps if s.startswith(prefix)), default=-1)
 
 
 def run_queue_stream(spark: SparkSession, tables_root: str, store_root: str,
-                     run_date: dt.date = RUN_DATE, max_files: int | None = 1) -> DataFrame:
-    """Fold arriving master ads into the queue until the input is exhausted."""
-    start_queue = read_table(spark, tables_root, "ad_queue")
-    catalog_raw = read_table(spark, tables_root, "media_catalog")
+                     run_date: dt.date = RUN_DATE, max_files: int | None = None) -> DataFrame:
+    """Take in arriving master ads until the input is exhausted, then publish the queue once.
 
-    def handle(batch: DataFrame, epoch: int) -> None:
-        fold_master_batch(spark, batch, int(epoch), store_root, start_queue, catalog_raw, run_date)
+    A micro-batch only keeps its own distinct ads.  Afterwards those that no
+    published version holds yet are folded into the newest queue.
+    """
+    work, base = f"{store_root.rstrip('/')}/queue_stream", f"{store_root.rstrip('/')}/ad_queue"
 
-    _run(stream_table(spark, tables_root, "master_ads", max_files), store_root, handle)
-    latest = workspace.latest_version_path(spark, f"{store_root}/ad_queue")
-    if latest is None:
-        return typed_queue(start_queue).transform(
-            lambda q: queue.latest_per_pair(queue.drop_collected(q, catalog_raw))
-        ).select("page_id", "ad_id", "date")
-    return spark.read.schema(QUEUE_SCHEMA).parquet(latest)
+    def handle(batch: DataFrame, epoch: int) -> None:
+        stamped = queue.latest_per_pair(queue.stamp_master(batch, run_date))
+        workspace.write_once(stamped, f"{work}/arrived/epoch={int(epoch)}")
+
+    _run(stream_table(spark, tables_root, "master_ads", max_files), work, handle)
+    candidates = typed_queue(read_current_queue(spark, tables_root, store_root))
+    last = -1
+    if workspace.path_exists(spark, f"{work}/arrived"):
+        arrived = spark.read.schema(QUEUE_SCHEMA + ", epoch int").parquet(f"{work}/arrived").where(
+            F.col("epoch") > _last_epoch(spark, base, "master-"))
+        last = arrived.agg(F.max("epoch")).first()[0]
+        candidates = candidates.unionByName(arrived.drop("epoch"))
+    folded = queue.latest_per_pair(queue.drop_collected(candidates, read_catalog(spark, tables_root, store_root)))
+    folded = folded.select("page_id", "ad_id", "date")
+    if last is None or last < 0:  # nothing new arrived
+        return folded
+    return spark.read.schema(QUEUE_SCHEMA).parquet(workspace.publish_version(folded, base, step=f"master-{last}"))
 
 
 def stream_queue_refresh(spark: SparkSession, root: str) -> DataFrame:
@@ -92,11 +90,12 @@ def stream_queue_refresh(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_file_measuring(spark: SparkSession, tables_root: str, store_root: str,
-                       max_files: int | None = 1) -> DataFrame:
+                       max_files: int | None = None) -> DataFrame:
     """Measure stored files as they land; the file sink commits each batch once."""
     files = stream_table(spark, tables_root, "media_files", max_files)
-    out = f"{store_root}/measurements"
-    _run(store.measure_files(files), store_root, sink_path=out)
+    work = f"{store_root.rstrip('/')}/file_stream"
+    out = f"{work}/measurements"
+    _run(store.measure_files(files), work, sink_path=out)
     return spark.read.parquet(out).select(
         "path", "kind", "month", "file_name", "size", "checksum", "format", "width", "height",
         "duration")
@@ -110,37 +109,27 @@ def stream_file_measurements(spark: SparkSession, root: str) -> DataFrame:
 # ------------------------------------------------------------ cataloging
 
 
-def latest_per_run(spark: SparkSession, base: str) -> DataFrame | None:
-    """Rows of the newest epoch that wrote each run under ``base/epoch=<n>``."""
-    if not workspace.path_exists(spark, base):
-        return None
-    df = spark.read.parquet(base)
-    newest = spark.read.parquet(f"{base}_runs").groupBy("run_id").agg(F.max("epoch").alias("epoch"))
-    return df.join(newest, ["run_id", "epoch"]).drop("epoch")
-
-
-def _catalog_touched_runs(spark: SparkSession, batches: DataFrame, pages: DataFrame,
-                          touched: DataFrame, runs: DataFrame, tables_root: str,
-                          store_root: str, epoch: int, scratch: workspace.Scratch) -> None:
-    """Write catalog, log, stops and processed ads of the touched runs for one epoch."""
-    read = scratch.table(visits.read_visits(visits.visits(batches, pages)), "parsed_visits")
-    full = visits.with_stops(read)
-    touched_runs = runs.join(touched, "run_id", "left_semi")
-    files = collection.files_for_runs(read_table(spark, tables_root, "media_files"), touched_runs)
-    keyed = scratch.table(collection.measured_by_key(store.measure_files(files)), "measured_files")
-    rows = scratch.table(
-        collection.catalog_rows(full, visits.asset_manifest(full, runs), keyed), "catalog_rows")
-    for name, df in (
-        ("catalog", rows),
-        ("log", collection.batch_messages(full, rows)),
-        ("stops", full.select("run_id", "stop_seq", "stop_reason").distinct()),
-        ("processed", full.where("processed").select("run_id", "ad_id")),
-    ):
-        workspace.write_once(df, f"{store_root}/{name}/epoch={epoch}")
-        workspace.write_once(touched, f"{store_root}/{name}_runs/epoch={epoch}")
-
-
-def catalog_epoch(spark: SparkSession, snapshots_batch: DataFrame, epoch: int, store_root: str,
+MEASURED_SCHEMA = (
+    "path string, kind string, month string, file_name string, size bigint, checksum string, "
+    "format string, width int, height int, duration double, epoch int"
+)
+
+
+def _measured(spark: SparkSession, manifest: DataFrame, tables_root: str, work: str, epoch: int,
+              scratch: workspace.Scratch) -> DataFrame:
+    """Measurements of the files that the manifest asks for; each file is read in one micro-batch only."""
+    files = read_table(spark, tables_root, "media_files")
+    base = f"{work}/measured"
+    wanted = collection.wanted_paths(files, manifest)
+    if workspace.path_exists(spark, base):
+        known = spark.read.schema(MEASURED_SCHEMA).parquet(base).where(F.col("epoch") != epoch)
+        wanted = wanted.join(known, "path", "left_anti")
+    new = store.files_at(files, scratch.table(wanted, "wanted_paths"))
+    workspace.write_once(store.measure_files(new), f"{base}/epoch={epoch}")
+    return spark.read.schema(MEASURED_SCHEMA).parquet(base).drop("epoch")
+
+
+def catalog_epoch(spark: SparkSession, snapshots_batch: DataFrame, epoch: int, work: str,
                   tables_root: str) -> None:
     """Catalog the runs touched by one micro-batch of landed pages.
 
@@ -151,7 +140,7 @@ def catalog_epoch(spark: SparkSession, snapshots_batch: DataFrame, epoch: int, s
     batch job.  Outputs for those runs are written under ``epoch=<n>``,
     and readers take each run from the newest epoch that wrote it.
     """
-    snaps = f"{store_root}/snapshots"
+    snaps = f"{work}/snapshots"
     workspace.write_once(snapshots_batch, f"{snaps}/epoch={epoch}", ["run_id"])
     # Landed pages are partitioned by epoch and run, so reading the touched
     # runs' pages prunes folders (dynamic partition pruning on run_id).
@@ -163,26 +152,40 @@ def catalog_epoch(spark: SparkSession, snapshots_batch: DataFrame, epoch: int, s
     pages = landed.drop("epoch").join(touched, "run_id", "left_semi")
     scratch = workspace.Scratch(spark)
     try:
-        _catalog_touched_runs(spark, batches, pages, touched, runs, tables_root, store_root,
-                              epoch, scratch)
+        full = visits.with_stops(scratch.table(visits.read_visits(visits.visits(batches, pages)), "parsed_visits"))
+        manifest = visits.asset_manifest(full, runs)
+        keyed = collection.measured_by_key(_measured(spark, manifest, tables_root, work, epoch, scratch))
+        rows = scratch.table(collection.catalog_rows(full, manifest, keyed), "catalog_rows")
+        for name, df in (
+            ("catalog", rows),
+            ("catalog_text", export_catalog_text(rows, keep=["run_id"])),
+            ("log", collection.batch_messages(full, rows)),
+            ("stops", full.select("run_id", "stop_seq", "stop_reason").distinct()),
+            ("processed", full.where("processed").select("run_id", "ad_id")),
+        ):
+            workspace.write_once(df, f"{work}/{name}/epoch={epoch}")
+            workspace.write_once(touched, f"{work}/{name}_runs/epoch={epoch}")
     finally:
         scratch.release()
-    processed = latest_per_run(spark, f"{store_root}/processed")
-    remaining = collection.dequeue_ids(read_table(spark, tables_root, "ad_queue"), processed)
-    workspace.publish_version(remaining, f"{store_root}/ad_queue", epoch)
 
 
 def run_catalog_stream(spark: SparkSession, tables_root: str, store_root: str,
-                       max_files: int | None = 1) -> DataFrame:
-    """Catalog ads as their pages land; returns the final catalog rows."""
+                       max_files: int | None = None) -> DataFrame:
+    """Catalog ads as their pages land, then publish the remaining queue once; returns the catalog rows."""
+    work, base = f"{store_root.rstrip('/')}/catalog_stream", f"{store_root.rstrip('/')}/ad_queue"
 
     def handle(batch: DataFrame, epoch: int) -> None:
-        catalog_epoch(spark, batch, int(epoch), store_root, tables_root)
+        catalog_epoch(spark, batch, int(epoch), work, tables_root)
 
-    _run(stream_table(spark, tables_root, "ad_snapshots", max_files), store_root, handle)
-    rows = latest_per_run(spark, f"{store_root}/catalog")
-    if rows is None:
+    _run(stream_table(spark, tables_root, "ad_snapshots", max_files), work, handle)
+    processed = latest_per_run(spark, f"{work}/processed", "run_id bigint, ad_id string, epoch int")
+    if processed is None:
         return spark.createDataFrame([], collection.CATALOG_ROW_SCHEMA)
+    last = spark.read.parquet(f"{work}/processed_runs").agg(F.max("epoch")).first()[0]
+    if last is not None and last > _last_epoch(spark, base, "pages-"):
+        remaining = collection.dequeue_ids(read_current_queue(spark, tables_root, store_root), processed)
+        workspace.publish_version(remaining, base, step=f"pages-{last}")
+    rows = latest_per_run(spark, f"{work}/catalog", collection.CATALOG_ROW_SCHEMA + ", epoch int")
     return rows.select(*collection.CATALOG_ROW_COLUMNS)
 
 

@@ -8,9 +8,9 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from adstash.operators import queue
+from adstash.operators import queue, store
 from adstash.plans import collection_jobs, queue_jobs
-from adstash.sources.tables import SCHEMAS
+from adstash.sources.tables import SCHEMAS, read_table
 
 ids = st.sampled_from(["1", "2", "3", "10", "9007199254740993", "9007199254740992", None])
 pages = st.sampled_from(["p1", "p2", None])
@@ -86,7 +86,9 @@ def test_queue_plans_use_anti_joins_without_python(spark, sf001):
 
 
 def test_no_exchange_carries_file_content(spark, sf001):
-    df = collection_jobs.process_batch(spark, sf001)
+    files = read_table(spark, sf001, "media_files")
+    paths = files.select("path").where("path like '%/image/%'")
+    df = store.measure_files(store.files_at(files, paths)).groupBy("kind", "month").agg({"size": "sum"})
     df.count()
     mode = spark.sparkContext._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted")
     text = df._jdf.queryExecution().explainString(mode)

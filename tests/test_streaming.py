@@ -51,14 +51,14 @@ def test_queue_stream_split_restart_and_replay(spark, sf001, scratch):
     root = split_copy(spark, sf001, scratch + "/tables", "master_ads", 4, F.col("pulled_at"))
     store = scratch + "/store"
     expected = rows(queue_jobs.refresh_queue(spark, sf001))
-    assert rows(jobs.run_queue_stream(spark, root, store)) == expected
+    assert rows(jobs.run_queue_stream(spark, root, store, max_files=1)) == expected
     # Replay the last micro-batch: drop its commit mark (a file this test's run wrote).
-    commits = f"{store}/checkpoint/commits"
+    commits = f"{store}/queue_stream/checkpoint/commits"
     last = max(int(f) for f in os.listdir(commits) if f.isdigit())
     os.remove(f"{commits}/{last}")
     if os.path.exists(f"{commits}/.{last}.crc"):
         os.remove(f"{commits}/.{last}.crc")
-    assert rows(jobs.run_queue_stream(spark, root, store)) == expected
+    assert rows(jobs.run_queue_stream(spark, root, store, max_files=1)) == expected
     assert sorted(int(f) for f in os.listdir(commits) if f.isdigit()) == list(range(4))
 
 
@@ -80,7 +80,11 @@ def test_catalog_stream_out_of_order(spark, sf001, scratch):
     # Pages land newest first, so stops and re-fetches arrive after later rows.
     root = split_copy(spark, sf001, scratch + "/tables", "ad_snapshots", 5, -F.unix_micros(
         F.col("fetched_at").cast("timestamp")))
-    got = jobs.run_catalog_stream(spark, root, scratch + "/store")
+    got = jobs.run_catalog_stream(spark, root, scratch + "/store", max_files=1)
+    # No file is measured in two micro-batches, and none that no page asks for.
+    measured = [r.path for r in spark.read.parquet(f"{scratch}/store/catalog_stream/measured").collect()]
+    wanted = {r.path for r in collection_jobs.asset_manifest(spark, sf001).collect()}
+    assert len(measured) == len(set(measured)) > 0 and set(measured) <= wanted
     assert rows(got) == rows(collection_jobs.process_batch(spark, sf001))
 
 
