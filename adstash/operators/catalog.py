@@ -286,6 +286,36 @@ def current_media_catalog(catalog_raw: DataFrame) -> DataFrame:
     return current_rows(conform_media_catalog(catalog_raw))
 
 
+def creation_dates(master: DataFrame) -> DataFrame:
+    """Per master ad: its earliest readable creation date."""
+    return master.where(F.col("id").isNotNull()).groupBy(F.col("id").alias("ad_id")).agg(
+        F.min(C.parse_date("ad_creation_date")).alias("ad_creation_date"))
+
+
+def latest_page_names(master: DataFrame) -> DataFrame:
+    """Per advertiser page: the name pulled last; of names pulled together, the smallest."""
+    return (
+        master.where(F.col("page_id").isNotNull() & F.col("page_name").isNotNull())
+        .groupBy("page_id", "page_name").agg(F.max("pulled_at").alias("pulled_at"))
+        .groupBy("page_id")
+        .agg(F.min_by("page_name", F.struct(
+            -F.expr("timestampdiff(MICROSECOND, TIMESTAMP_NTZ'1970-01-01 00:00:00', pulled_at)"), "page_name"
+        )).alias("page_name"))
+    )
+
+
+def ad_media_dataset(current: DataFrame, dates: DataFrame, names: DataFrame) -> DataFrame:
+    """Current media files of master ads, with the advertiser's name and the ad's creation date.
+
+    ``dates`` and ``names`` hold one row per ad and page, so no media row is
+    repeated.  Pass them as written tables: the rows of a very common page can
+    then be split over tasks.
+    """
+    return current.join(dates, "ad_id").join(names, "page_id", "left").select(
+        "ad_id", "type", "file_name", "page_id", "page_name", "ad_creation_date", "url", "size", "duration",
+        "width", "height", "all_urls", "import_time", "checksum")
+
+
 CURRENT_KEY = ["ad_id", "type", "file_name"]
 
 # Most distinct keys a run's new rows may have for them to be broadcast to

@@ -146,6 +146,15 @@ def size_mismatch(catalog_raw: DataFrame, files: DataFrame) -> DataFrame:
     )
 
 
+def kept_copies(hashed: DataFrame) -> DataFrame:
+    """Per content ``checksum``, the ``kept_path`` of the file that was stored first.
+
+    Later files never change it; of files stored at the same time the smallest path is kept.
+    """
+    return hashed.groupBy("checksum").agg(
+        F.min(F.struct("modification_time", "path")).getField("path").alias("kept_path"))
+
+
 def missing_screenshots(expected: DataFrame, files: DataFrame) -> DataFrame:
     """Visits whose screenshot did not land at the expected path."""
     stored = files.select(F.col("path").alias("expected_path"))

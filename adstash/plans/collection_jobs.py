@@ -42,6 +42,14 @@ def landed(spark: SparkSession, root: str) -> Landed:
     return Landed(*(read_table(spark, root, name) for name in ("scrape_runs", "run_batches", "ad_snapshots")))
 
 
+def landed_day(spark: SparkSession, root: str, day: dt.date) -> Landed:
+    """The runs of one day, as the tables folder lists them.  A day has few runs, so their ids are broadcast."""
+    source = landed(spark, root)
+    runs = source.runs.where(F.col("run_date") == F.lit(day))
+    of_day = lambda df: df.join(F.broadcast(runs.select("run_id")), "run_id", "left_semi")
+    return Landed(runs, of_day(source.batches), of_day(source.pages))
+
+
 def landed_run(spark: SparkSession, root: str, store_root: str, run_id: int, run_date: dt.date | None) -> Landed:
     """One run, with the batch that was stored for it.
 
@@ -174,6 +182,7 @@ OUTPUT_SCHEMAS = {
     "catalog_text": RUN_TEXT_SCHEMA,
     "log": "run_id bigint, seq int, msg_time timestamp_ntz, message string, attempt string",
     "stops": "run_id bigint, stop_seq int, stop_reason string, attempt string",
+    "processed": "run_id bigint, seq int, ad_id string, attempt string",
 }
 
 
@@ -184,38 +193,44 @@ def read_run_outputs(spark: SparkSession, base: str) -> DataFrame:
 
 def run_collection(spark: SparkSession, tables_root: str, store_root: str,
                    queue: DataFrame | None = None, partial: bool = False,
-                   measurements: DataFrame | None = None, run_id: int | None = None,
+                   measurements: DataFrame | None = None, run_id: int | None = None, step: str | None = None,
                    run_date: dt.date | None = None) -> dict[str, str]:
     """Catalog, log and dequeue the landed pages of a run; returns the written paths.
 
     ``run_id`` names the run, whose stored batch is used; ``run_date`` fixes its
     month folder when the runs table does not list it yet.  Without ``run_id``
-    every run of the tables folder is collected.
+    the runs that the tables folder lists are collected: those of ``run_date``,
+    or all.
 
     ``measurements`` may name the table the file-measuring stream keeps
     (``measure_media_files`` columns); then files measured as they landed
     are joined instead of reading the media store again.
 
     Outputs per run: ``catalog/run_id=<id>``, ``log/run_id=<id>`` (and the
-    legacy text catalog ``catalog_text/run_id=<id>``); the run's stop is
-    stored with them in ``stops/run_id=<id>``.  Each write is a new attempt
+    legacy text catalog ``catalog_text/run_id=<id>``); the run's stop and its
+    processed visits are stored with them in ``stops`` and ``processed``.  Each write is a new attempt
     that replaces the run's earlier one for readers (``read_run_outputs``),
     so a rerun never doubles rows.  Then the remaining queue is published as
-    a new complete version.  The run's scratch tables are removed at the end.
+    a new complete version, named after ``step`` if given.  The run's scratch
+    tables are removed at the end.
     """
     out = store_root.rstrip("/")
     scratch = workspace.Scratch(spark)
     try:
-        source = landed(spark, tables_root) if run_id is None else \
-            landed_run(spark, tables_root, out, run_id, run_date)
-        return _collect(spark, tables_root, out, queue, partial, measurements, scratch, source)
+        if run_id is not None:
+            source = landed_run(spark, tables_root, out, run_id, run_date)
+        elif run_date is not None:
+            source = landed_day(spark, tables_root, run_date)
+        else:
+            source = landed(spark, tables_root)
+        return _collect(spark, tables_root, out, queue, partial, measurements, scratch, source, step)
     finally:
         scratch.release()
 
 
 def _collect(spark: SparkSession, tables_root: str, out: str, queue: DataFrame | None,
              partial: bool, measurements: DataFrame | None,
-             scratch: workspace.Scratch, source: Landed) -> dict[str, str]:
+             scratch: workspace.Scratch, source: Landed, step: str | None) -> dict[str, str]:
     full = _full(spark, tables_root, scratch, source)
     rows = scratch.table(_rows(spark, tables_root, full, scratch, partial, measurements, source),
                          "catalog_rows")
@@ -226,13 +241,15 @@ def _collect(spark: SparkSession, tables_root: str, out: str, queue: DataFrame |
     workspace.write_keyed_attempt(to_text(rows, keep=["run_id"]), f"{out}/catalog_text", "run_id", covered)
     workspace.write_keyed_attempt(messages, f"{out}/log", "run_id", covered)
     workspace.write_keyed_attempt(stops, f"{out}/stops", "run_id", covered)
+    workspace.write_keyed_attempt(full.where("processed").select("run_id", "seq", "ad_id"),
+                                  f"{out}/processed", "run_id", covered)
     from adstash.plans.queue_jobs import read_current_queue
 
     q = queue if queue is not None else read_current_queue(spark, tables_root, out)
     remaining = collection.remaining_queue(q, full)
-    version = workspace.publish_version(remaining, f"{out}/ad_queue")
+    version = workspace.publish_version(remaining, f"{out}/ad_queue", step=step)
     return {"catalog": f"{out}/catalog", "catalog_text": f"{out}/catalog_text",
-            "log": f"{out}/log", "stops": f"{out}/stops", "queue": version}
+            "log": f"{out}/log", "stops": f"{out}/stops", "processed": f"{out}/processed", "queue": version}
 
 
 # ------------------------------------------------- cross-check SQL (DuckDB)

@@ -193,6 +193,23 @@ def current_media_catalog(spark: SparkSession, root: str) -> DataFrame:
     return cat.current_media_catalog(_t(spark, root, "media_catalog"))
 
 
+def ad_media_dataset(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    """The media of master ads as analysis reads it, published as a new complete version.
+
+    ``store`` defaults to a new folder under the checkpoint folder.
+    """
+    store = store or workspace.scratch_dir(spark, "dataset")
+    master = _t(spark, root, "master_ads")
+    scratch = workspace.Scratch(spark)
+    try:
+        dates = scratch.table(cat.creation_dates(master), "creation_dates")
+        names = scratch.table(cat.latest_page_names(master), "page_names")
+        dataset = cat.ad_media_dataset(current_media_catalog(spark, root), dates, names)
+        return spark.read.parquet(workspace.publish_version(dataset, f"{store.rstrip('/')}/ad_media_dataset"))
+    finally:
+        scratch.release()
+
+
 def shared_asset_clusters(spark: SparkSession, root: str) -> DataFrame:
     """Ads grouped into clusters that share content, directly or through other ads."""
     return clusters.shared_asset_clusters(_t(spark, root, "media_catalog"))
@@ -442,6 +459,18 @@ QUALIFY row_number() OVER (
            width ASC NULLS FIRST, height ASC NULLS FIRST, all_urls ASC NULLS FIRST) = 1
 """
 
+AD_MEDIA_DATASET_SQL = f"""
+SELECT c.ad_id, c.type, c.file_name, c.page_id,
+       (SELECT first(page_name ORDER BY pulled_at DESC, page_name) FROM master_ads n
+        WHERE n.page_id = c.page_id AND page_name IS NOT NULL) AS page_name,
+       (SELECT min(CASE WHEN regexp_full_match(ad_creation_date, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}')
+                        THEN try_cast(ad_creation_date AS DATE) END)
+        FROM master_ads a WHERE a.id = c.ad_id) AS ad_creation_date,
+       c.url, c.size, c.duration, c.width, c.height, c.all_urls, c.import_time, c.checksum
+FROM ({CURRENT_MEDIA_CATALOG_SQL}) c
+WHERE c.ad_id IN (SELECT id FROM master_ads)
+"""
+
 
 # ------------------------------------------------------------ writes
 

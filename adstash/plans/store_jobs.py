@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from adstash.functions import columns as C
 from adstash.operators import store
 from adstash.sources import workspace
 from adstash.sources.tables import read_table
@@ -56,6 +58,43 @@ def store_media_layout(spark: SparkSession, root: str, target: str | None = None
     return store.read_media_layout(spark, target)
 
 
+PATH_MAP_SCHEMA = "path string, size bigint, checksum string, kept_path string"
+
+
+def deduplicate_media_store(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Keep each distinct file content once and map every stored path to the kept copy.
+
+    Writes the kept files to ``<target>/files`` and the map to ``<target>/paths``,
+    each as a new attempt, and returns the map.  ``target`` defaults to a new
+    folder under the checkpoint folder.  :func:`read_stored_content` finds the
+    bytes of any old path.
+    """
+    target = (target or workspace.scratch_dir(spark, "distinct_media")).rstrip("/")
+    files = read_table(spark, root, "media_files")
+    scratch = workspace.Scratch(spark)
+    try:
+        hashed = scratch.table(files.select(
+            "path", "modification_time", F.octet_length("content").cast("bigint").alias("size"),
+            C.sha256_hex("content").alias("checksum")), "hashed_files")
+        # Written before the join, so that the files of a very common content can be split over tasks.
+        kept = scratch.table(store.kept_copies(hashed), "kept_copies")
+        content = store.files_at(files, kept.select(F.col("kept_path").alias("path")))
+        workspace.write_attempt(content, f"{target}/files")
+        paths = hashed.join(kept, "checksum").select("path", "size", "checksum", "kept_path")
+        written = workspace.write_attempt(paths, f"{target}/paths")
+    finally:
+        scratch.release()
+    return spark.read.schema(PATH_MAP_SCHEMA).parquet(written)
+
+
+def read_stored_content(spark: SparkSession, target: str, paths: DataFrame) -> DataFrame:
+    """``(path, content)`` of old ``paths`` from a store made by :func:`deduplicate_media_store`."""
+    files, by_path = (spark.read.parquet(workspace.latest_attempt_path(spark, f"{target.rstrip('/')}/{name}"))
+                      for name in ("files", "paths"))
+    wanted = by_path.join(paths.select("path").distinct(), "path").select("path", "kept_path")
+    return wanted.join(files.select(F.col("path").alias("kept_path"), "content"), "kept_path").select("path", "content")
+
+
 # ------------------------------------------------- cross-check SQL (DuckDB)
 # Independent statements of the store checks, used by the tests.
 
@@ -91,6 +130,12 @@ SELECT path, kind, month, file_name, well_named,
 FROM w
 """
 
+DEDUPLICATE_MEDIA_STORE_SQL = """
+SELECT path, octet_length(content) AS size, sha256(content) AS checksum,
+       first_value(path) OVER (PARTITION BY sha256(content) ORDER BY modification_time, path) AS kept_path
+FROM media_files
+"""
+
 ORPHAN_MEDIA_FILES_SQL = f"""
 SELECT path, kind, month, file_name, size FROM (
   SELECT path, {_PARTS}, length AS size FROM media_files) f
