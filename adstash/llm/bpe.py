@@ -43,6 +43,8 @@ PIECES = regex.compile(
 #: A word with the white space before it: pieces never reach beyond.
 UNITS = re.compile(f"[{WHITE}]*[^{WHITE}]+|[{WHITE}]+")
 IDS_AT_ONCE = 1 << 16
+#: Words whose tokens an encoder remembers.
+WORDS = 150_000
 
 
 def sufficient_lookahead(merges: list[tuple[bytes, bytes]]) -> int:
@@ -88,13 +90,17 @@ def sufficient_lookahead(merges: list[tuple[bytes, bytes]]) -> int:
     return max(reach, default=0) + max(map(len, made), default=1)
 
 
+def _raw_bytes():
+    """A function from a token as vocabulary files write it to its bytes."""
+    byte_of = {letter: b for b, letter in byte_letters().items()}
+    return lambda token: bytes(byte_of[c] for c in token)
+
+
 class Encoder:
-    """Texts to token ids, and back, by the vocabulary of a JSON file's content."""
+    """Texts to token ids by the vocabulary of a JSON file's content."""
 
     def __init__(self, content: str):
-        spec = json.loads(content)
-        byte_of = {letter: b for b, letter in byte_letters().items()}
-        raw = lambda token: bytes(byte_of[c] for c in token)
+        spec, raw = json.loads(content), _raw_bytes()
         pairs = (m if isinstance(m, list) else m.split(" ") for m in spec["model"]["merges"])
         merges = [(raw(a), raw(b)) for a, b in pairs]
         ids = {raw(token): i for token, i in spec["model"]["vocab"].items()}
@@ -102,10 +108,10 @@ class Encoder:
         #: For two adjacent tokens, in one number each: the merge's rank above the new token.
         self.merged = {ids[a] << 32 | ids[b]: rank << 32 | ids[a + b] for rank, (a, b) in enumerate(merges)}
         self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
-        self.bytes_of = {i: token for token, i in ids.items()} | {i: s.encode() for s, i in self.special.items()}
+        self.length = {i: len(token) for token, i in ids.items()}
         self.lookahead = sufficient_lookahead(merges)
         self.splits = re.compile("(" + "|".join(map(re.escape, self.special)) + ")") if self.special else None
-        self.units, self.pieces = Remembered(self._unit), Remembered(self._piece)
+        self.units, self.pieces = Remembered(self._unit, WORDS), Remembered(self._piece, WORDS)
 
     def merge(self, data: bytes) -> list[int]:
         """Tokens of ``data`` taken as a whole: the pair of lowest rank is merged until none is left."""
@@ -131,9 +137,9 @@ class Encoder:
             if len(held) >= 4 * self.lookahead:
                 settled, end = 0, len(held) - self.lookahead
                 for token in self.merge(held):
-                    if settled + len(self.bytes_of[token]) > end:
+                    if settled + self.length[token] > end:
                         break
-                    settled += len(self.bytes_of[token])
+                    settled += self.length[token]
                     yield token
                 held = held[settled:]
         yield from self.merge(held)
@@ -156,6 +162,15 @@ class Encoder:
                 out += (b"".join(map(self.units.__getitem__, UNITS.findall(block))) for block in blocks(part))
         return b"".join(out)
 
+
+class Decoder:
+    """Token ids to text; holds the tokens' bytes only."""
+
+    def __init__(self, content: str):
+        spec, raw = json.loads(content), _raw_bytes()
+        self.bytes_of = {i: raw(token) for token, i in spec["model"]["vocab"].items()}
+        self.bytes_of |= {t["id"]: t["content"].encode() for t in spec["added_tokens"]}
+
     def decode(self, tokens: bytes | None) -> str:
         ids = np.frombuffer(tokens or b"", "<u4")
         machine = codecs.getincrementaldecoder("utf-8")("replace")
@@ -171,6 +186,12 @@ def encoder(content: str) -> Encoder:
     return Encoder(content)
 
 
+@lru_cache(maxsize=2)
+def decoder(content: str) -> Decoder:
+    """One decoder per worker process and vocabulary."""
+    return Decoder(content)
+
+
 def _shared(spark: SparkSession, vocabulary: str):
     """The file's content, read once here and sent to each executor once; it has the size of a vocabulary."""
     return spark.sparkContext.broadcast(Path(vocabulary).read_text(encoding="utf-8"))
@@ -184,7 +205,8 @@ def encode(docs: DataFrame, vocabulary: str, text: str = "text", tokens: str = "
     def apply(texts: pd.Series) -> pd.Series:
         return texts.map(encoder(content.value).encode)
 
-    return docs.withColumn(tokens, apply(docs[text]))
+    # Spark repeats a deterministic function for each column that uses it; this one is to run once a row.
+    return docs.withColumn(tokens, apply.asNondeterministic()(docs[text]))
 
 
 def decode(docs: DataFrame, vocabulary: str, tokens: str = "tokens", text: str = "text") -> DataFrame:
@@ -193,6 +215,6 @@ def decode(docs: DataFrame, vocabulary: str, tokens: str = "tokens", text: str =
 
     @F.pandas_udf("string")
     def apply(packed: pd.Series) -> pd.Series:
-        return packed.map(encoder(content.value).decode)
+        return packed.map(decoder(content.value).decode)
 
     return docs.withColumn(text, apply(docs[tokens]))

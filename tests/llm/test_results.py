@@ -53,6 +53,12 @@ def byte_encoder():
         return bpe.Encoder(file.read())
 
 
+@pytest.fixture(scope="module")
+def byte_decoder():
+    with open(f"{VOCABULARIES}/byte_bpe_50k.json", encoding="utf-8") as file:
+        return bpe.Decoder(file.read())
+
+
 @pytest.fixture(scope="module")
 def word_counter():
     with open(f"{VOCABULARIES}/word_bpe_49k.json", encoding="utf-8") as file:
@@ -82,7 +88,7 @@ PARTS = st.sampled_from(["the", "ing", " ", "  ", "\n", "'s", "-", "=", "É", "
 
 @settings(max_examples=300, deadline=None)
 @given(st.lists(PARTS, max_size=60).map("".join))
-def test_any_text_equals_the_library(byte_encoder, word_counter, text):
+def test_any_text_equals_the_library(byte_encoder, byte_decoder, word_counter, text):
     library = Tokenizer.from_file(f"{VOCABULARIES}/byte_bpe_50k.json") if not hasattr(byte_encoder, "library") else byte_encoder.library
     byte_encoder.library = library
     words = Tokenizer.from_file(f"{VOCABULARIES}/word_bpe_49k.json") if not hasattr(word_counter, "library") else word_counter.library
@@ -90,7 +96,7 @@ def test_any_text_equals_the_library(byte_encoder, word_counter, text):
     ids = library.encode(text, add_special_tokens=False).ids
     packed = byte_encoder.encode(text)
     assert np.frombuffer(packed, "<u4").tolist() == ids
-    assert byte_encoder.decode(packed) == text
+    assert byte_decoder.decode(packed) == text
     assert word_counter.count(text) == len(words.encode(text, add_special_tokens=False).ids)
 
 
@@ -108,9 +114,9 @@ def test_lookahead_of_a_chain():
     assert bpe.sufficient_lookahead(chain) >= 3  # "wxyz": whether w meets x hangs on the z
 
 
-def test_broken_and_unknown_tokens(byte_encoder):
+def test_broken_and_unknown_tokens(byte_encoder, byte_decoder):
     broken = np.array([byte_encoder.first[0xE2], byte_encoder.first[ord("a")], 4_000_000], "<u4").tobytes()
-    assert byte_encoder.decode(broken) == "�a"
+    assert byte_decoder.decode(broken) == "�a"
 
 
 # ---- personal data; all values are made up for the test
