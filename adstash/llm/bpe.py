@@ -43,8 +43,10 @@ PIECES = regex.compile(
 #: A word with the white space before it: pieces never reach beyond.
 UNITS = re.compile(f"[{WHITE}]*[^{WHITE}]+|[{WHITE}]+")
 IDS_AT_ONCE = 1 << 16
-#: Words whose tokens an encoder remembers.
-WORDS = 150_000
+#: Words whose tokens an encoder remembers; it forgets them all when there are more.
+WORDS = 200_000
+#: Above every rank.
+NEVER = 1 << 64
 
 
 def sufficient_lookahead(merges: list[tuple[bytes, bytes]]) -> int:
@@ -107,26 +109,27 @@ class Encoder:
         self.first = [ids[bytes([b])] for b in range(256)]
         #: For two adjacent tokens, in one number each: the merge's rank above the new token.
         self.merged = {ids[a] << 32 | ids[b]: rank << 32 | ids[a + b] for rank, (a, b) in enumerate(merges)}
+        #: The same for each two bytes, with ``NEVER`` for those that no merge joins.
+        self.joined = [self.merged.get(a << 32 | b, NEVER) for a in self.first for b in self.first]
         self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
         self.length = {i: len(token) for token, i in ids.items()}
         self.lookahead = sufficient_lookahead(merges)
         self.splits = re.compile("(" + "|".join(map(re.escape, self.special)) + ")") if self.special else None
-        self.units, self.pieces = Remembered(self._unit, WORDS), Remembered(self._piece, WORDS)
+        self.words = Remembered(self._word, WORDS)
 
     def merge(self, data: bytes) -> list[int]:
         """Tokens of ``data`` taken as a whole: the pair of lowest rank is merged until none is left."""
         tokens = [self.first[b] for b in data]
-        merged = self.merged.get
-        never = 1 << 64
-        found = [merged(a << 32 | b, never) for a, b in zip(tokens, tokens[1:])]
-        while found and (best := min(found)) != never:
+        merged, joined = self.merged.get, self.joined
+        found = [joined[a << 8 | b] for a, b in zip(data, data[1:])]
+        while found and (best := min(found)) != NEVER:
             at = found.index(best)
             tokens[at] = token = best & 0xFFFFFFFF
             del tokens[at + 1], found[at]
             if at:
-                found[at - 1] = merged(tokens[at - 1] << 32 | token, never)
+                found[at - 1] = merged(tokens[at - 1] << 32 | token, NEVER)
             if at < len(found):
-                found[at] = merged(token << 32 | tokens[at + 1], never)
+                found[at] = merged(token << 32 | tokens[at + 1], NEVER)
         return tokens
 
     def stream(self, parts: Iterable[bytes]) -> Iterator[int]:
@@ -144,22 +147,23 @@ class Encoder:
                 held = held[settled:]
         yield from self.merge(held)
 
-    def _piece(self, piece: str) -> bytes:
-        data = piece.encode()
+    def _word(self, word: str) -> bytes:
+        """Packed tokens of a word; a piece is split no further, so words and pieces are remembered together."""
+        pieces = PIECES.findall(word)
+        if len(pieces) > 1:
+            return b"".join(map(self.words.__getitem__, pieces))
+        data = word.encode()
         step = 2 * self.lookahead
         parts = (data[i : i + step] for i in range(0, len(data), step))
         return array("I", self.stream(parts) if len(data) > 2 * step else self.merge(data)).tobytes()
 
-    def _unit(self, unit: str) -> bytes:
-        return b"".join(map(self.pieces.__getitem__, PIECES.findall(unit)))
-
     def encode(self, text: str | None) -> bytes:
         out = []
         for part in self.splits.split(text or "") if self.splits else [text or ""]:
             if part in self.special:
                 out.append(self.special[part].to_bytes(4, "little"))
             else:
-                out += (b"".join(map(self.units.__getitem__, UNITS.findall(block))) for block in blocks(part))
+                out += (b"".join(map(self.words.__getitem__, UNITS.findall(block))) for block in blocks(part))
         return b"".join(out)
 
 
