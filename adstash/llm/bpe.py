@@ -34,6 +34,7 @@ import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from adstash.llm.columns import unused_name
 from adstash.llm.text import WHITE, Remembered, blocks, byte_letters
 
 #: How byte-level vocabularies split a text before merging.
@@ -222,3 +223,25 @@ def decode(docs: DataFrame, vocabulary: str, tokens: str = "tokens", text: str =
         return packed.map(decoder(content.value).decode)
 
     return docs.withColumn(text, apply(docs[tokens]))
+
+
+def encode_and_decode(
+    docs: DataFrame, vocabulary: str, text: str = "text", tokens: str = "tokens", decoded: str = "decoded"
+) -> DataFrame:
+    """``docs`` with the packed token ids of each text and the text read back from them.
+
+    Both come from one pass, so a task needs one Python worker instead of one for each step.
+    """
+    content = _shared(docs.sparkSession, vocabulary)
+
+    @F.pandas_udf("tokens binary, decoded string")
+    def apply(texts: pd.Series) -> pd.DataFrame:
+        packed = texts.map(encoder(content.value).encode)
+        return pd.DataFrame({"tokens": packed, "decoded": packed.map(decoder(content.value).decode)})
+
+    both = unused_name(docs, "both")
+    return (
+        docs.withColumn(both, apply.asNondeterministic()(docs[text]))
+        .withColumns({tokens: F.col(both)["tokens"], decoded: F.col(both)["decoded"]})
+        .drop(both)
+    )

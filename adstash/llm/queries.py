@@ -36,8 +36,8 @@ def _count(spans: Column, kind: str) -> Column:
 def encoded_documents(spark: SparkSession, root: str) -> DataFrame:
     """Token count and digests of every document's tokens and of the text decoded from them."""
     vocabulary = _vocabulary("byte_bpe_50k.json")
-    docs = bpe.encode(_table(spark, root, "documents").select("doc_id", "text"), vocabulary)
-    return bpe.decode(docs, vocabulary, text="decoded").select(
+    docs = _table(spark, root, "documents").select("doc_id", "text")
+    return bpe.encode_and_decode(docs, vocabulary).select(
         "doc_id",
         (F.octet_length("tokens") / 4).cast("long").alias("n_tokens"),
         F.sha2("tokens", 256).alias("ids_sha256"),

@@ -55,8 +55,8 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def to_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Packed token ids of each document, with their number and the text that they stand for."""
     vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY)
-    encoded = bpe.encode(docs, vocabulary).drop("text")
-    return bpe.decode(encoded, vocabulary).withColumn("n_tokens", (F.octet_length("tokens") / 4).cast("long"))
+    encoded = bpe.encode_and_decode(docs, vocabulary, decoded="text")
+    return encoded.withColumn("n_tokens", (F.octet_length("tokens") / 4).cast("long"))
 
 
 STAGES = [

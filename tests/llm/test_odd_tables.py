@@ -34,6 +34,7 @@ def rows():
 PER_ROW = {
     "encode": lambda d: bpe.encode(d, BYTES),
     "decode": lambda d: bpe.decode(bpe.encode(d, BYTES), BYTES),
+    "encode_and_decode": lambda d: bpe.encode_and_decode(d, BYTES),
     "count_tokens": lambda d: token_counts.count_tokens(d, WORDS),
     "personal_data": personal_data.mark_personal_data,
     "secrets": secrets.mark_secrets,
