@@ -39,27 +39,27 @@ def ad_checksum_pairs(catalog_raw: DataFrame) -> DataFrame:
     )
 
 
-def connected_labels(pairs: DataFrame) -> DataFrame:
-    """``(ad_id, label)``: the smallest ad id of each ad's component."""
+def connected_labels(pairs: DataFrame, member: str = "ad_id", shared: str = "checksum") -> DataFrame:
+    """``(member, label)``: the smallest member of each one's component; members are joined by what they share."""
     checkpoint_root(pairs.sparkSession)
-    labels = pairs.select("ad_id").distinct().withColumn("label", F.col("ad_id")).checkpoint(eager=True)
+    labels = pairs.select(member).distinct().withColumn("label", F.col(member)).checkpoint(eager=True)
     while True:
-        per_checksum = pairs.join(labels, "ad_id").groupBy("checksum").agg(F.min("label").alias("cl")).checkpoint()
+        per_checksum = pairs.join(labels, member).groupBy(shared).agg(F.min("label").alias("cl")).checkpoint()
         stepped = (
-            pairs.join(per_checksum, "checksum")
-            .groupBy("ad_id")
+            pairs.join(per_checksum, shared)
+            .groupBy(member)
             .agg(F.min("cl").alias("step"))
             .checkpoint()
         )
         jumped = (
             stepped.alias("s")
-            .join(stepped.alias("t"), F.col("s.step") == F.col("t.ad_id"))
-            .select(F.col("s.ad_id").alias("ad_id"),
+            .join(stepped.alias("t"), F.col("s.step") == F.col(f"t.{member}"))
+            .select(F.col(f"s.{member}").alias(member),
                     F.least(F.col("s.step"), F.col("t.step")).alias("label"))
         )
         new = jumped.checkpoint(eager=True)
         changed = (
-            new.alias("n").join(labels.alias("o"), "ad_id")
+            new.alias("n").join(labels.alias("o"), member)
             .where(F.col("n.label") != F.col("o.label"))
             .limit(1)
             .count()

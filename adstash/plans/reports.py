@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from adstash.operators import catalog as cat
-from adstash.operators import clusters, conform, reports
+from adstash.operators import clusters, conform, lookalikes, reports
 from adstash.sources import workspace
 from adstash.sources.tables import read_table
 
@@ -215,6 +215,11 @@ def shared_asset_clusters(spark: SparkSession, root: str) -> DataFrame:
     return clusters.shared_asset_clusters(_t(spark, root, "media_catalog"))
 
 
+def near_duplicate_images(spark: SparkSession, root: str) -> DataFrame:
+    """Cataloged images that look the same although their bytes differ, in clusters."""
+    return lookalikes.near_duplicate_images(_t(spark, root, "media_catalog"), _t(spark, root, "image_pixels"))
+
+
 # ------------------------------------------------- cross-check SQL (DuckDB)
 # Independent statements of the reports above, used by the tests.
 

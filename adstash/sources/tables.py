@@ -35,6 +35,7 @@ SCHEMAS: dict[str, str] = {
     "media_files": (
         "path string, modification_time timestamp_ntz, length bigint, content binary"
     ),
+    "image_pixels": "checksum string, width int, height int, pixels binary",
 }
 
 # The thirteen text columns of the legacy media catalog, in stored order.
