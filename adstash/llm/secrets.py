@@ -6,9 +6,11 @@ the encoding it could have (hexadecimal, base 32, 36, 62 or 64) gives an alphabe
 which the run must look uniform (chi-squared), switch between halves of the alphabet as
 often as chance does (runs test) and show no link between neighbours (serial correlation).
 
-Short words pass such tests by luck.  So each run also gets the probability that ordinary
-text of its length looks as uniform, and the Benjamini-Hochberg procedure over all runs of
-a document keeps the share of false finds among the reported ones under ``FALSE_SHARE``.
+Short words pass such tests by luck.  So each run is also compared with ordinary text: how
+letters follow each other in it, and how seldom it goes from letters to digits or between
+cases.  A run that is ``x`` times as probable by chance as in ordinary text comes from such
+text with a probability of at most ``1 / x``.  The Benjamini-Hochberg procedure over all runs
+of a document then keeps the share of false finds among the reported ones under ``FALSE_SHARE``.
 
 Everything is built from column functions and takes one scan without a shuffle.  Positions
 count code points from 0, ends exclusive.  A null text has no secrets, like an empty one.
@@ -18,6 +20,7 @@ replaced, and an empty table gives an empty table.
 
 from __future__ import annotations
 
+import math
 import string
 from typing import NamedTuple
 
@@ -41,23 +44,63 @@ FALSE_SHARE = 0.001
 
 
 class Encoding(NamedTuple):
-    """An alphabet, the form of its strings, and how often two letters of ordinary text in that form are equal."""
+    """An alphabet and the form of its strings."""
 
     form: str
     alphabet: str
-    repeats: float
 
 
 ENCODINGS = (
-    Encoding("^(?=.*[0-9])(?=.*[a-fA-F])([0-9a-f]+|[0-9A-F]+)$", string.digits + "abcdef", 0.30),
-    Encoding("^(?=.*[A-Z])[A-Z2-7]+$", string.ascii_uppercase + "234567", 0.065),
-    Encoding("^(?=.*[a-z])[a-z0-9]+$", string.digits + string.ascii_lowercase, 0.065),
-    Encoding("^(?=.*[A-Za-z])[A-Za-z0-9]+$", string.digits + string.ascii_letters, 0.065),
-    Encoding("^(?=.*[A-Za-z])[A-Za-z0-9+/]+$", string.digits + string.ascii_letters + "+/", 0.065),
-    Encoding("^(?=.*[A-Za-z])[A-Za-z0-9_-]+$", string.digits + string.ascii_letters + "_-", 0.065),
+    Encoding("^(?=.*[0-9])(?=.*[a-fA-F])([0-9a-f]+|[0-9A-F]+)$", string.digits + "abcdef"),
+    Encoding("^(?=.*[A-Z])[A-Z2-7]+$", string.ascii_uppercase + "234567"),
+    Encoding("^(?=.*[A-Za-z])([a-z0-9]+|[A-Z0-9]+)$", string.digits + string.ascii_lowercase),
+    Encoding("^(?=.*[A-Za-z])[A-Za-z0-9]+$", string.digits + string.ascii_letters),
+    Encoding("^(?=.*[A-Za-z])[A-Za-z0-9+/]+$", string.digits + string.ascii_letters + "+/"),
+    Encoding("^(?=.*[A-Za-z])[A-Za-z0-9_-]+$", string.digits + string.ascii_letters + "_-"),
 )
 PART = 256
 
+CHARACTERS = string.digits + string.ascii_letters + "+/_-"
+#: Bits by which each letter a to z surprises in ordinary prose and program text: first
+#: where a word starts, then after the letter a, after b and so on.
+LETTER_BITS = (
+    "45443566477454456444566788 76446769498443758333478769 48772889559388389667499949 "
+    "49783992395489389674699989 37851697399697389656598989 47545678499463667234677576 "
+    "37774488299487269355489979 37781864498565569445588998 36791975497686479654677997 "
+    "56453569898542368643979796 19763999788788479849559999 58571879499686779746755999 "
+    "38752499399389479855489949 35981999399656439968599989 46433636587675467643568778 "
+    "66547579587552658345376999 28873596599498359354499949 79979999996487899788199999 "
+    "37662857495665379444678968 57472774487668546642588979 47683892399778469355588956 "
+    "56662678599443658353889499 29891989299969499888999999 39874992299785389458995999 "
+    "38382799499559436572969779 67764847599565429533984998 46572967577669677766279997"
+).split()
+#: How often ordinary long runs go on with a small letter, a capital, a digit or a separator, by what came before.
+STEPS = {
+    "small": {"small": 0.85, "capital": 0.04, "digit": 0.04, "separator": 0.07},
+    "capital": {"small": 0.30, "capital": 0.58, "digit": 0.06, "separator": 0.06},
+    "digit": {"small": 0.12, "capital": 0.06, "digit": 0.62, "separator": 0.20},
+    "separator": {"small": 0.60, "capital": 0.15, "digit": 0.20, "separator": 0.05},
+}
+
+
+def _class(char: str) -> str:
+    return "small" if char.islower() else "capital" if char.isupper() else "digit" if char.isdigit() else "separator"
+
+
+def text_bits(before: str, char: str) -> float:
+    """Bits by which ``char`` surprises after ``before`` in a long run of ordinary text."""
+    step = (_class(before), _class(char))
+    bits = -math.log2(STEPS[step[0]][step[1]])
+    if not char.isalpha():
+        return bits + math.log2(10 if char.isdigit() else 4)
+    starts = not before.isalpha() or step == ("small", "capital")
+    row = 0 if starts else 1 + string.ascii_lowercase.index(before.lower())
+    return bits + int(LETTER_BITS[row][string.ascii_lowercase.index(char.lower())])
+
+
+#: ``text_bits`` of all pairs of ``CHARACTERS``, row by row.
+PAIR_BITS = " ".join(f"{text_bits(a, b):.2f}" for a in CHARACTERS for b in CHARACTERS)
+
 
 def _sums_before(values: Column) -> Column:
     """For each number of an array the sum of those before it, and last the sum of all."""
@@ -99,13 +142,17 @@ def _matches(text: Column, pattern: str) -> Column:
     return let(F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), placed)
 
 
-def _below(z: Column) -> Column:
-    """Share of a normal distribution below ``z``, by a logistic curve that is off by under 0.0002."""
-    return 1 / (1 + F.exp(-(1.5976 * z + 0.07056 * z * z * z)))
+def _surprise(value: Column) -> Column:
+    """Bits by which the characters after the first surprise in ordinary text."""
+    bits = F.split(F.lit(PAIR_BITS), " ").cast("array<double>")
+    places = F.transform(F.split(value, ""), lambda c: F.instr(F.lit(CHARACTERS), c) - 1)
+    return let(places, lambda at: total(F.transform(
+        F.slice(at, 2, F.size(at) - 1), lambda x, i: F.get(bits, F.get(at, i) * len(CHARACTERS) + x)
+    )))
 
 
 def _battery(value: Column, encoding: Encoding) -> Column:
-    """Whether ``value`` looks random over the alphabet, and how probable ordinary text is to look as uniform."""
+    """Whether ``value`` looks random over the alphabet, and the bits that chance takes for the characters after the first."""
     k, alphabet = len(encoding.alphabet), encoding.alphabet
     if not any(c.isupper() for c in alphabet):
         value = F.lower(value)
@@ -128,11 +175,7 @@ def _battery(value: Column, encoding: Encoding) -> Column:
             F.abs(switches - (n - 1) / 2) / F.sqrt((n - 1) / 4),
             F.abs(products) / variance / F.sqrt(n - 1),
         )
-        excess = n * (k * encoding.repeats - 1)
-        return F.struct(
-            (F.greatest(*tests) <= NOT_RANDOM).alias("random"),
-            _below((chi - (k - 1) - excess) / F.sqrt(2 * (k - 1 + 2 * excess))).alias("p_text"),
-        )
+        return F.struct((F.greatest(*tests) <= NOT_RANDOM).alias("random"), ((n - 1) * math.log2(k)).alias("bits"))
 
     return let(codes, judged)
 
@@ -143,15 +186,20 @@ def _random_runs(text: Column) -> Column:
         verdict = F
         for encoding in ENCODINGS:
             verdict = verdict.when(run["value"].rlike(encoding.form), _battery(run["value"], encoding))
-        return F.struct(run["start"].alias("start"), run["end"].alias("end"), verdict.alias("verdict"))
+        return let(verdict, lambda v: F.struct(
+            run["start"].alias("start"),
+            run["end"].alias("end"),
+            F.when(v["random"], F.pow(F.lit(2.0), v["bits"] - _surprise(run["value"]))).alias("p_text"),
+        ))
 
     def discovered(runs: Column) -> Column:
-        passed = F.filter(runs, lambda r: F.coalesce(r["verdict"]["random"], F.lit(False)))
-        ranked = F.sort_array(F.transform(passed, lambda r: r["verdict"]["p_text"]))
-        meets = lambda p, i: p <= FALSE_SHARE * (i + 1) / F.size(runs)
-        return let(passed, lambda kept: let(
-            F.array_max(F.filter(ranked, meets)), lambda most: F.filter(kept, lambda r: r["verdict"]["p_text"] <= most)
-        ))
+        def found(passed: Column) -> Column:
+            ranked = F.sort_array(F.transform(passed, lambda r: r["p_text"]))
+            meets = lambda p, i: p <= FALSE_SHARE * (i + 1) / F.size(runs)
+            most = F.array_max(F.filter(ranked, meets))
+            return let(most, lambda most: F.filter(passed, lambda r: r["p_text"] <= most))
+
+        return let(F.filter(runs, lambda r: r["p_text"].isNotNull()), found)
 
     return let(F.transform(_matches(text, RUN), judged), discovered)
 

@@ -263,6 +263,31 @@ def test_random_strings_are_told_from_words(spark):
     assert hits[1, True] == 0
 
 
+DIGITS, SMALL = "0123456789", "abcdefghijklmnopqrstuvwxyz"
+ALPHABETS = {
+    "hexadecimal": DIGITS + "ABCDEF", "base 32": SMALL.upper() + "234567", "base 36": DIGITS + SMALL,
+    "base 36 in capitals": DIGITS + SMALL.upper(), "base 62": DIGITS + SMALL + SMALL.upper(),
+    "base 64": DIGITS + SMALL + SMALL.upper() + "+/", "base 64 for links": DIGITS + SMALL + SMALL.upper() + "_-",
+}
+
+
+def test_short_keys_of_each_encoding_are_found_alone_and_among_long_words(spark):
+    rng = random.Random(4)
+    words = "usr/local/share/documentation internationalization getElementsByTagNameAndClass release_notes_2019-01-02_final".split()
+    crowd = " ".join(f"{rng.choice(words)}{SMALL[i % 26] * (i % 3)}" for i in range(100))
+    docs = [(f"{name} {n} {long}", f"{crowd if long else 'the'} key {''.join(rng.choice(letters) for _ in range(n))} end")
+            for name, letters in ALPHABETS.items() for n in (20, 24, 32, 40) for long in (False, True) for _ in range(60)]
+    table = spark.createDataFrame(docs, "doc_id string, text string").repartition(8)
+    found = Counter()
+    for row in secrets.mark_secrets(table).collect():
+        key = row["text"].split()[-2]
+        spans = {row["text"][s["start"] : s["end"]] for s in row["secrets"] if s["kind"] == "random"}
+        assert spans <= {key}
+        found[row["doc_id"]] += key in spans
+    assert {k: n for k, n in found.items() if n < 0.85 * 60} == {}
+    assert sum(found.values()) >= 0.95 * len(docs)
+
+
 # ---- lines
 
 
