@@ -12,6 +12,9 @@ cases.  A run that is ``x`` times as probable by chance as in ordinary text come
 text with a probability of at most ``1 / x``.  The Benjamini-Hochberg procedure over all runs
 of a document then keeps the share of false finds among the reported ones under ``FALSE_SHARE``.
 
+A key can stand in a link or a path, so a run with separators is judged as a whole and also
+split at its separators; the parts of the split that ordinary text explains worst are tested.
+
 Everything is built from column functions and takes one scan without a shuffle.  Positions
 count code points from 0, ends exclusive.  A null text has no secrets, like an empty one.
 Other columns and repeated rows do not matter, an input column named like the added one is
@@ -35,6 +38,10 @@ ASSIGN = (
 ACCESS = "AKIA[A-Z0-9]{16,}+"
 HEX = "(?<![0-9a-f])[0-9a-f]{24,}+"
 RUN = "(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{20,}+"
+#: Parts of a run between the separators that are foreign to one form of base 64, to the other, or to base 62.
+PARTS = tuple(f"(?<![{c}])[{c}]{{20,}}+" for c in ("A-Za-z0-9_-", "A-Za-z0-9+/", "A-Za-z0-9"))
+#: Bits by which a split must beat the whole run, so that keys which hold separators are not cut.
+SPLIT_BITS = 10.0
 KINDS = ("assign", "access", "hex", "random")
 LEAST_VALUE = 6
 
@@ -143,16 +150,16 @@ def _matches(text: Column, pattern: str) -> Column:
 
 
 def _surprise(value: Column) -> Column:
-    """Bits by which the characters after the first surprise in ordinary text."""
+    """Bits by which the characters surprise in ordinary text after a separator."""
     bits = F.split(F.lit(PAIR_BITS), " ").cast("array<double>")
-    places = F.transform(F.split(value, ""), lambda c: F.instr(F.lit(CHARACTERS), c) - 1)
+    places = F.transform(F.split(F.concat(F.lit("/"), value), ""), lambda c: F.instr(F.lit(CHARACTERS), c) - 1)
     return let(places, lambda at: total(F.transform(
         F.slice(at, 2, F.size(at) - 1), lambda x, i: F.get(bits, F.get(at, i) * len(CHARACTERS) + x)
     )))
 
 
 def _battery(value: Column, encoding: Encoding) -> Column:
-    """Whether ``value`` looks random over the alphabet, and the bits that chance takes for the characters after the first."""
+    """Whether ``value`` looks random over the alphabet, and the bits by which its characters surprise in a random string."""
     k, alphabet = len(encoding.alphabet), encoding.alphabet
     if not any(c.isupper() for c in alphabet):
         value = F.lower(value)
@@ -175,33 +182,55 @@ def _battery(value: Column, encoding: Encoding) -> Column:
             F.abs(switches - (n - 1) / 2) / F.sqrt((n - 1) / 4),
             F.abs(products) / variance / F.sqrt(n - 1),
         )
-        return F.struct((F.greatest(*tests) <= NOT_RANDOM).alias("random"), ((n - 1) * math.log2(k)).alias("bits"))
+        return F.struct((F.greatest(*tests) <= NOT_RANDOM).alias("random"), (n * math.log2(k)).alias("bits"))
 
     return let(codes, judged)
 
 
 def _random_runs(text: Column) -> Column:
-    """Runs of characters that pass the battery, at a bounded share of false finds."""
-    def judged(run: Column) -> Column:
+    """Runs of characters, or parts of them, that pass the battery, at a bounded share of false finds."""
+    def judged(part: Column, run: Column) -> Column:
         verdict = F
         for encoding in ENCODINGS:
-            verdict = verdict.when(run["value"].rlike(encoding.form), _battery(run["value"], encoding))
+            verdict = verdict.when(part["value"].rlike(encoding.form), _battery(part["value"], encoding))
         return let(verdict, lambda v: F.struct(
-            run["start"].alias("start"),
-            run["end"].alias("end"),
-            F.when(v["random"], F.pow(F.lit(2.0), v["bits"] - _surprise(run["value"]))).alias("p_text"),
+            (run["start"] + part["start"]).alias("start"),
+            (run["start"] + part["end"]).alias("end"),
+            v["random"].alias("random"),
+            F.when(v.isNotNull(), v["bits"] - _surprise(part["value"])).alias("text_bits"),
+        ))
+
+    def best_split(run: Column) -> Column:
+        """The parts of the split that ordinary text explains worst, and the number of parts compared."""
+        whole = F.array(F.array(F.struct(
+            F.lit(0).cast("long").alias("start"), (run["end"] - run["start"]).alias("end"), run["value"].alias("value")
+        )))
+        splits = F.when(
+            run["value"].rlike("[+/_-]"), F.concat(whole, F.array(*(_matches(run["value"], p) for p in PARTS)))
+        ).otherwise(whole)
+
+        def scored(parts: Column, split: Column) -> Column:
+            unlike_text = F.filter(F.transform(parts, lambda p: judged(p, run)), lambda p: p["text_bits"] < 0)
+            return let(unlike_text, lambda r: F.struct(
+                (total(F.transform(r, lambda p: p["text_bits"])) + F.when(split > 0, SPLIT_BITS).otherwise(0.0)).alias("bits"),
+                r.alias("parts"),
+            ))
+
+        return let(splits, lambda s: F.struct(
+            F.array_min(F.transform(s, scored))["parts"].alias("parts"), F.size(F.flatten(s)).alias("tests")
         ))
 
     def discovered(runs: Column) -> Column:
-        def found(passed: Column) -> Column:
-            ranked = F.sort_array(F.transform(passed, lambda r: r["p_text"]))
-            meets = lambda p, i: p <= FALSE_SHARE * (i + 1) / F.size(runs)
-            most = F.array_max(F.filter(ranked, meets))
-            return let(most, lambda most: F.filter(passed, lambda r: r["p_text"] <= most))
+        def found(passed: Column, tests: Column) -> Column:
+            ranked = F.sort_array(F.transform(passed, lambda p: p["text_bits"]))
+            meets = lambda bits, i: F.pow(F.lit(2.0), bits) <= FALSE_SHARE * (i + 1) / tests
+            return let(F.array_max(F.filter(ranked, meets)), lambda most: F.filter(passed, lambda p: p["text_bits"] <= most))
 
-        return let(F.filter(runs, lambda r: r["p_text"].isNotNull()), found)
+        tests = total(F.transform(runs, lambda r: r["tests"].cast("double")))
+        passed = F.filter(F.flatten(F.transform(runs, lambda r: r["parts"])), lambda p: p["random"])
+        return let(tests, lambda n: let(passed, lambda p: found(p, n)))
 
-    return let(F.transform(_matches(text, RUN), judged), discovered)
+    return let(F.transform(_matches(text, RUN), best_split), discovered)
 
 
 def secret_spans(text: Column) -> Column:

@@ -288,6 +288,23 @@ def test_short_keys_of_each_encoding_are_found_alone_and_among_long_words(spark)
     assert sum(found.values()) >= 0.95 * len(docs)
 
 
+def test_keys_in_links_and_paths_are_found(spark):
+    rng = random.Random(6)
+    places = ["https://api.example.com/v1/my-app/{}", "https://api.example.com/static/bundles/{}/index-page",
+              "backup_files/{}/copy", "see my-app/{}/other_part-of/the/path"]
+    docs = [(name, place.format(key), key) for name in ("base 32", "base 36", "base 62", "base 64 for links") for place in places
+            for key in ("".join(rng.choice(ALPHABETS[name]) for _ in range(n)) for n in (24, 40) for _ in range(25))]
+    covered = exact = 0
+    for row in secrets.mark_secrets(spark.createDataFrame(docs, "name string, text string, key string")).collect():
+        spans = [row["text"][s["start"] : s["end"]] for s in row["secrets"] if s["kind"] == "random"]
+        covered += any(row["key"] in span for span in spans)
+        exact += spans == [row["key"]]
+    assert covered >= 0.95 * len(docs)
+    assert exact >= 0.85 * len(docs)
+    plain = spark.createDataFrame([(place.format("release-notes/and_other-documentation"),) for place in places], "text string")
+    assert not any(row["secrets"] for row in secrets.mark_secrets(plain).collect())
+
+
 # ---- lines
 
 
