@@ -51,7 +51,11 @@ DISGUISE = re.compile(
     rf"|\b(?P<digit>{_DIGIT})\b(?=[\s.-]+(?:{_DIGIT}\b|[0-9]))"
     rf"|(?<=[\s.-])(?P<last>{_DIGIT})\b"
 )
-HINT = re.compile(rf"(?i)[\[({{]\s*(?:at|@|dot|\.)\s*[\])}}]|\bdot\s|\b{_DIGIT}[\s.-]+{_DIGIT}\b")
+#: What a text holds if ``DISGUISE`` can change its personal data; a spelled digit counts only beside another digit.
+HINT = re.compile(
+    rf"(?i)[\[({{]\s*(?:at|@|dot|\.)\s*[\])}}]|\bdot\s|\bplus\s+(?:[0-9]|{_DIGIT}\b)"
+    rf"|\b{_DIGIT}[\s.-]+(?:{_DIGIT}\b|[0-9])|[0-9][\s().-]+{_DIGIT}\b"
+)
 
 Span = tuple[str, int, int]
 

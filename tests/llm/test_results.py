@@ -167,12 +167,29 @@ def test_personal_data_forms(text):
     ("call plus one five five five two three four five six seven eight now", "phone",
      "plus one five five five two three four five six seven eight"),
     ("ring +１ 555 123 4567 ok", "phone", "+１ 555 123 4567"),
+    ("write to jo@example dot com.", "email", "jo@example dot com"),
+    ("write to jo(at)example.com.", "email", "jo(at)example.com"),
+    ("call plus 49 30 1234567", "phone", "plus 49 30 1234567"),
+    ("pay with 4111 1111 1111 111 one", "card", "4111 1111 1111 111 one"),
+    ("pay with four 111 1111 1111 1111", "card", "four 111 1111 1111 1111"),
+    ("ring +49 (30 1234) six", "phone", "+49 (30 1234) six"),
 ])
 def test_disguised_personal_data(text, kind, found):
     spans = [(k, text[a:b]) for k, a, b, disguised in personal_data.find_personal_data(text) if disguised]
     assert spans == [(kind, found)]
 
 
+WORDS = st.sampled_from(["plus", "one", "Four", "oh", "at", "dot", "(at)", "[.]", "jo", "com", "@", "+", "4111", "11", "1", "111 1111 1111", "49 30 1234"])
+
+
+@settings(max_examples=1000, deadline=None)
+@given(st.lists(st.tuples(WORDS, st.sampled_from([" ", " ", "-", ".", "", ") ", " ("])), max_size=9))
+def test_no_disguise_is_skipped(parts):
+    text = "".join(word + gap for word, gap in parts)
+    # A full-width letter at the end has every text searched for disguises.
+    assert personal_data.find_personal_data(text) == personal_data.find_personal_data(text + "\nｘ")
+
+
 @pytest.mark.parametrize("text", [
     "look at example.com for more", "we met at noon. then one two three go", "a polka dot dress at home", "one or two at most",
 ])
