@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adstash.llm import bpe, lines, mixing, quality, simhash
+from adstash.llm.columns import unused_name
 from adstash.sources.workspace import Scratch
 
 VOCABULARY = "byte_bpe_50k.json"
@@ -41,10 +42,14 @@ def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of documents whose fingerprints are linked, the one with the smallest id."""
-    groups = simhash.simhash_groups(docs, shingle=3, max_bits=3)
-    first = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id").alias("first_id"))
-    return docs.join(first, F.col("doc_id").eqNullSafe(F.col("first_id")), "left_semi")
+    """Of documents whose fingerprints are linked, one row with the smallest id; null ids come last."""
+    row = unused_name(docs, "row")
+    place = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", F.monotonically_increasing_id().alias("number"))
+    # Written once, so that the grouping and the join see the same numbers.
+    numbered = Scratch(spark).table(docs.withColumn(row, place), "numbered-documents")
+    groups = simhash.simhash_groups(numbered, id_col=row, shingle=3, max_bits=3)
+    first = groups.where(F.col(row) == F.col("component_id")).select(F.col(row)["number"].alias("first_number"))
+    return numbered.join(first, numbered[row]["number"] == F.col("first_number"), "left_semi").select(docs.columns)
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

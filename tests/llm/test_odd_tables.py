@@ -65,6 +65,15 @@ def test_mixing_and_stages(spark):
             assert out.columns == docs.columns
 
 
+def test_one_row_of_each_group_stays(spark):
+    other = "seven grey ships left a quiet harbour before any light could reach those cold northern waters"
+    third = "please read every page of this manual twice and keep it near your new machine at work"
+    docs = spark.createDataFrame([(1, PROSE), (1, PROSE), (2, PROSE), (None, other), (None, other), (None, third), (3, third)],
+                                 "doc_id long, text string").repartition(3)
+    kept = corpus_pipeline.keep_one_of_each_group(spark, docs, "").collect()
+    assert sorted(kept, key=lambda r: r["text"]) == sorted([(1, PROSE), (None, other), (3, third)], key=lambda r: r[1])
+
+
 def test_archives(spark, scratch):
     pages = spark.createDataFrame(rows(), SCHEMA)
     for name, table in (("some", pages), ("none", pages.limit(0))):
