@@ -7,9 +7,9 @@ Reading joins the three records through those identifiers into one nested row pe
 
 Archives are gzip files of bounded record counts, written and read by Spark's own file
 sources, so they can lie in any store that Spark reaches, and a lost executor's files are
-written again.  A null payload is an empty one, a null address is left out.  Rows equal in
-id, address and payload are one capture.  Other columns of the pages are not stored.  An
-empty table gives an empty archive and no captures.
+written again.  A null payload is an empty one, a null address is left out.  Repeated rows
+are captures of their own.  Other columns of the pages are not stored.  An empty table gives
+an empty archive and no captures.
 """
 
 from __future__ import annotations
@@ -22,7 +22,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adstash.sources.workspace import checkpoint_root
+from adstash.sources.workspace import Scratch, checkpoint_root
 
 LINE = "\r\n"
 #: Payloads under this many bytes are stored every time.
@@ -55,10 +55,13 @@ def write_archives(
     """Write one capture per page as gzip WARC files in the new folder ``path``."""
     checkpoint_root(pages.sparkSession)
     address = F.regexp_replace(pages[uri], r"[\x00-\x20]", "%20")
-    pages = pages.select(
-        pages[id_col].alias("id"), address.alias("uri"), F.coalesce(pages[payload], F.lit("")).alias("payload")
-    ).withColumn("digest", F.sha1("payload")).withColumn("size", F.octet_length("payload"))
-    capture = F.struct("id", "uri")
+    scratch = Scratch(pages.sparkSession)
+    # Written once, so that records and the references to them see the same row numbers.
+    pages = scratch.table(pages.select(
+        pages[id_col].alias("id"), address.alias("uri"), F.monotonically_increasing_id().alias("row"),
+        F.coalesce(pages[payload], F.lit("")).alias("payload"),
+    ), "numbered-pages").withColumn("digest", F.sha1("payload")).withColumn("size", F.octet_length("payload"))
+    capture = F.struct("id", "uri", "row")
     stored = (
         pages.where(F.col("size") >= REVISIT_BYTES)
         .groupBy("digest", "size")
@@ -72,7 +75,7 @@ def write_archives(
     pages = pages.join(stored, ["digest", "size"], "left")
 
     def record_id(kind: str, page: Column) -> Column:
-        name = F.md5(F.concat_ws("\n", F.lit(kind), page["id"].cast("string"), page["uri"], F.col("digest")))
+        name = F.md5(F.concat_ws("\n", F.lit(kind), page["id"].cast("string"), page["uri"], page["row"].cast("string"), F.col("digest")))
         return F.regexp_replace(name, "(.{8})(.{4})(.{4})(.{4})(.{12})", "<urn:uuid:$1-$2-$3-$4-$5>")
 
     own = record_id("response", capture)
@@ -99,6 +102,7 @@ def write_archives(
     pages.select(F.explode(records).alias("value")).write.option("lineSep", LINE * 2).option(
         "compression", "gzip"
     ).option("maxRecordsPerFile", RECORDS_PER_FILE).text(path)
+    scratch.release()
 
 
 class _Inflated(io.RawIOBase):

@@ -5,7 +5,6 @@ from __future__ import annotations
 import os
 
 import pytest
-from pyspark.sql import functions as F
 
 import corpus_pipeline
 from adstash.llm import bpe, lines, mixing, personal_data, quality, secrets, simhash, token_counts, vectors, warc
@@ -79,7 +78,10 @@ def test_archives(spark, scratch):
     for name, table in (("some", pages), ("none", pages.limit(0))):
         warc.write_archives(table, f"{scratch}/{name}", id_col="doc_id", uri="lang", payload="text")
         captures = warc.assemble_captures(warc.read_records(spark, f"{scratch}/{name}"))
-        assert captures.count() == table.select("doc_id", "lang", F.coalesce("text", F.lit(""))).distinct().count()
+        found = captures.select("record_id", "response.*").collect()
+        assert len(found) == table.count()
+        stored = {r["record_id"] for r in found if r["type"] == "response"}
+        assert all(r["refers_to"] in stored for r in found if r["type"] == "revisit")
 
 
 def test_vectors(spark):
