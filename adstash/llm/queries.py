@@ -1,6 +1,6 @@
 """The corpus operators over a folder of tables, with production parameters.
 
-Each function takes ``(spark, tables_root)`` and returns one row per row of its table.
+Each function takes ``(spark, tables_root)`` and works on its whole table.
 """
 
 from __future__ import annotations
@@ -10,10 +10,13 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adstash.llm import bpe, lines, mixing, personal_data, quality, secrets, simhash, token_counts, vectors, warc
+from adstash.llm import (
+    bpe, lines, mixing, personal_data, quality, ranking, secrets, simhash, token_counts, toxicity, vectors, warc, whitening,
+)
 from adstash.sources.workspace import scratch_dir
 
 LONG_DOCUMENT = 2048
+TOXIC = 0.7
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -130,3 +133,23 @@ def archived_pages(spark: SparkSession, root: str) -> DataFrame:
         F.col("response.type").alias("record_type"),
         field("storedid").alias("refers_to"),
     )
+
+
+def whitened_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """The first four whitened components of every embedding."""
+    return whitening.whiten(_table(spark, root, "embeddings"), components=4).withColumn("deviation", F.expr("try_cast(deviation AS bigint)"))
+
+
+def ranked_documents(spark: SparkSession, root: str) -> DataFrame:
+    """The ten documents that best match each benchmark item, to find where the corpus repeats the benchmark."""
+    return ranking.rank_documents(_table(spark, root, "documents"), _table(spark, root, "benchmark"), most=10)
+
+
+def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Toxicity of every document, by a model that never saw the labels of a third of them."""
+    docs = _table(spark, root, "documents").select("doc_id", "text")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 3 == 1, F.lit(False))
+    scored = toxicity.score_toxicity(docs, _table(spark, root, "labels").where(~held_out))
+    return scored.select(
+        "doc_id", held_out.alias("held_out"), F.col("toxicity").alias("score"), (F.col("toxicity") >= TOXIC).cast("int").alias("predicted")
+    )
