@@ -48,6 +48,12 @@ class _PageReader(HTMLParser):
         self.has_video = False
         self.video_src: str | None = None
 
+    def parse_html_declaration(self, i):
+        """Skip ``<![...`` as browsers do: as a comment that ends at the next ``>``, or with the page."""
+        if self.rawdata.startswith("<![", i):
+            return self.rawdata.find(">", i) + 1 or len(self.rawdata)
+        return super().parse_html_declaration(i)
+
     def _attr(self, attrs, name):
         for key, value in attrs:
             if key == name:
@@ -86,7 +92,8 @@ def page_elements(html: Column | str, url: Column | str) -> Column:
     """Struct of :data:`PAGE_SCHEMA` for each page (one parse per row)."""
     h = F.col(html) if isinstance(html, str) else html
     u = F.col(url) if isinstance(url, str) else url
-    return _read_pages(h, u)
+    # Spark may repeat a deterministic function for every filter and branch that uses its result.
+    return _read_pages.asNondeterministic()(h, u)
 
 
 def links_before_first_missing(links: Column) -> Column:

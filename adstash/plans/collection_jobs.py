@@ -192,8 +192,8 @@ def read_run_outputs(spark: SparkSession, base: str) -> DataFrame:
 
 
 def run_collection(spark: SparkSession, tables_root: str, store_root: str,
-                   queue: DataFrame | None = None, partial: bool = False,
-                   measurements: DataFrame | None = None, run_id: int | None = None, step: str | None = None,
+                   partial: bool = False, measurements: DataFrame | None = None,
+                   run_id: int | None = None, step: str | None = None,
                    run_date: dt.date | None = None) -> dict[str, str]:
     """Catalog, log and dequeue the landed pages of a run; returns the written paths.
 
@@ -211,8 +211,9 @@ def run_collection(spark: SparkSession, tables_root: str, store_root: str,
     processed visits are stored with them in ``stops`` and ``processed``.  Each write is a new attempt
     that replaces the run's earlier one for readers (``read_run_outputs``),
     so a rerun never doubles rows.  Then the remaining queue is published as
-    a new complete version, named after ``step`` if given.  The run's scratch
-    tables are removed at the end.
+    a new complete version, named after ``step`` if given.  Other jobs may
+    publish at the same time: the removal applies to whatever queue is newest
+    then.  The run's scratch tables are removed at the end.
     """
     out = store_root.rstrip("/")
     scratch = workspace.Scratch(spark)
@@ -223,13 +224,12 @@ def run_collection(spark: SparkSession, tables_root: str, store_root: str,
             source = landed_day(spark, tables_root, run_date)
         else:
             source = landed(spark, tables_root)
-        return _collect(spark, tables_root, out, queue, partial, measurements, scratch, source, step)
+        return _collect(spark, tables_root, out, partial, measurements, scratch, source, step)
     finally:
         scratch.release()
 
 
-def _collect(spark: SparkSession, tables_root: str, out: str, queue: DataFrame | None,
-             partial: bool, measurements: DataFrame | None,
+def _collect(spark: SparkSession, tables_root: str, out: str, partial: bool, measurements: DataFrame | None,
              scratch: workspace.Scratch, source: Landed, step: str | None) -> dict[str, str]:
     full = _full(spark, tables_root, scratch, source)
     rows = scratch.table(_rows(spark, tables_root, full, scratch, partial, measurements, source),
@@ -243,11 +243,14 @@ def _collect(spark: SparkSession, tables_root: str, out: str, queue: DataFrame |
     workspace.write_keyed_attempt(stops, f"{out}/stops", "run_id", covered)
     workspace.write_keyed_attempt(full.where("processed").select("run_id", "seq", "ad_id"),
                                   f"{out}/processed", "run_id", covered)
-    from adstash.plans.queue_jobs import read_current_queue
+    from adstash.plans.queue_jobs import queue_of
 
-    q = queue if queue is not None else read_current_queue(spark, tables_root, out)
-    remaining = collection.remaining_queue(q, full)
-    version = workspace.publish_version(remaining, f"{out}/ad_queue", step=step)
+    processed = full.where("processed").select("ad_id").distinct()
+
+    def without_processed(newest: workspace.Version | None) -> tuple[DataFrame, DataFrame]:
+        return collection.dequeue_ids(queue_of(spark, tables_root, newest), processed), processed
+
+    version = workspace.publish_change(spark, f"{out}/ad_queue", without_processed, step)
     return {"catalog": f"{out}/catalog", "catalog_text": f"{out}/catalog_text",
             "log": f"{out}/log", "stops": f"{out}/stops", "processed": f"{out}/processed", "queue": version}
 

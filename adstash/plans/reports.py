@@ -500,15 +500,18 @@ def run_current_catalog(spark: SparkSession, tables_root: str, store: str,
     again; the rest of the view is copied into the new version.
     """
     base = f"{store.rstrip('/')}/current_media_catalog"
-    current = workspace.read_latest(spark, base, CURRENT_SCHEMA)
-    if current is None or new_rows is None:
-        current = cat.current_media_catalog(_t(spark, tables_root, "media_catalog"))
+    rebuilt = lambda: cat.current_media_catalog(_t(spark, tables_root, "media_catalog"))
     if new_rows is None:
-        return workspace.publish_version(current, base)
+        return workspace.publish_version(rebuilt(), base)
     scratch = workspace.Scratch(spark)
     try:
         new = scratch.table(_typed_new(new_rows), "current_catalog_new_rows")
-        return workspace.publish_version(cat.upsert_current(current, new), base)
+
+        def upserted(newest: workspace.Version | None) -> tuple[DataFrame, None]:
+            current = spark.read.schema(CURRENT_SCHEMA).parquet(newest.path) if newest else rebuilt()
+            return cat.upsert_current(current, new), None
+
+        return workspace.publish_change(spark, base, upserted)
     finally:
         scratch.release()
 

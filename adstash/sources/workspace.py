@@ -4,15 +4,18 @@ Intermediate tables, stored batches and published queue versions live in
 the folder the cluster names in ``spark.checkpoint.dir``; that folder is on
 shared storage, so a lost executor never takes written results with it.
 
-A *versioned table* is a folder of complete snapshots ``v=<n>``.  Writers
-add ``v=<n+1>`` and never touch the version being read; readers take the
-newest version whose ``_SUCCESS`` marker exists, so they see either the old
-or the new table, never a mix.  All writers of a table share one rising
-number; a version's folder also names the step that made it
-(``v=<n>-<step>``), so a rerun of the step finds its own result.
-
-No output is deleted or overwritten (only a :class:`Scratch` removes
-the scratch tables it wrote itself).  A rerun of a step writes a new
+A *versioned table* is a folder of complete snapshots ``v=<n>``.  A writer
+prepares its snapshot in a hidden folder of its own and then gives it the
+next number by one atomic rename, which fails if another writer took that
+number first.  Readers take the newest number, so they see either the old
+or the new table, never a mix.  A writer whose snapshot depends on the
+table's present state (:func:`publish_change`) works it out again from the
+newer version whenever it comes second, so writers at the same time never
+undo each other.  A version remembers the step that made it, so a rerun of
+the step finds its own result.
+
+No output is deleted or overwritten (a :class:`Scratch` removes the scratch
+tables it wrote itself, a writer the snapshot that came second).  A rerun of a step writes a new
 ``attempt=<id>`` folder (ids sort by time), and readers take the newest
 finished attempt, so a rerun replaces an output for every reader without
 removing the earlier one.  A step whose output is fixed by its inputs (a
@@ -23,15 +26,26 @@ with no visible files, is written into again.
 
 from __future__ import annotations
 
+import os
 import re
 import tempfile
 import time
 import uuid
+from collections.abc import Callable
+from functools import reduce
+from typing import NamedTuple
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
+#: Begins the name of the empty file that names a version's step.
+STEP_MARK = "_step-"
+#: Rows that a version took out of its table, kept beside the rest of it.
+REMOVED = "_removed"
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The session's checkpoint folder, set up in local mode when missing."""
     sc = spark.sparkContext
@@ -81,8 +95,7 @@ class Scratch:
     def release(self) -> None:
         """Remove the folders this object wrote."""
         for path in self.paths:
-            fs, jpath, _ = _fs(self.spark, path)
-            fs.delete(jpath, True)
+            _drop(self.spark, path)
         self.paths = []
 
 
@@ -93,40 +106,53 @@ def _fs(spark: SparkSession, path: str):
     return jpath.getFileSystem(conf), jpath, jvm
 
 
+def _drop(spark: SparkSession, folder: str) -> None:
+    """Remove a folder that the caller wrote itself."""
+    fs, jpath, _ = _fs(spark, folder)
+    fs.delete(jpath, True)
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     fs, jpath, _ = _fs(spark, path)
     return bool(fs.exists(jpath))
 
 
-def finished_versions(spark: SparkSession, base: str) -> list[tuple[int, str, str]]:
-    """``(number, step, path)`` of the versions under ``base`` that finished writing, ascending."""
-    fs, jpath, jvm = _fs(spark, base)
+class Version(NamedTuple):
+    """A finished version of a table."""
+
+    number: int
+    step: str
+    path: str
+
+
+def finished_versions(spark: SparkSession, base: str) -> list[Version]:
+    """The versions under ``base``, ascending."""
+    fs, jpath, _ = _fs(spark, base)
     if not fs.exists(jpath):
         return []
     out = []
     for st in fs.listStatus(jpath):
-        name = st.getPath().getName()
-        m = re.fullmatch(r"v=(\d+)(?:-(.+))?", name)
-        if m and st.isDirectory():
-            marker = jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")
-            if fs.exists(marker):
-                out.append((int(m.group(1)), m.group(2) or "", f"{base.rstrip('/')}/{name}"))
+        if m := re.fullmatch(r"v=(\d+)", st.getPath().getName()):
+            names = [f.getPath().getName() for f in fs.listStatus(st.getPath())]
+            if "_SUCCESS" in names:
+                step = next((n.removeprefix(STEP_MARK) for n in names if n.startswith(STEP_MARK)), "")
+                out.append(Version(int(m[1]), step, f"{base.rstrip('/')}/{m[0]}"))
     return sorted(out)
 
 
 def list_versions(spark: SparkSession, base: str) -> list[int]:
     """Version numbers under ``base`` that finished writing, ascending."""
-    return [number for number, _, _ in finished_versions(spark, base)]
+    return [v.number for v in finished_versions(spark, base)]
 
 
 def latest_version_path(spark: SparkSession, base: str) -> str | None:
     versions = finished_versions(spark, base)
-    return versions[-1][2] if versions else None
+    return versions[-1].path if versions else None
 
 
 def step_version_path(spark: SparkSession, base: str, step: str) -> str | None:
     """The newest finished version that ``step`` made."""
-    made = [path for _, by, path in finished_versions(spark, base) if by == step]
+    made = [v.path for v in finished_versions(spark, base) if v.step == step]
     return made[-1] if made else None
 
 
@@ -150,20 +176,91 @@ def write_once(df: DataFrame, path: str, partition_by: list[str] | None = None)
     return path
 
 
+def _take_name(spark: SparkSession, folder: str, name: str) -> bool:
+    """Rename ``folder`` to ``name`` in one atomic step; false if something has that name already."""
+    fs, source, jvm = _fs(spark, folder)
+    target = jvm.org.apache.hadoop.fs.Path(name)
+    if fs.getScheme() == "file":
+        try:
+            os.rename(source.toUri().getPath(), target.toUri().getPath())
+        except OSError:
+            if path_exists(spark, name):
+                return False
+            raise
+        return True
+    options = spark.sparkContext._gateway.new_array(jvm.org.apache.hadoop.fs.Options.Rename, 0)
+    files = jvm.org.apache.hadoop.fs.FileContext.getFileContext(fs.getUri(), fs.getConf())
+    try:
+        files.rename(fs.makeQualified(source), fs.makeQualified(target), options)
+    except Py4JJavaError as error:
+        if "FileAlreadyExistsException" in error.java_exception.getClass().getName():
+            return False
+        raise
+    return True
+
+
+def _prepare(df: DataFrame, base: str, step: str | None, removed: DataFrame | None = None) -> str:
+    """Write a snapshot to a hidden folder of its own."""
+    folder = f"{base.rstrip('/')}/_new-{uuid.uuid4().hex}"
+    df.write.parquet(folder)
+    if removed is not None:
+        removed.write.parquet(f"{folder}/{REMOVED}")
+    if step:
+        fs, _, jvm = _fs(df.sparkSession, folder)
+        fs.create(jvm.org.apache.hadoop.fs.Path(folder, STEP_MARK + step), False).close()
+    return folder
+
+
 def publish_version(df: DataFrame, base: str, version: int | None = None, step: str | None = None) -> str:
     """Write ``df`` as a complete version of the table at ``base``.
 
     Without ``version`` the next free number is taken.  With ``version`` or
     ``step`` (work that must give the same version on a rerun) an existing
-    finished version is kept.  Returns the version folder.
+    finished version is kept.  Returns the version folder.  ``df`` must not
+    depend on the table's newest version; see :func:`publish_change`.
     """
     spark = df.sparkSession
     if step and (made := step_version_path(spark, base, step)):
         return made
-    if version is None:
-        existing = list_versions(spark, base)
-        version = existing[-1] + 1 if existing else 1
-    return write_once(df, f"{base.rstrip('/')}/v={version}" + (f"-{step}" if step else ""))
+    if version is not None and version in list_versions(spark, base):
+        return f"{base.rstrip('/')}/v={version}"
+    folder = _prepare(df, base, step)
+    while True:
+        target = f"{base.rstrip('/')}/v={version or max(list_versions(spark, base), default=0) + 1}"
+        if _take_name(spark, folder, target):
+            return target
+        if version is not None:
+            _drop(spark, folder)
+            return target
+
+
+def publish_change(spark: SparkSession, base: str, change: Callable[[Version | None], tuple[DataFrame, DataFrame | None]],
+                   step: str | None = None) -> str:
+    """Publish what ``change`` makes of the newest version of the table at ``base``.
+
+    ``change`` gets the newest version, or none, and returns the new snapshot and the keys of the
+    rows that it takes out, if others need to know them (:func:`removed_since`).  If another writer
+    publishes in the meantime, ``change`` is applied again, to that writer's version.  A
+    ``step`` that was published before is not repeated.  Returns the version folder.
+    """
+    while True:
+        versions = finished_versions(spark, base)
+        if step and (made := [v.path for v in versions if v.step == step]):
+            return made[-1]
+        newest = versions[-1] if versions else None
+        snapshot, removed = change(newest)
+        folder = _prepare(snapshot, base, step, removed)
+        target = f"{base.rstrip('/')}/v={newest.number + 1 if newest else 1}"
+        if _take_name(spark, folder, target):
+            return target
+        _drop(spark, folder)
+
+
+def removed_since(spark: SparkSession, base: str, number: int, schema: str) -> DataFrame:
+    """Keys of the rows that versions after ``number`` took out of the table."""
+    later = [f"{v.path}/{REMOVED}" for v in finished_versions(spark, base) if v.number > number]
+    tables = [spark.read.schema(schema).parquet(path) for path in later if path_exists(spark, path)]
+    return reduce(DataFrame.unionByName, tables, spark.createDataFrame([], schema))
 
 
 def attempt_id() -> str:
@@ -199,16 +296,15 @@ def write_keyed_attempt(df: DataFrame, base: str, key: str, covered: DataFrame)
     """Write rows partitioned by ``key`` (such as ``run_id``) as one new attempt.
 
     ``covered`` lists the keys this attempt speaks for, also those that now
-    have no rows.  Rows go to ``<base>/<key>=<k>/attempt=<id>`` and the
-    covered keys to ``<base>/_keys``; :func:`read_keyed_latest` returns, for
+    have no rows.  Rows go to ``<base>/attempt=<id>/<key>=<k>`` and the
+    covered keys to ``<base>/_keys``, each attempt to folders of its own, so
+    several jobs can write at once; :func:`read_keyed_latest` returns, for
     each key, the rows of its newest attempt, so rerunning the step for some
     keys replaces exactly those keys, emptied ones included.
     """
-    attempt = F.lit(attempt_id())
-    df.withColumn("attempt", attempt).write.mode("append").partitionBy(key, "attempt").parquet(base)
-    covered.select(key).distinct().withColumn("covered", F.lit(True)) \
-        .withColumn("attempt", attempt).write.mode("append") \
-        .partitionBy(key, "attempt").parquet(f"{base.rstrip('/')}/_keys")
+    attempt = f"attempt={attempt_id()}"
+    df.write.partitionBy(key).parquet(f"{base.rstrip('/')}/{attempt}")
+    covered.select(key).distinct().write.parquet(f"{base.rstrip('/')}/_keys/{attempt}")
     return base
 
 

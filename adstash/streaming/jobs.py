@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from adstash.operators import collection, queue, store, visits
 from adstash.operators.conform import export_catalog_text, typed_queue
-from adstash.plans.queue_jobs import read_current_queue
+from adstash.plans.queue_jobs import queue_of
 from adstash.sources import workspace
 from adstash.sources.catalog import latest_per_run, read_catalog
 from adstash.sources.tables import SCHEMAS, read_table, stream_table
@@ -49,7 +49,7 @@ def _run(stream: DataFrame, work: str, handler=None, sink_path: str | None = Non
 
 def _last_epoch(spark: SparkSession, base: str, prefix: str) -> int:
     """The last micro-batch whose rows a published queue version holds, -1 before any."""
-    steps = (step for _, step, _ in workspace.finished_versions(spark, base))
+    steps = (v.step for v in workspace.finished_versions(spark, base))
     return max((int(s.removeprefix(prefix)) for s in steps if s.startswith(prefix)), default=-1)
 
 
@@ -66,19 +66,26 @@ def run_queue_stream(spark: SparkSession, tables_root: str, store_root: str,
         stamped = queue.latest_per_pair(queue.stamp_master(batch, run_date))
         workspace.write_once(stamped, f"{work}/arrived/epoch={int(epoch)}")
 
+    since = max(workspace.list_versions(spark, base), default=0)
     _run(stream_table(spark, tables_root, "master_ads", max_files), work, handle)
-    candidates = typed_queue(read_current_queue(spark, tables_root, store_root))
-    last = -1
+    arrived, last = None, -1
     if workspace.path_exists(spark, f"{work}/arrived"):
         arrived = spark.read.schema(QUEUE_SCHEMA + ", epoch int").parquet(f"{work}/arrived").where(
             F.col("epoch") > _last_epoch(spark, base, "master-"))
         last = arrived.agg(F.max("epoch")).first()[0]
-        candidates = candidates.unionByName(arrived.drop("epoch"))
-    folded = queue.latest_per_pair(queue.drop_collected(candidates, read_catalog(spark, tables_root, store_root)))
-    folded = folded.select("page_id", "ad_id", "date")
+
+    def folded(newest: workspace.Version | None) -> tuple[DataFrame, None]:
+        candidates = typed_queue(queue_of(spark, tables_root, newest))
+        if arrived is not None:
+            candidates = candidates.unionByName(arrived.drop("epoch"))
+        pairs = queue.latest_per_pair(queue.drop_collected(candidates, read_catalog(spark, tables_root, store_root)))
+        removed = workspace.removed_since(spark, base, since, "ad_id string")
+        return queue.dequeue(pairs, removed).select("page_id", "ad_id", "date"), None
+
     if last is None or last < 0:  # nothing new arrived
-        return folded
-    return spark.read.schema(QUEUE_SCHEMA).parquet(workspace.publish_version(folded, base, step=f"master-{last}"))
+        versions = workspace.finished_versions(spark, base)
+        return folded(versions[-1] if versions else None)[0]
+    return spark.read.schema(QUEUE_SCHEMA).parquet(workspace.publish_change(spark, base, folded, f"master-{last}"))
 
 
 def stream_queue_refresh(spark: SparkSession, root: str) -> DataFrame:
@@ -183,8 +190,9 @@ def run_catalog_stream(spark: SparkSession, tables_root: str, store_root: str,
         return spark.createDataFrame([], collection.CATALOG_ROW_SCHEMA)
     last = spark.read.parquet(f"{work}/processed_runs").agg(F.max("epoch")).first()[0]
     if last is not None and last > _last_epoch(spark, base, "pages-"):
-        remaining = collection.dequeue_ids(read_current_queue(spark, tables_root, store_root), processed)
-        workspace.publish_version(remaining, base, step=f"pages-{last}")
+        ids = processed.select("ad_id").distinct()
+        workspace.publish_change(
+            spark, base, lambda newest: (collection.dequeue_ids(queue_of(spark, tables_root, newest), ids), ids), f"pages-{last}")
     rows = latest_per_run(spark, f"{work}/catalog", collection.CATALOG_ROW_SCHEMA + ", epoch int")
     return rows.select(*collection.CATALOG_ROW_COLUMNS)
 
