@@ -292,6 +292,31 @@ def creation_dates(master: DataFrame) -> DataFrame:
         F.min(C.parse_date("ad_creation_date")).alias("ad_creation_date"))
 
 
+def asset_timeline(catalog_raw: DataFrame, master: DataFrame) -> DataFrame:
+    """Per distinct image or video: its ads and advertiser pages, when its ads were created, and the first of them.
+
+    Rows are first reduced to distinct uses where they are read, so an asset
+    that very many ads share does not burden one task with all its rows.
+    """
+    asset = ["type", "checksum"]
+    uses = catalog_raw.where(
+        F.col("type").isin("image", "video") & F.col("ad_id").isNotNull() & (F.col("checksum") != "")
+    ).select(*asset, "ad_id", "page_id").distinct()
+    ads = uses.groupBy(*asset, "ad_id").agg(F.min("page_id").alias("page_id")).join(creation_dates(master), "ad_id", "left")
+    order = F.struct(F.col("ad_creation_date").isNull().alias("undated"), "ad_creation_date", "ad_id", "page_id")
+    by_ad = ads.groupBy(*asset).agg(
+        F.count(F.lit(1)).alias("n_ads"),
+        F.min("ad_creation_date").alias("first_created"),
+        F.max("ad_creation_date").alias("last_created"),
+        F.min(order).alias("first"),
+    )
+    by_page = uses.where(F.col("page_id").isNotNull()).groupBy(*asset).agg(F.count_distinct("page_id").alias("n_pages"))
+    return by_ad.join(by_page, asset, "left").select(
+        *asset, "n_ads", F.coalesce("n_pages", F.lit(0)).cast("bigint").alias("n_pages"), "first_created", "last_created",
+        F.col("first.ad_id").alias("first_ad_id"), F.col("first.page_id").alias("first_page_id"),
+    )
+
+
 def latest_page_names(master: DataFrame) -> DataFrame:
     """Per advertiser page: the name pulled last; of names pulled together, the smallest."""
     return (
@@ -299,7 +324,7 @@ def latest_page_names(master: DataFrame) -> DataFrame:
         .groupBy("page_id", "page_name").agg(F.max("pulled_at").alias("pulled_at"))
         .groupBy("page_id")
         .agg(F.min_by("page_name", F.struct(
-            -F.expr("timestampdiff(MICROSECOND, TIMESTAMP_NTZ'1970-01-01 00:00:00', pulled_at)"), "page_name"
+            F.col("pulled_at").isNull().alias("undated"), -F.expr("timestampdiff(MICROSECOND, TIMESTAMP_NTZ'1970-01-01 00:00:00', pulled_at)"), "page_name"
         )).alias("page_name"))
     )
 

@@ -22,6 +22,10 @@ from adstash.functions.html import (
     page_elements,
     space_joined,
 )
+from adstash.sources.workspace import Scratch
+
+#: The list of chosen pages is broadcast up to this length, ten full batches.
+BROADCAST_PAGES = 200_000
 
 PARSED_COLUMNS = [
     "run_id", "seq", "page_id", "ad_id", "fetched_at", "cutoff", "rate_limited",
@@ -29,22 +33,44 @@ PARSED_COLUMNS = [
 ]
 
 
-def earliest_snapshots(snapshots: DataFrame) -> DataFrame:
-    """One snapshot per ``(run_id, ad_id)``: earliest ``fetched_at``, ties by smaller html."""
-    first = F.min(F.struct("fetched_at", "html", "url"))
-    return (
-        snapshots.where(F.col("ad_id").isNotNull())
-        .groupBy("run_id", "ad_id")
-        .agg(first.alias("s"))
-        .select("run_id", "ad_id", "s.fetched_at", "s.html", "s.url")
-    )
+def positioned(pages: DataFrame) -> DataFrame:
+    """Stored pages with their place in the files, by which a chosen page is found again."""
+    return pages.select("*", F.struct("_metadata.file_path", "_metadata.row_index").alias("position"))
 
 
-def visits(batches: DataFrame, snapshots: DataFrame) -> DataFrame:
-    """Batch rows that have a landed page, with that page's html and url."""
-    return batches.select("run_id", "seq", "page_id", "ad_id").join(
-        earliest_snapshots(snapshots), ["run_id", "ad_id"]
+def earliest_pages(pages: DataFrame) -> DataFrame:
+    """Per run and ad the earliest ``fetched_at``, how many pages have it, and the position of one of them."""
+    times = (
+        pages.where(F.col("ad_id").isNotNull())
+        .groupBy("run_id", "ad_id", "fetched_at")
+        .agg(F.count(F.lit(1)).alias("n"), F.min("position").alias("position"))
     )
+    first = F.min(F.struct("fetched_at", "n", "position")).alias("p")
+    return times.groupBy("run_id", "ad_id").agg(first).select("run_id", "ad_id", "p.*")
+
+
+def _settle_ties(wanted: DataFrame, pages: DataFrame) -> DataFrame:
+    """Of pages of an ad that landed at the very same time, take the one with the smaller html."""
+    keys = ["run_id", "ad_id", "fetched_at"]
+    tied = pages.join(wanted.where("n > 1").select(*keys).distinct(), keys, "left_semi")
+    least = tied.groupBy(*keys).agg(F.min_by("position", F.struct("html", "url")).alias("settled"))
+    return wanted.join(least, keys, "left").withColumn("position", F.coalesce("settled", "position")).drop("settled")
+
+
+def visits(batches: DataFrame, pages: DataFrame, scratch: Scratch) -> DataFrame:
+    """Batch rows that have a landed page, with that page's html and url.
+
+    ``pages`` comes from :func:`positioned`.  Which page serves a row is decided
+    by the small columns alone and written down; then only the chosen
+    pages are fetched, so no html is sorted or grouped.
+    """
+    batch = batches.select("run_id", "seq", "page_id", "ad_id")
+    wanted = scratch.table(batch.join(earliest_pages(pages), ["run_id", "ad_id"]), "wanted_pages")
+    n_pages, n_tied = wanted.agg(F.count(F.lit(1)), F.count_if(F.col("n") > 1)).first()
+    if n_tied:
+        wanted = _settle_ties(wanted, pages)
+    wanted = F.broadcast(wanted) if n_pages <= BROADCAST_PAGES else wanted.hint("shuffle_hash")
+    return pages.select("position", "url", "html").join(wanted, "position").drop("position", "n")
 
 
 def read_visits(visited: DataFrame) -> DataFrame:

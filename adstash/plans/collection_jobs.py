@@ -39,7 +39,10 @@ class Landed(NamedTuple):
 
 def landed(spark: SparkSession, root: str) -> Landed:
     """All runs of the tables folder."""
-    return Landed(*(read_table(spark, root, name) for name in ("scrape_runs", "run_batches", "ad_snapshots")))
+    return Landed(
+        read_table(spark, root, "scrape_runs"), read_table(spark, root, "run_batches"),
+        visits.positioned(read_table(spark, root, "ad_snapshots")),
+    )
 
 
 def landed_day(spark: SparkSession, root: str, day: dt.date) -> Landed:
@@ -67,30 +70,35 @@ def landed_run(spark: SparkSession, root: str, store_root: str, run_id: int, run
     return tables._replace(runs=runs, batches=batch.withColumn("run_id", F.lit(run_id).cast("bigint")))
 
 
-def _full(spark: SparkSession, root: str, scratch: workspace.Scratch | None = None,
-          source: Landed | None = None) -> DataFrame:
+def _full(spark: SparkSession, root: str, scratch: workspace.Scratch, source: Landed | None = None) -> DataFrame:
     """Parsed visits with their runs' stops.
 
-    With ``scratch`` the parsed pages (no html) are written once as a scratch
-    table, and the stops are computed from that copy: the pages are sorted,
-    shuffled and parsed a single time however many later steps read them.
+    The parsed pages (no html) are written once as a scratch table, and the
+    stops are computed from that copy: each page is read and parsed a
+    single time however many later steps read them.
     """
     source = source or landed(spark, root)
-    read = visits.read_visits(visits.visits(source.batches, source.pages))
-    if scratch is not None:
-        read = scratch.table(read, "parsed_visits")
-    return visits.with_stops(read)
+    read = visits.read_visits(visits.visits(source.batches, source.pages, scratch))
+    return visits.with_stops(scratch.table(read, "parsed_visits"))
+
+
+def _measured(spark: SparkSession, root: str, manifest: DataFrame, scratch: workspace.Scratch, hashed: bool = True) -> DataFrame:
+    """Measurements of the stored files that the pages ask for; ``hashed=False`` leaves out their checksums."""
+    files = read_table(spark, root, "media_files")
+    paths = scratch.table(collection.wanted_paths(files, manifest), "wanted_paths")
+    measured = store.measure_files(store.files_at(files, paths))
+    if not hashed:
+        measured = measured.withColumn("checksum", F.lit(None).cast("string"))
+    return scratch.table(measured, "measured_files")
 
 
 def _rows(spark: SparkSession, root: str, full: DataFrame, scratch: workspace.Scratch,
           partial: bool = False, measurements: DataFrame | None = None,
-          source: Landed | None = None) -> DataFrame:
+          source: Landed | None = None, hashed: bool = True) -> DataFrame:
     """Catalog rows; without ``measurements`` only the files that the pages ask for are measured."""
     manifest = visits.asset_manifest(full, (source or landed(spark, root)).runs)
     if measurements is None:
-        files = read_table(spark, root, "media_files")
-        paths = scratch.table(collection.wanted_paths(files, manifest), "wanted_paths")
-        measurements = scratch.table(store.measure_files(store.files_at(files, paths)), "measured_files")
+        measurements = _measured(spark, root, manifest, scratch, hashed)
     return collection.catalog_rows(full, manifest, collection.measured_by_key(measurements), partial)
 
 
@@ -106,17 +114,17 @@ def parsed_visits(spark: SparkSession, root: str) -> DataFrame:
 
 def visit_links(spark: SparkSession, root: str) -> DataFrame:
     """Every anchor of every visited page, with resolved link and host."""
-    return visits.visit_links(_full(spark, root))
+    return visits.visit_links(_full(spark, root, _kept(spark)))
 
 
 def collect_links_skip_missing(spark: SparkSession, root: str) -> DataFrame:
     """Each visit's links with anchors lacking href skipped."""
-    return visits.links_skip_missing(_full(spark, root))
+    return visits.links_skip_missing(_full(spark, root, _kept(spark)))
 
 
 def asset_manifest(spark: SparkSession, root: str) -> DataFrame:
     """Every media file each visited page asks for."""
-    return visits.asset_manifest(_full(spark, root), read_table(spark, root, "scrape_runs"))
+    return visits.asset_manifest(_full(spark, root, _kept(spark)), read_table(spark, root, "scrape_runs"))
 
 
 def run_throughput(spark: SparkSession, root: str) -> DataFrame:
@@ -126,7 +134,7 @@ def run_throughput(spark: SparkSession, root: str) -> DataFrame:
 
 def missing_screenshots(spark: SparkSession, root: str) -> DataFrame:
     """Visits whose screenshot file did not land."""
-    expected = visits.screenshot_paths(_full(spark, root), read_table(spark, root, "scrape_runs"))
+    expected = visits.screenshot_paths(_full(spark, root, _kept(spark)), read_table(spark, root, "scrape_runs"))
     return store.missing_screenshots(expected, read_table(spark, root, "media_files"))
 
 
@@ -146,12 +154,12 @@ def batch_messages(spark: SparkSession, root: str) -> DataFrame:
     """Log rows of the runs: no-media ads and rate-limit stops."""
     kept = _kept(spark)
     full = _full(spark, root, kept)
-    return collection.batch_messages(full, _rows(spark, root, full, kept))
+    return collection.batch_messages(full, _rows(spark, root, full, kept, hashed=False))
 
 
 def remaining_queue(spark: SparkSession, root: str) -> DataFrame:
     """The queue after removing every processed ad."""
-    return collection.remaining_queue(read_table(spark, root, "ad_queue"), _full(spark, root))
+    return collection.remaining_queue(read_table(spark, root, "ad_queue"), _full(spark, root, _kept(spark)))
 
 
 def run_summary(spark: SparkSession, root: str) -> DataFrame:
@@ -160,12 +168,25 @@ def run_summary(spark: SparkSession, root: str) -> DataFrame:
     full = _full(spark, root, kept)
     return collection.run_summary(read_table(spark, root, "scrape_runs"),
                                   read_table(spark, root, "run_batches"), full,
-                                  _rows(spark, root, full, kept))
+                                  _rows(spark, root, full, kept, hashed=False))
 
 
 def resume_stopped_runs(spark: SparkSession, root: str) -> DataFrame:
     """Batch rows left unprocessed, with the reason."""
-    return collection.resume_stopped_runs(read_table(spark, root, "run_batches"), _full(spark, root))
+    return collection.resume_stopped_runs(read_table(spark, root, "run_batches"), _full(spark, root, _kept(spark)))
+
+
+def failed_media_requests(spark: SparkSession, root: str) -> DataFrame:
+    """Images and videos to download again, with the reason why each is listed."""
+    kept = _kept(spark)
+    full = _full(spark, root, kept)
+    manifest = visits.asset_manifest(full, read_table(spark, root, "scrape_runs"))
+    return collection.failed_requests(full, manifest, _measured(spark, root, manifest, kept, hashed=False))
+
+
+def run_failed_media_requests(spark: SparkSession, tables_root: str, target: str) -> str:
+    """Write the download list where the downloader reads it; returns the new folder."""
+    return workspace.write_attempt(failed_media_requests(spark, tables_root), target)
 
 
 def export_catalog_text(spark: SparkSession, root: str) -> DataFrame:

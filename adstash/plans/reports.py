@@ -477,6 +477,29 @@ WHERE c.ad_id IN (SELECT id FROM master_ads)
 """
 
 
+def asset_timeline(spark: SparkSession, root: str) -> DataFrame:
+    """How many ads and advertisers used each image or video, from when to when, and who first."""
+    return cat.asset_timeline(_t(spark, root, "media_catalog"), _t(spark, root, "master_ads"))
+
+
+ASSET_TIMELINE_SQL = """
+WITH uses AS (SELECT * FROM media_catalog
+              WHERE type IN ('image', 'video') AND ad_id IS NOT NULL AND checksum IS NOT NULL AND checksum <> ''),
+made AS (SELECT id, min(CASE WHEN regexp_full_match(ad_creation_date, '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+                             THEN try_cast(ad_creation_date AS DATE) END) AS created
+         FROM master_ads GROUP BY id),
+ads AS (SELECT type, checksum, ad_id, min(page_id) AS page_id, min(created) AS created
+        FROM uses LEFT JOIN made ON id = ad_id GROUP BY type, checksum, ad_id),
+firsts AS (SELECT type, checksum, ad_id, page_id FROM ads
+           QUALIFY row_number() OVER (PARTITION BY type, checksum ORDER BY created NULLS LAST, ad_id) = 1)
+SELECT u.type, u.checksum, count(DISTINCT u.ad_id) AS n_ads, count(DISTINCT u.page_id) AS n_pages,
+       min(m.created) AS first_created, max(m.created) AS last_created,
+       any_value(f.ad_id) AS first_ad_id, any_value(f.page_id) AS first_page_id
+FROM uses u LEFT JOIN made m ON m.id = u.ad_id JOIN firsts f ON f.type = u.type AND f.checksum = u.checksum
+GROUP BY u.type, u.checksum
+"""
+
+
 # ------------------------------------------------------------ writes
 
 

@@ -151,7 +151,7 @@ def catalog_epoch(spark: SparkSession, snapshots_batch: DataFrame, epoch: int, w
     workspace.write_once(snapshots_batch, f"{snaps}/epoch={epoch}", ["run_id"])
     # Landed pages are partitioned by epoch and run, so reading the touched
     # runs' pages prunes folders (dynamic partition pruning on run_id).
-    landed = spark.read.schema(SCHEMAS["ad_snapshots"] + ", epoch int").parquet(snaps) \
+    landed = visits.positioned(spark.read.schema(SCHEMAS["ad_snapshots"] + ", epoch int").parquet(snaps)) \
         .where(F.col("epoch") <= epoch)
     touched = landed.where(F.col("epoch") == epoch).select("run_id").distinct()
     runs = read_table(spark, tables_root, "scrape_runs")
@@ -159,7 +159,7 @@ def catalog_epoch(spark: SparkSession, snapshots_batch: DataFrame, epoch: int, w
     pages = landed.drop("epoch").join(touched, "run_id", "left_semi")
     scratch = workspace.Scratch(spark)
     try:
-        full = visits.with_stops(scratch.table(visits.read_visits(visits.visits(batches, pages)), "parsed_visits"))
+        full = visits.with_stops(scratch.table(visits.read_visits(visits.visits(batches, pages, scratch)), "parsed_visits"))
         manifest = visits.asset_manifest(full, runs)
         keyed = collection.measured_by_key(_measured(spark, manifest, tables_root, work, epoch, scratch))
         rows = scratch.table(collection.catalog_rows(full, manifest, keyed), "catalog_rows")
