@@ -156,7 +156,7 @@ class Encoder:
         data = word.encode()
         step = 2 * self.lookahead
         parts = (data[i : i + step] for i in range(0, len(data), step))
-        return array("I", self.stream(parts) if len(data) > 2 * step else self.merge(data)).tobytes()
+        return array("I", self.stream(parts)).tobytes()
 
     def encode(self, text: str | None) -> bytes:
         out = []

@@ -4,11 +4,13 @@ Each source gets a mean number of repetitions that brings its share of the outpu
 to its target weight.  A document is then repeated as often as a Poisson
 distribution with that mean says, inverted at a number hashed from the seed, the
 document's id and its text.  The draw depends on nothing else, so a rerun after a
-lost executor repeats the same documents, on any number of partitions.
+lost executor repeats the same documents, on any number of partitions.  Large means are
+drawn as sums of smaller ones, so no distribution takes more than a few dozen numbers.
 
 Counts are independent from document to document: no step needs a source's rows
 together, however large the source is.  The copies are dealt out and ordered by a
-hash, which shuffles the whole corpus.
+hash that includes a row's place in the input, which shuffles the whole corpus and
+spreads repeated rows and rows without an id like all others.
 
 Null sources form one source of their own.  Rows equal in id and text get the same
 count.  An empty table gives an empty table.  A source with a weight but no rows
@@ -17,32 +19,51 @@ cannot be filled and is left out when weights are scaled.
 
 from __future__ import annotations
 
+from itertools import accumulate
+from math import ceil, exp, sqrt
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
 from adstash.llm.columns import unused_name
 
-#: A table of repetition rates of at most this many sources is broadcast.
+#: A table of repetition rates of at most this many sources is broadcast.  A row holds at most about a kilobyte.
 BROADCAST_SOURCES = 100_000
+#: A Poisson number of a larger mean is drawn as a sum of numbers with this mean and one with the rest.
+PART = 32.0
 
 
-def poisson_cdf(mean: Column) -> Column:
+def poisson_cdf(mean: float) -> list[float]:
     """Cumulative Poisson probabilities of 0, 1, 2, ... up to far in the upper tail."""
-    last = F.ceil(mean + 12 * F.sqrt(mean) + 20)
-    state = lambda log_p, cdf: F.struct(log_p.alias("log_p"), cdf.alias("cdf"))
+    p = [exp(-mean)]
+    for k in range(1, ceil(mean + 12 * sqrt(mean) + 20)):
+        p.append(p[-1] * mean / k)
+    return list(accumulate(p))
+
+
+def _cdf(mean: Column) -> Column:
+    """``poisson_cdf`` of a column of means up to ``PART``."""
+    last = F.ceil(mean + 12 * F.sqrt(mean) + 20) - 1
+    state = lambda p, cdf: F.struct(p.alias("p"), cdf.alias("cdf"))
 
     def step(acc: Column, k: Column) -> Column:
-        log_p = acc["log_p"] + F.log(mean) - F.log(k.cast("double"))
-        return state(log_p, F.concat(acc["cdf"], F.array(F.element_at(acc["cdf"], -1) + F.exp(log_p))))
+        p = acc["p"] * mean / k
+        return state(p, F.concat(acc["cdf"], F.array(F.element_at(acc["cdf"], -1) + p)))
 
-    return F.aggregate(F.sequence(F.lit(1).cast("long"), last), state(-mean, F.array(F.exp(-mean))), step)["cdf"]
+    return F.aggregate(F.sequence(F.lit(1).cast("long"), last), state(F.exp(-mean), F.array(F.exp(-mean))), step)["cdf"]
+
+
+def _draw(cdf: Column, *key: Column) -> Column:
+    """The number whose cumulative probability a hash of ``key`` falls on."""
+    uniform = F.shiftrightunsigned(F.xxhash64(*key), 11) * F.lit(2.0**-53)
+    return F.size(F.filter(cdf, lambda p: p <= uniform)).cast("long")
 
 
 def repetition_rates(
     docs: DataFrame, source: str, weights: dict[str, float] | None, exponent: float, epochs: float
 ) -> DataFrame:
-    """Per source: its mean number of repetitions and the Poisson distribution with that mean."""
+    """Per source: its mean number of repetitions as whole ``parts`` and the distribution of the rest."""
     sizes = docs.groupBy(docs[source].alias("source")).agg(F.count(F.lit(1)).cast("double").alias("n"))
     if weights is None:
         weight = F.pow("n", F.lit(exponent))
@@ -56,7 +77,8 @@ def repetition_rates(
         sizes.crossJoin(F.broadcast(sums))
         .select("source", rate.alias("rate"))
         .where("rate > 0")
-        .withColumn("cdf", poisson_cdf(F.col("rate")))
+        .withColumn("parts", F.floor(F.col("rate") / PART))
+        .select("source", "parts", _cdf(F.col("rate") - F.col("parts") * PART).alias("cdf"))
     )
 
 
@@ -81,20 +103,27 @@ def mix_sources(
     rates = repetition_rates(docs, source, weights, exponent, epochs).persist()
     if rates.count() <= BROADCAST_SOURCES:
         rates = F.broadcast(rates)
-    cdf, key = unused_name(docs, "cdf"), unused_name(docs, "source_key")
-    order = unused_name(docs, "mix_order")
-    rates = rates.select(F.col("source").alias(key), F.col("cdf").alias(cdf))
-    uniform = F.shiftrightunsigned(F.xxhash64(F.lit(seed), docs[id_col], docs[text]), 11) * F.lit(2.0**-53)
+    cdf, parts, key = (unused_name(docs, name) for name in ("cdf", "parts", "source_key"))
+    times, place = unused_name(docs, "times"), unused_name(docs, "place")
+    rates = rates.select(F.col("source").alias(key), F.col("parts").alias(parts), F.col("cdf").alias(cdf))
     others = [c for c in docs.columns if c.lower() != copy.lower()]
-    drawn = docs.join(rates, docs[source].eqNullSafe(rates[key])).withColumn(
-        order, F.size(F.filter(F.col(cdf), lambda p: p <= uniform))
-    )
-    copies = drawn.where(F.col(order) > 0).select(
-        *others, F.explode(F.sequence(F.lit(1), F.col(order))).alias(copy)
+    # Rows with equal or no ids must not meet in one task, so a row's place takes part in the order.
+    numbered = docs.withColumn(place, F.monotonically_increasing_id())
+    drawn = numbered.join(rates, numbered[source].eqNullSafe(rates[key]))
+    own = (drawn[id_col], drawn[text])
+    part = F.array(*map(F.lit, poisson_cdf(PART)))
+    whole = F.when(F.col(parts) > 0, F.aggregate(
+        F.sequence(F.lit(1).cast("long"), F.greatest(parts, F.lit(1))), F.lit(0).cast("long"),
+        lambda acc, i: acc + _draw(part, F.lit(seed), *own, i))).otherwise(0)
+    copies = (
+        drawn.withColumn(times, _draw(F.col(cdf), F.lit(seed), *own) + whole)
+        .where(F.col(times) > 0)
+        .select(*others, place, F.explode(F.sequence(F.lit(1), F.col(times).cast("int"))).alias(copy))
     )
+    order = F.xxhash64(F.lit(seed + 1), id_col, copy, place)
     return (
-        copies.withColumn(order, F.xxhash64(F.lit(seed + 1), id_col, copy))
-        .repartition(order)
-        .sortWithinPartitions(order)
-        .drop(order)
+        copies.withColumn(place, order)
+        .repartition(place)
+        .sortWithinPartitions(place)
+        .drop(place)
     )

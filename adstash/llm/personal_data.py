@@ -3,7 +3,8 @@
 Emails, IP addresses, card numbers and phone numbers are found as written.  Then a text
 passes two transducers that undo disguises and remember where each character came from:
 one replaces look-alike letters and digits by plain ones, the other replaces spelled
-digits and words for "at" and "dot".  What the same detectors find in the result is
+digits and words for "at" and "dot" (English, German, French and Spanish) and drops
+characters without width.  What the same detectors find in the result is
 mapped back to the characters of the source and added.
 
 Positions count code points from 0, ends exclusive.  Each step is linear in the text's
@@ -15,8 +16,11 @@ table gives an empty table.
 from __future__ import annotations
 
 import re
+import unicodedata
 from bisect import bisect_right
 from collections.abc import Iterator
+from itertools import groupby
+from typing import NamedTuple
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -38,24 +42,60 @@ LOOKALIKES = str.maketrans(
 )
 #: Full-width forms stand at a fixed distance from ASCII.
 LOOKALIKES |= {code: code - 0xFEE0 for code in range(0xFF01, 0xFF5F)}
-ODD_LETTER = re.compile("[" + "".join(map(chr, LOOKALIKES)) + "]")
-
-DIGITS = dict(zip("zero one two three four five six seven eight nine oh".split(), "01234567890"))
-_DIGIT = "(?:" + "|".join(DIGITS) + ")"
-_DOT = r"(?:\s*[\[({]\s*(?:dot|\.)\s*[\])}]\s*|\s+dot\s+)"
-#: Disguises: a bracketed or spelled "at" (a plain one only before a spelled "dot"), a "dot", and spelled digits in a row.
+#: Digits of all other scripts, also mathematical ones, and other full stops.
+LOOKALIKES |= {code: ord("0") + unicodedata.decimal(chr(code)) for code in range(0x80, 0x20000) if unicodedata.category(chr(code)) == "Nd"}
+LOOKALIKES |= dict.fromkeys(map(ord, "\u2024\u3002\uff61"), ord("."))
+#: Characters without a width, which can stand anywhere.
+UNSEEN = "\u00ad\u200b-\u200d\u2060\ufeff"
+#: A class of letters is searched fast only if it stays within the first 65,536 code points.
+ODD_LETTER = re.compile(f"[{UNSEEN}" + "".join(chr(code) for code in LOOKALIKES if code < 1 << 16) + "]")
+RARE_LETTER = re.compile("[\U00010000-\U0001ffff]")
+
+#: Spelled digits in English, German, French and Spanish.
+DIGITS = {
+    word: str(digit)
+    for words in (
+        "zero one two three four five six seven eight nine",
+        "null eins zwei drei vier fünf sechs sieben acht neun",
+        "zéro un deux trois quatre cinq six sept huit neuf",
+        "cero uno dos tres cuatro cinco seis siete ocho nueve",
+    )
+    for digit, word in enumerate(words.split())
+} | {"oh": "0"}
+#: All of them, grouped by their first letter so that most words are passed over at once.
+_DIGIT = "(?:" + "|".join(
+    f"{first}(?:{'|'.join(sorted((w[1:] for w in words), reverse=True))})" for first, words in groupby(sorted(DIGITS), lambda w: w[0])
+) + ")"
+_AT, _POINT, _PLUS = "(?:at|arroba|arobase|ät)", "(?:dot|punkt|point|punto)", "(?:plus|más)"
+#: White space is only matched from its first character on, so a long run of it is read once.
+_MAYBE_SPACE, _SPACE = r"(?:(?<!\s)\s++)?", r"(?<!\s)\s++"
+_DOT = rf"(?:{_MAYBE_SPACE}[\[({{]\s*+(?:{_POINT}|\.)\s*+[\])}}]\s*+|{_SPACE}{_POINT}\s++)"
+#: Disguises: a bracketed or spelled "at" (a plain one only before a spelled "dot"), a "dot", spelled digits in a row, and characters without width.
 DISGUISE = re.compile(
-    rf"(?i)(?P<at>\s*[\[({{]\s*(?:at|@)\s*[\])}}]\s*|\s+at\s+(?=[a-z0-9-]+{_DOT}))"
+    rf"(?i)(?!(?<=\s)\s)(?:(?P<at>{_MAYBE_SPACE}[\[({{]\s*+(?:{_AT}|@)\s*+[\])}}]\s*+|{_SPACE}{_AT}\s++(?=[a-z0-9-]++{_DOT}))"
     rf"|(?P<dot>{_DOT})(?=[a-z0-9])"
-    rf"|(?P<plus>\bplus\s+)(?=[0-9]|{_DIGIT}\b)"
-    rf"|\b(?P<digit>{_DIGIT})\b(?=[\s.-]+(?:{_DIGIT}\b|[0-9]))"
+    rf"|(?P<plus>\b{_PLUS}\s++)(?=[0-9]|{_DIGIT}\b)"
+    rf"|\b(?P<digit>{_DIGIT})\b(?=[\s.-]++(?:{_DIGIT}\b|[0-9]))"
     rf"|(?<=[\s.-])(?P<last>{_DIGIT})\b"
+    rf"|[{UNSEEN}]+)"
 )
-#: What a text holds if ``DISGUISE`` can change its personal data; a spelled digit counts only beside another digit.
-HINT = re.compile(
-    rf"(?i)[\[({{]\s*(?:at|@|dot|\.)\s*[\])}}]|\bdot\s|\bplus\s+(?:[0-9]|{_DIGIT}\b)"
-    rf"|\b{_DIGIT}[\s.-]+(?:{_DIGIT}\b|[0-9])|[0-9][\s().-]+{_DIGIT}\b"
-)
+#: What a text, in lower case, holds if ``DISGUISE`` can change its personal data; a spelled digit counts only beside another digit.
+HINTS = tuple(map(re.compile, (
+    rf"[\[({{]\s*+(?:{_AT}|@|{_POINT}|\.)\s*+[\])}}]",
+    rf"{_POINT}\s",
+    rf"{_PLUS}\s++(?:[0-9]|{_DIGIT}\b)",
+    rf"\b{_DIGIT}[\s.-]++(?:{_DIGIT}\b|[0-9])",
+    rf"[0-9][\s().-]++{_DIGIT}\b",
+)))
+
+
+def may_be_disguised(text: str) -> bool:
+    """Whether the text holds anything that :func:`undisguise` changes and that can matter."""
+    lower = text.lower()
+    if any(hint.search(lower) for hint in HINTS):
+        return True
+    return not text.isascii() and bool(ODD_LETTER.search(text) or RARE_LETTER.search(text) and text.translate(LOOKALIKES) != text)
+
 
 Span = tuple[str, int, int]
 
@@ -91,39 +131,55 @@ def detect(text: str) -> Iterator[Span]:
             yield "phone", m.start(), m.end()
 
 
-def undisguise(text: str) -> tuple[str, list[int], list[int]]:
-    """The text in plain writing, with the places where it shifts against the source.
+class Plain(NamedTuple):
+    """A text in plain writing, with the places where it shifts against its source.
 
-    From position ``at[i]`` of the plain text on, up to the next place, a character comes
-    from its own position plus ``shift[i]``.
+    From position ``at[i]`` on, up to the next place, a character comes from its own
+    position plus ``shift[i]``.  ``words`` holds each ``i`` whose character stands for a word.
     """
+
+    text: str
+    at: list[int]
+    shift: list[int]
+    words: set[int]
+
+    def source(self, start: int, end: int) -> tuple[int, int]:
+        """Where a span comes from.  A replaced word ends where the characters after it begin."""
+        last = bisect_right(self.at, end - 1) - 1
+        return start + self.shift[bisect_right(self.at, start) - 1], end + self.shift[last + (last in self.words)]
+
+
+def undisguise(text: str) -> Plain:
+    """The text with look-alikes, spelled digits and words for "at", "dot" and "plus" undone."""
     plain = text.translate(LOOKALIKES)
-    out, at, shift, length, end = [], [0], [0], 0, 0
+    out, at, shift, words, length, end = [], [0], [0], set(), 0, 0
     for m in DISGUISE.finditer(plain):
         word = m["digit"] or m["last"]
-        new = "@" if m["at"] else "." if m["dot"] else "+" if m["plus"] else DIGITS[word.lower()]
+        new = "@" if m["at"] else "." if m["dot"] else "+" if m["plus"] else DIGITS[word.lower()] if word else ""
         out += plain[end : m.start()], new
         length += m.start() - end
-        at += length, length + 1
-        shift += m.start() - length, m.end() - length - 1
-        length, end = length + 1, m.end()
-    return "".join([*out, plain[end:]]), at, shift
+        if new:
+            words.add(len(at))
+            at.append(length)
+            shift.append(m.start() - length)
+            length += 1
+        at.append(length)
+        shift.append(m.end() - length)
+        end = m.end()
+    return Plain("".join([*out, plain[end:]]), at, shift, words)
 
 
 def find_personal_data(text: str | None) -> list[tuple[str, int, int, bool]]:
     """``(kind, start, end, disguised)`` by kind and start."""
     text = text or ""
     found = [(*span, False) for span in detect(text)]
-    if HINT.search(text) or not text.isascii() and ODD_LETTER.search(text):
-        plain, at, shift = undisguise(text)
+    if may_be_disguised(text):
+        plain = undisguise(text)
         written: dict[str, list[tuple[int, int]]] = {kind: [] for kind in KINDS}
         for kind, start, end, _ in found:
             written[kind].append((start, end))
-        for kind, start, end in detect(plain):
-            start += shift[bisect_right(at, start) - 1]
-            last = bisect_right(at, end - 1) - 1
-            # A replaced word ends where the characters after it begin.
-            end = end + shift[last + 1] if last + 1 < len(at) and at[last + 1] == end else end + shift[last]
+        for kind, start, end in detect(plain.text):
+            start, end = plain.source(start, end)
             spans = written[kind]
             k = bisect_right(spans, (end,)) - 1
             if k >= 0 and spans[k][1] > start:  # partly found as written: add it only if it is the same word

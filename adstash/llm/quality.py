@@ -32,6 +32,9 @@ STOP_WORDS = (
     "das dem den der die ein eine für im ist mit nicht sich und von zu "
     "al como con del el es las lo los más no para por se su una y"
 ).split()
+#: Letters that none of these languages writes.  A text where they are frequent is in another one.
+OTHER_LETTERS = r"[\p{L}&&[^A-Za-z\u00C0-\u00FF\u0152\u0153]]"
+OTHER_SHARE = 0.01
 #: Plain and capitalized forms, looked up without changing the case of each word.
 STOP_FORMS = sorted({*STOP_WORDS, *(w.capitalize() for w in STOP_WORDS)})
 
@@ -98,6 +101,7 @@ def quality_measures(text: Column) -> Column:
     """The counts and ratios of a text that rules can bound, as one struct.
 
     One stop word is added to the count, so short texts without any are not judged by it.
+    Texts in languages that the stop words do not cover get the ratio 1.
     """
     text = F.coalesce(text, F.lit(""))
     words = F.array_remove(F.split(text, SPACES), "")
@@ -112,6 +116,7 @@ def quality_measures(text: Column) -> Column:
             _repeat_words(words).cast("long").alias("n_repeat_words"),
             F.size(lines).cast("long").alias("n_lines"),
             F.size(F.filter(words, lambda w: w.isin(STOP_FORMS))).cast("long").alias("n_stop_words"),
+            F.regexp_count(text, F.lit(OTHER_LETTERS)).cast("long").alias("n_other_letters"),
         )
 
     def with_ratios(c: Column) -> Column:
@@ -122,7 +127,8 @@ def quality_measures(text: Column) -> Column:
             per("n_repeat_words", "n_words").alias("repeat_ratio"),
             per("word_chars", "n_words").alias("mean_word_length"),
             per("n_symbols", "n_words").alias("symbol_ratio"),
-            F.coalesce(F.try_divide(c["n_stop_words"] + 1, c["n_words"]), F.lit(0.0)).alias("stop_word_ratio"),
+            F.when(c["n_other_letters"] > OTHER_SHARE * c["word_chars"], 1.0)
+            .otherwise(F.coalesce(F.try_divide(c["n_stop_words"] + 1, c["n_words"]), F.lit(0.0))).alias("stop_word_ratio"),
             per("n_dup_lines", "n_lines").alias("dup_line_ratio"),
             per("n_words", "n_lines").alias("words_per_line"),
         )

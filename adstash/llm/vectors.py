@@ -42,15 +42,24 @@ SAMPLE_PER_LIST = 256
 LIST_SIZE = 2048
 LISTS = (4, 1024)
 PROBE_DEVIATIONS = 4.0
+#: Sampled vectors compared with all centres at a time while fitting.
+FIT_ROWS = 8192
 #: Most vectors of a task that are searched, and that search.
 STORED_PART, SEARCHING_PART = 2048, 2048
 
 
+def nearest_centres(x: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    """The position of each row's nearest centre, found for a bounded number of rows at a time."""
+    half = (centres**2).sum(1) / 2
+    blocks = (x[i : i + FIT_ROWS] @ centres.T for i in range(0, len(x), FIT_ROWS))
+    return np.concatenate([np.argmax(near - half, axis=1) for near in blocks])
+
+
 def k_means(x: np.ndarray, k: int, rounds: int = 10) -> np.ndarray:
     """At most ``k`` centres of the rows of ``x``."""
     centres = x[np.random.default_rng(0).permutation(len(x))[:k]].copy()
     for _ in range(rounds):
-        nearest = np.argmax(x @ centres.T - (centres**2).sum(1) / 2, axis=1)
+        nearest = nearest_centres(x, centres)
         sizes = np.bincount(nearest, minlength=len(centres))
         sums = np.stack([np.bincount(nearest, column, len(centres)) for column in x.T], axis=1)
         centres = np.where(sizes[:, None] > 0, sums / np.maximum(sizes, 1)[:, None], centres)
@@ -78,7 +87,7 @@ class Index(NamedTuple):
     def fit(cls, sample: np.ndarray, lists: int, least_cosine: float) -> Index:
         centres = k_means(sample, lists)
         centres /= np.maximum(np.linalg.norm(centres, axis=1, keepdims=True), 1e-12)
-        rest = sample - centres[np.argmax(sample @ centres.T, axis=1)]
+        rest = sample - centres[nearest_centres(sample, centres)]
         words = np.stack([k_means(part, CODES) for part in np.split(rest, SUBSPACES, axis=1)])
         way = np.sqrt(max(0.0, 2 - 2 * least_cosine))
         return cls(sample.shape[1], centres, words, way * min(1.0, PROBE_DEVIATIONS / np.sqrt(sample.shape[1])))
