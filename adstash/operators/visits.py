@@ -60,9 +60,17 @@ def _settle_ties(wanted: DataFrame, pages: DataFrame) -> DataFrame:
 def visits(batches: DataFrame, pages: DataFrame, scratch: Scratch) -> DataFrame:
     """Batch rows that have a landed page, with that page's html and url.
 
-    ``pages`` comes from :func:`positioned`.  Which page serves a row is decided
-    by the small columns alone and written down; then only the chosen
-    pages are fetched, so no html is sorted or grouped.
+    ``pages`` comes from :func:`positioned`.
+    """
+    return join_chosen(batches, pages, pages.select("position", "url", "html"), scratch)
+
+
+def join_chosen(batches: DataFrame, pages: DataFrame, contents: DataFrame, scratch: Scratch) -> DataFrame:
+    """Batch rows that have a landed page, with what ``contents`` holds under that page's ``position``.
+
+    Which page serves a row is decided by the small columns of ``pages`` alone and
+    written down; then only the contents of chosen pages are fetched, so no html
+    is sorted or grouped.
     """
     batch = batches.select("run_id", "seq", "page_id", "ad_id")
     wanted = scratch.table(batch.join(earliest_pages(pages), ["run_id", "ad_id"]), "wanted_pages")
@@ -70,19 +78,20 @@ def visits(batches: DataFrame, pages: DataFrame, scratch: Scratch) -> DataFrame:
     if n_tied:
         wanted = _settle_ties(wanted, pages)
     wanted = F.broadcast(wanted) if n_pages <= BROADCAST_PAGES else wanted.hint("shuffle_hash")
-    return pages.select("position", "url", "html").join(wanted, "position").drop("position", "n")
+    return contents.join(wanted, "position").drop("position", "n")
 
 
 def read_visits(visited: DataFrame) -> DataFrame:
-    """Parse each visit once: stop flags and page elements; the html is dropped."""
+    """Parse each visit or page once: stop flags and page elements; the html is dropped."""
+    kept = [c for c in visited.columns if c != "html"]
     parsed = visited.select(
-        "run_id", "seq", "page_id", "ad_id", "url", "fetched_at",
+        *kept,
         C.is_cutoff("fetched_at").alias("cutoff"),
         C.is_rate_limited("html").alias("rate_limited"),
         page_elements("html", "url").alias("page"),
     )
     return parsed.select(
-        "run_id", "seq", "page_id", "ad_id", "url", "fetched_at", "cutoff", "rate_limited",
+        *kept, "cutoff", "rate_limited",
         F.col("page.links").alias("links"),
         F.col("page.images").alias("images"),
         F.col("page.video_src").alias("video_src"),

@@ -136,20 +136,38 @@ def _measured(spark: SparkSession, manifest: DataFrame, tables_root: str, work:
     return spark.read.schema(MEASURED_SCHEMA).parquet(base).drop("epoch")
 
 
+PARSED_SCHEMA = (
+    "ad_id string, url string, fetched_at timestamp_ntz, position struct<file_path: string, row_index: bigint>, "
+    "cutoff boolean, rate_limited boolean, links array<string>, images array<string>, video_src string, "
+    "all_urls string, epoch int, run_id bigint"
+)
+
+
+def _parsed_pages(spark: SparkSession, landed: DataFrame, work: str, epoch: int) -> DataFrame:
+    """What all pages landed so far hold; a page is parsed in the micro-batch that brings it and never again."""
+    base = f"{work}/parsed"
+    new = landed.where((F.col("epoch") == epoch) & F.col("ad_id").isNotNull()).drop("epoch")
+    workspace.write_once(visits.read_visits(new), f"{base}/epoch={epoch}", ["run_id"])
+    return spark.read.schema(PARSED_SCHEMA).parquet(base).where(F.col("epoch") <= epoch).drop("epoch")
+
+
 def catalog_epoch(spark: SparkSession, snapshots_batch: DataFrame, epoch: int, work: str,
                   tables_root: str) -> None:
     """Catalog the runs touched by one micro-batch of landed pages.
 
-    Landed pages are kept in ``snapshots/epoch=<n>``.  For each touched
-    run, visits, stops and catalog rows are recomputed over all of its pages
-    landed so far, so a page that arrives late or out of order (even one
-    that moves the run's stop earlier) leaves the same final rows as the
-    batch job.  Outputs for those runs are written under ``epoch=<n>``,
-    and readers take each run from the newest epoch that wrote it.
+    Landed pages are kept in ``snapshots/epoch=<n>`` and what they hold in
+    ``parsed/epoch=<n>``, both by run: this is the stream's state for each
+    run.  For each touched run, visits, stops and catalog rows are worked out
+    again from the parsed pages, so a page that arrives late or out of order
+    (even one that moves the run's stop earlier) leaves the same final rows
+    as the batch job.  Earlier html is read again only where two pages of an
+    ad landed at the very same time.  Outputs for those runs are written
+    under ``epoch=<n>``, and readers take each run from the newest epoch
+    that wrote it.
     """
     snaps = f"{work}/snapshots"
     workspace.write_once(snapshots_batch, f"{snaps}/epoch={epoch}", ["run_id"])
-    # Landed pages are partitioned by epoch and run, so reading the touched
+    # Both tables are partitioned by epoch and run, so reading the touched
     # runs' pages prunes folders (dynamic partition pruning on run_id).
     landed = visits.positioned(spark.read.schema(SCHEMAS["ad_snapshots"] + ", epoch int").parquet(snaps)) \
         .where(F.col("epoch") <= epoch)
@@ -157,9 +175,11 @@ def catalog_epoch(spark: SparkSession, snapshots_batch: DataFrame, epoch: int, w
     runs = read_table(spark, tables_root, "scrape_runs")
     batches = read_table(spark, tables_root, "run_batches").join(touched, "run_id", "left_semi")
     pages = landed.drop("epoch").join(touched, "run_id", "left_semi")
+    parsed = _parsed_pages(spark, landed, work, epoch).join(touched, "run_id", "left_semi")
     scratch = workspace.Scratch(spark)
     try:
-        full = visits.with_stops(scratch.table(visits.read_visits(visits.visits(batches, pages, scratch)), "parsed_visits"))
+        contents = parsed.drop("run_id", "ad_id", "fetched_at")
+        full = visits.with_stops(scratch.table(visits.join_chosen(batches, pages, contents, scratch), "parsed_visits"))
         manifest = visits.asset_manifest(full, runs)
         keyed = collection.measured_by_key(_measured(spark, manifest, tables_root, work, epoch, scratch))
         rows = scratch.table(collection.catalog_rows(full, manifest, keyed), "catalog_rows")
