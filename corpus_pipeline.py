@@ -12,20 +12,24 @@ stages up to the last keep the columns of the documents table:
 
 ``run`` applies them one after the other.  Every stage's output is written as a table
 under the session's checkpoint folder, so a lost executor costs one stage's tasks at most.
+
+``report`` applies them as well and tells what each stage kept of every source.
 """
 
 from __future__ import annotations
 
 import os
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adstash.llm import bpe, lines, mixing, quality, simhash
+from adstash.llm import bpe, lines, mixing, quality, simhash, token_counts
 from adstash.llm.columns import unused_name
 from adstash.sources.workspace import Scratch
 
 VOCABULARY = "byte_bpe_50k.json"
+COUNTING_VOCABULARY = "word_bpe_49k.json"
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -80,3 +84,37 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = scratch.table(stage(spark, docs, sf_dir), name.replace(" ", "-"))
     return docs
+
+
+def report(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Documents and tokens of each source in the documents table and after every stage.
+
+    One row per source and stage, zeros where nothing is left; documents without a source have
+    rows of their own.  Tokens are counted by one vocabulary throughout.  The counts travel with the
+    documents, so texts are counted again only after the stage that changes them.
+    """
+    vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], COUNTING_VOCABULARY)
+    scratch = Scratch(spark)
+    docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
+    counted = unused_name(docs, "counted")
+
+    def kept(place: int) -> DataFrame:
+        return docs.groupBy("source").agg(F.count(F.lit(1)).alias("n_documents"), F.sum(counted).alias("n_tokens")) \
+            .select(F.lit(place).alias("place"), "source", "n_documents", "n_tokens")
+
+    docs = scratch.table(token_counts.count_tokens(docs, vocabulary, n_tokens=counted), "documents")
+    counts = [kept(0)]
+    for place, (name, stage) in enumerate(STAGES, start=1):
+        docs = stage(spark, docs, sf_dir)
+        if stage is remove_repeated_lines:
+            docs = token_counts.count_tokens(docs, vocabulary, n_tokens=counted)
+        docs = scratch.table(docs, name.replace(" ", "-"))
+        counts.append(kept(place))
+    stages = F.array(*map(F.lit, ["documents", *(name for name, _ in STAGES)]))
+    every = counts[0].select("source", F.posexplode(stages).alias("at", "stage"))
+    found = reduce(DataFrame.unionByName, counts).withColumnRenamed("source", "of")
+    same = every["source"].eqNullSafe(found["of"]) & (every["at"] == found["place"])
+    zero = F.lit(0).cast("long")
+    return every.join(found, same, "left").select(
+        "source", F.col("at").alias("step"), "stage",
+        F.coalesce("n_documents", zero).alias("n_documents"), F.coalesce("n_tokens", zero).alias("n_tokens"))
