@@ -8,9 +8,10 @@ first reduced to distinct ids with a map-side partial aggregate, so the join
 shuffles one row per collected ad, not one per file.
 
 Ranking for batch selection is newest queue date first, then ``ad_id`` and
-``page_id`` by character code, nulls last; the top ``offset + size`` rows
-are taken with ``TakeOrderedAndProject`` before any numbering, so the only
-single-partition step handles at most one batch.
+``page_id`` by character code, nulls last.  The first page is taken with
+``TakeOrderedAndProject`` before any numbering, so the only single-partition
+step handles at most one batch.  A later page is numbered range by range, so
+no task gathers the rows before it.
 """
 
 from __future__ import annotations
@@ -21,6 +22,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from adstash.operators.conform import typed_queue
+from adstash.sources.workspace import Scratch
 
 
 def rank_order() -> list[F.Column]:
@@ -95,14 +97,40 @@ def refresh_queue(queue_raw: DataFrame, master_raw: DataFrame, catalog_raw: Data
 
 def rank_page(pairs: DataFrame, size: int, offset: int = 0) -> DataFrame:
     """Rows ranked ``offset+1 .. offset+size`` with ``seq = rank - offset``."""
-    ordered = pairs.orderBy(*rank_order())
-    top = ordered.offset(offset).limit(size) if offset else ordered.limit(size)
+    if offset:
+        return _later_page(pairs, size, offset)
     w = Window.orderBy(*rank_order())
-    return top.select(
+    return pairs.orderBy(*rank_order()).limit(size).select(
         F.row_number().over(w).cast("int").alias("seq"), "page_id", "ad_id", "date"
     )
 
 
+def _later_page(pairs: DataFrame, size: int, offset: int) -> DataFrame:
+    """A page of the ranking without gathering what comes before it.
+
+    The rows are divided into ranges of the ranking and written once.  The
+    ranges' row counts tell which of them hold the page and at which rank each
+    begins; only these are read again, each numbered in its own task.
+    """
+    spark = pairs.sparkSession
+    n_ranges = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    divided = pairs.repartitionByRange(n_ranges, *rank_order()).withColumn("range", F.spark_partition_id())
+    ranges = Scratch(spark).table(divided, "ranking")
+    starts, rank = [], 0
+    for part, n in sorted(ranges.groupBy("range").count().collect()):
+        if rank < offset + size and rank + n > offset:
+            starts.append((part, rank))
+        rank += n
+    begins = F.broadcast(spark.createDataFrame(starts, "range int, before bigint"))
+    within = F.row_number().over(Window.partitionBy("range").orderBy(*rank_order()))
+    seq = F.col("before") + within - offset
+    held = ranges.where(F.col("range").isin([part for part, _ in starts]))
+    return (
+        held.join(begins, "range").select(seq.cast("int").alias("seq"), "page_id", "ad_id", "date")
+        .where(F.col("seq").between(1, size))
+    )
+
+
 def next_batch(queue_raw: DataFrame, catalog_raw: DataFrame, size: int = 20000,
                offset: int = 0) -> DataFrame:
     """The next ``size`` pending pairs to collect after skipping ``offset``."""

@@ -26,6 +26,7 @@ from adstash.operators import collection, store, visits
 from adstash.operators.conform import export_catalog_text as to_text
 from adstash.sources import workspace
 from adstash.sources.catalog import RUN_TEXT_SCHEMA
+from adstash.sources.collected import keep_collected
 from adstash.sources.tables import read_table
 
 
@@ -234,7 +235,7 @@ def run_collection(spark: SparkSession, tables_root: str, store_root: str,
     so a rerun never doubles rows.  Then the remaining queue is published as
     a new complete version, named after ``step`` if given.  Other jobs may
     publish at the same time: the removal applies to whatever queue is newest
-    then.  The run's scratch tables are removed at the end.
+    then.  The collected ids are kept for later batches.  The run's scratch tables are removed at the end.
     """
     out = store_root.rstrip("/")
     scratch = workspace.Scratch(spark)
@@ -272,6 +273,7 @@ def _collect(spark: SparkSession, tables_root: str, out: str, partial: bool, mea
         return collection.dequeue_ids(queue_of(spark, tables_root, newest), processed), processed
 
     version = workspace.publish_change(spark, f"{out}/ad_queue", without_processed, step)
+    keep_collected(spark, tables_root, out)
     return {"catalog": f"{out}/catalog", "catalog_text": f"{out}/catalog_text",
             "log": f"{out}/log", "stops": f"{out}/stops", "processed": f"{out}/processed", "queue": version}
 

@@ -27,7 +27,8 @@ from adstash.operators import collection, queue, store, visits
 from adstash.operators.conform import export_catalog_text, typed_queue
 from adstash.plans.queue_jobs import queue_of
 from adstash.sources import workspace
-from adstash.sources.catalog import latest_per_run, read_catalog
+from adstash.sources.catalog import latest_per_run
+from adstash.sources.collected import collected_ads, keep_collected
 from adstash.sources.tables import SCHEMAS, read_table, stream_table
 
 RUN_DATE = dt.date(2024, 1, 1)
@@ -78,7 +79,7 @@ def run_queue_stream(spark: SparkSession, tables_root: str, store_root: str,
         candidates = typed_queue(queue_of(spark, tables_root, newest))
         if arrived is not None:
             candidates = candidates.unionByName(arrived.drop("epoch"))
-        pairs = queue.latest_per_pair(queue.drop_collected(candidates, read_catalog(spark, tables_root, store_root)))
+        pairs = queue.latest_per_pair(queue.drop_collected(candidates, collected_ads(spark, tables_root, store_root)))
         removed = workspace.removed_since(spark, base, since, "ad_id string")
         return queue.dequeue(pairs, removed).select("page_id", "ad_id", "date"), None
 
@@ -213,6 +214,7 @@ def run_catalog_stream(spark: SparkSession, tables_root: str, store_root: str,
         ids = processed.select("ad_id").distinct()
         workspace.publish_change(
             spark, base, lambda newest: (collection.dequeue_ids(queue_of(spark, tables_root, newest), ids), ids), f"pages-{last}")
+    keep_collected(spark, tables_root, store_root)
     rows = latest_per_run(spark, f"{work}/catalog", collection.CATALOG_ROW_SCHEMA + ", epoch int")
     return rows.select(*collection.CATALOG_ROW_COLUMNS)
 
