@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from adstash.functions import columns as C
+from adstash.functions.redirects import link_destination
 from adstash.operators.conform import conform_media_catalog
 from adstash.sources.tables import CATALOG_COLUMNS
 
@@ -151,6 +152,29 @@ def link_domains(catalog_raw: DataFrame) -> DataFrame:
     )
 
 
+def advertiser_destinations(catalog_raw: DataFrame) -> DataFrame:
+    """Per page and linked site: links, how many of them went through a redirect, ads and their share.
+
+    A link counts for the site it finally leads to.
+    """
+    to = link_destination(F.col("url"))
+    links = (
+        catalog_links(catalog_raw).where(F.col("page_id").isNotNull())
+        .select("page_id", "ad_id", "url", to.alias("to"))
+        .select("page_id", "ad_id", F.col("to").isNotNull().alias("redirected"), C.url_host(F.coalesce("to", "url")).alias("host"))
+        .where(F.col("host").isNotNull())
+        # One row per ad first, so that distinct ads are counted without another shuffle of all links.
+        .groupBy("page_id", "host", "ad_id")
+        .agg(F.count("*").alias("n"), F.count_if("redirected").alias("r"))
+    )
+    sites = links.groupBy("page_id", "host").agg(
+        F.sum("n").alias("n_links"), F.sum("r").alias("n_redirected"), F.count("ad_id").alias("n_ads"))
+    ads = links.groupBy("page_id").agg(F.count_distinct("ad_id").alias("all_ads"))
+    share = F.when(F.col("all_ads") > 0, F.col("n_ads") / F.col("all_ads"))
+    return sites.join(ads, "page_id").select(
+        "page_id", "host", "n_links", "n_redirected", "n_ads", share.alias("share_ads"))
+
+
 def top_link_domains(catalog_raw: DataFrame, k: int = 20) -> DataFrame:
     """The ``k`` hosts reached by the most distinct ads."""
     order = [F.col("n_ads").desc(), F.col("n_links").desc(), F.col("host").asc()]

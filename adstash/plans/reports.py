@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from adstash.operators import catalog as cat
-from adstash.operators import clusters, conform, lookalikes, reports
+from adstash.operators import clusters, conform, histories, lookalikes, repair, reports
 from adstash.sources import workspace
 from adstash.sources.tables import read_table
 
@@ -477,6 +477,64 @@ WHERE c.ad_id IN (SELECT id FROM master_ads)
 """
 
 
+def ad_history(spark: SparkSession, root: str) -> DataFrame:
+    """Each ad from its creation to its collection, step by step."""
+    names = ("master_ads", "ad_queue", "run_batches", "ad_snapshots", "scrape_log", "media_catalog")
+    return histories.ad_history(*[_t(spark, root, name) for name in names])
+
+
+AD_HISTORY_SQL = f"""
+WITH e AS (
+  SELECT id AS ad_id, 1 AS place, 'created' AS event, CAST({_DATE.format(c='ad_creation_date')} AS TIMESTAMP) AS at,
+         CAST(NULL AS BIGINT) AS run_id FROM master_ads
+  UNION SELECT id, 2, 'listed', date_trunc('second', min(pulled_at)), NULL FROM master_ads GROUP BY id
+  UNION SELECT ad_id, 3, 'queued', CAST(date AS TIMESTAMP), NULL FROM ({TYPED_QUEUE_SQL})
+  UNION SELECT ad_id, 3, 'queued', CAST(date AS TIMESTAMP), NULL FROM run_batches
+  UNION SELECT s.ad_id, 4, 'visited', date_trunc('second', min(s.fetched_at)), s.run_id
+        FROM ad_snapshots s JOIN run_batches b ON b.run_id = s.run_id AND b.ad_id = s.ad_id GROUP BY s.ad_id, s.run_id
+  UNION SELECT ad_id, 5, 'no_media', msg_time, NULL FROM ({CONFORM_SCRAPE_LOG_SQL}) WHERE kind = 'no_media'
+  UNION SELECT ad_id, 6, 'collected', import_time, NULL FROM ({TYPED_CATALOG_SQL}))
+SELECT ad_id, CAST(row_number() OVER (PARTITION BY ad_id ORDER BY "at", place, run_id) AS INTEGER) AS step, event, "at", run_id
+FROM e WHERE ad_id IS NOT NULL AND "at" IS NOT NULL
+"""
+
+
+def advertiser_destinations(spark: SparkSession, root: str) -> DataFrame:
+    """The sites that each advertiser's ads lead to, with redirects followed."""
+    return cat.advertiser_destinations(_t(spark, root, "media_catalog"))
+
+
+def repair_media_catalog(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    """The catalog with old spellings and missing checksums repaired, published as a new complete version.
+
+    ``store`` defaults to a new folder under the checkpoint folder.
+    """
+    store = store or workspace.scratch_dir(spark, "repaired_catalog")
+    scratch = workspace.Scratch(spark)
+    try:
+        rows = repair.repair_media_catalog(_t(spark, root, "media_catalog"), _t(spark, root, "media_files"), scratch)
+        return spark.read.parquet(workspace.publish_version(rows, f"{store.rstrip('/')}/repaired_catalog"))
+    finally:
+        scratch.release()
+
+
+REPAIR_MEDIA_CATALOG_SQL = f"""
+WITH c AS (
+  SELECT *, CASE WHEN regexp_full_match(size, '[0-9]+[.]0+') THEN split_part(size, '.', 1) ELSE size END AS s,
+         CASE WHEN regexp_full_match(dims, '[0-9]+ *x *[0-9]+') THEN replace(dims, ' ', '') ELSE dims END AS d,
+         'file:/srv/adstore/' || type || '/' || strftime({_TS.format(c='import_time')}, 'm%m_%Y') || '/' || file_name AS path
+  FROM media_catalog),
+f AS (SELECT path, octet_length(content) AS n, min(sha256(content)) AS h FROM media_files GROUP BY ALL),
+r AS (SELECT c.*, CASE WHEN coalesce(checksum, '') = '' THEN coalesce(f.h, checksum) ELSE checksum END AS k
+      FROM c LEFT JOIN f ON f.path = c.path AND regexp_full_match(c.s, '[0-9]+') AND f.n = try_cast(c.s AS BIGINT))
+SELECT file_name, type, url, s AS size, duration, d AS dims, text_content1, text_content2, page_id, ad_id, all_urls,
+       import_time, k AS checksum,
+       list_filter([CASE WHEN k IS DISTINCT FROM checksum THEN 'checksum' END, CASE WHEN d IS DISTINCT FROM dims THEN 'dims' END,
+                    CASE WHEN s IS DISTINCT FROM size THEN 'size' END], lambda x: x IS NOT NULL) AS repaired
+FROM r
+"""
+
+
 def asset_timeline(spark: SparkSession, root: str) -> DataFrame:
     """How many ads and advertisers used each image or video, from when to when, and who first."""
     return cat.asset_timeline(_t(spark, root, "media_catalog"), _t(spark, root, "master_ads"))
