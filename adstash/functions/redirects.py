@@ -55,6 +55,6 @@ def _destinations(urls: pd.Series) -> pd.Series:
 
 def link_destination(url: Column) -> Column:
     """:func:`destination` of each link; null where the link is no redirect."""
-    # Only links to the redirect page are sent to Python.
-    found = _destinations(F.when(url.contains(REDIRECT_PATH + "?"), url))
+    # Only links to the redirect page are sent to Python, and only once, though filters use the result.
+    found = _destinations.asNondeterministic()(F.when(url.contains(REDIRECT_PATH + "?"), url))
     return F.nullif(found, url)

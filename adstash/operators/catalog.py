@@ -167,12 +167,15 @@ def advertiser_destinations(catalog_raw: DataFrame) -> DataFrame:
         .groupBy("page_id", "host", "ad_id")
         .agg(F.count("*").alias("n"), F.count_if("redirected").alias("r"))
     )
-    sites = links.groupBy("page_id", "host").agg(
-        F.sum("n").alias("n_links"), F.sum("r").alias("n_redirected"), F.count("ad_id").alias("n_ads"))
-    ads = links.groupBy("page_id").agg(F.count_distinct("ad_id").alias("all_ads"))
-    share = F.when(F.col("all_ads") > 0, F.col("n_ads") / F.col("all_ads"))
-    return sites.join(ads, "page_id").select(
-        "page_id", "host", "n_links", "n_redirected", "n_ads", share.alias("share_ads"))
+    # An ad counts for its page at its first site only, so the page's ads are a sum over its sites.
+    at_first = F.row_number().over(Window.partitionBy("page_id", "ad_id").orderBy("host")) == 1
+    sites = links.withColumn("new_ad", at_first & F.col("ad_id").isNotNull()).groupBy("page_id", "host").agg(
+        F.sum("n").alias("n_links"), F.sum("r").alias("n_redirected"), F.count("ad_id").alias("n_ads"),
+        F.count_if("new_ad").alias("new_ads"))
+    all_ads = F.sum("new_ads").over(Window.partitionBy("page_id"))
+    return sites.withColumn("all_ads", all_ads).select(
+        "page_id", "host", "n_links", "n_redirected", "n_ads",
+        F.when(F.col("all_ads") > 0, F.col("n_ads") / F.col("all_ads")).alias("share_ads"))
 
 
 def top_link_domains(catalog_raw: DataFrame, k: int = 20) -> DataFrame:
