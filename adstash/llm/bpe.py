@@ -44,8 +44,8 @@ PIECES = regex.compile(
 #: A word with the white space before it: pieces never reach beyond.
 UNITS = re.compile(f"[{WHITE}]*[^{WHITE}]+|[{WHITE}]+")
 IDS_AT_ONCE = 1 << 16
-#: Words whose tokens an encoder remembers; it forgets them all when there are more.
-WORDS = 200_000
+#: Words whose tokens an encoder remembers.
+WORDS = 500_000
 #: Above every rank.
 NEVER = 1 << 64
 

@@ -18,16 +18,24 @@ def blocks(text: str) -> Iterator[str]:
 
 
 class Remembered(dict):
-    """Results of a function of short strings; emptied when it holds ``most`` of them."""
+    """Results of a function of short strings, at most ``most`` of them.
+
+    When half as many are new, those from before are forgotten.  A string that is used again
+    in the meantime counts as new, so frequent words stay.
+    """
 
     def __init__(self, function: Callable[[str], object], most: int = 400_000, longest: int = 64):
         super().__init__()
         self.function, self.most, self.longest = function, most, longest
+        self.before: dict[str, object] = {}
 
     def __missing__(self, key: str) -> object:
-        value = self.function(key)
+        value = self.before.get(key)
+        if value is None:
+            value = self.function(key)
         if len(key) <= self.longest:
-            if len(self) >= self.most:
+            if len(self) >= self.most // 2:
+                self.before = dict(self)
                 self.clear()
             self[key] = value
         return value
