@@ -26,6 +26,7 @@ from array import array
 from bisect import bisect_left
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
+from itertools import repeat
 from pathlib import Path
 
 import numpy as np
@@ -179,8 +180,7 @@ class Decoder:
     def decode(self, tokens: bytes | None) -> str:
         ids = np.frombuffer(tokens or b"", "<u4")
         machine = codecs.getincrementaldecoder("utf-8")("replace")
-        known = lambda i: self.bytes_of.get(i, b"")
-        out = [machine.decode(b"".join(map(known, ids[i : i + IDS_AT_ONCE].tolist())))
+        out = [machine.decode(b"".join(map(self.bytes_of.get, ids[i : i + IDS_AT_ONCE].tolist(), repeat(b""))))
                for i in range(0, len(ids), IDS_AT_ONCE)]
         return "".join([*out, machine.decode(b"", final=True)])
 
