@@ -9,11 +9,12 @@ reduced to the keys they need.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adstash.functions import columns as C
 from adstash.functions.media import measure_content, store_parts
+from adstash.sources import workspace
 
 MEDIA_KINDS = ["audio", "image", "video"]
 STORE_KINDS = ["audio", "image", "screenshots", "video"]
@@ -163,32 +164,59 @@ def missing_screenshots(expected: DataFrame, files: DataFrame) -> DataFrame:
     )
 
 
-def media_layout(files: DataFrame) -> DataFrame:
-    """Stored files keyed by kind, month and name, with their bytes."""
-    return files.select(
-        *store_parts("path"), F.octet_length("content").cast("bigint").alias("size"), "content"
-    )
+#: The rows of a stored layout, and its list of the store's files with the attempt that copied each.
+LAYOUT_SCHEMA = "path string, size bigint, content binary, attempt string, kind string, month string"
+LISTING_SCHEMA = "path string, length bigint, modification_time timestamp_ntz, attempt string"
 
 
 def write_media_layout(files: DataFrame, target: str) -> str:
-    """Write the store partitioned by kind and month as a new attempt under ``target``.
+    """Bring the copy of the store under ``target``, partitioned by kind and month, up to date.
 
-    Readers take the newest finished attempt, so writing twice leaves one
-    copy of every file for them; returns the attempt folder.
+    Only files that are not there yet, or whose length or modification time
+    changed, are read and copied, as a new attempt in ``<target>/files``.
+    ``<target>/listings`` then gets a new complete list of the store; readers go
+    by the newest one, so an unfinished write, a file's earlier content and a
+    file that has left the store are never seen.  Returns the new list's folder.
     """
-    from adstash.sources.workspace import write_attempt
-
-    return write_attempt(media_layout(files), target, ["kind", "month"])
-
-
-def read_media_layout(spark, target: str, kind: str | None = None,
-                      month: str | None = None) -> DataFrame:
-    """Read the newest stored layout; a kind and month filter prunes to that folder."""
-    from adstash.sources.workspace import latest_attempt_path
-
-    df = spark.read.parquet(latest_attempt_path(spark, target))
+    spark, base = files.sparkSession, target.rstrip("/")
+    scratch = workspace.Scratch(spark)
+    try:
+        known = workspace.latest_attempt_path(spark, f"{base}/listings")
+        listed = files.select("path", "length", "modification_time")
+        if known:
+            stored = spark.read.schema(LISTING_SCHEMA).parquet(known)
+            listed = listed.join(stored, ["path", "length", "modification_time"], "left")
+        else:
+            listed = listed.withColumn("attempt", F.lit(None).cast("string"))
+        listed = scratch.table(listed, "listed_files")
+        new = listed.where("attempt is null").select("path")
+        if not new.isEmpty():
+            copied = files_at(files, new).select(
+                "path", F.octet_length("content").cast("bigint").alias("size"), "content", *store_parts("path")[:2])
+            attempt = workspace.write_attempt(copied, f"{base}/files", ["kind", "month"]).rpartition("attempt=")[2]
+            listed = listed.withColumn("attempt", F.coalesce("attempt", F.lit(attempt)))
+        return workspace.write_attempt(listed, f"{base}/listings")
+    finally:
+        scratch.release()
+
+
+def read_media_layout(spark: SparkSession, target: str, kind: str | None = None, month: str | None = None,
+                      bound: int = BROADCAST_PATHS) -> DataFrame:
+    """Read the stored layout; a kind and month filter prunes to those folders.
+
+    Copies that the newest list no longer names are left out.  Up to ``bound``
+    of them are broadcast, so the content is not shuffled.
+    """
+    base = target.rstrip("/")
+    listing = spark.read.schema(LISTING_SCHEMA).parquet(workspace.latest_attempt_path(spark, f"{base}/listings"))
+    if not workspace.path_exists(spark, f"{base}/files"):
+        return spark.createDataFrame([], "kind string, month string, file_name string, size bigint, content binary")
+    copies = spark.read.schema(LAYOUT_SCHEMA).parquet(f"{base}/files")
     if kind is not None:
-        df = df.where(F.col("kind") == kind)
+        copies = copies.where(F.col("kind") == kind)
     if month is not None:
-        df = df.where(F.col("month") == month)
-    return df.select("kind", "month", "file_name", "size", "content")
+        copies = copies.where(F.col("month") == month)
+    old = copies.select("path", "attempt").join(listing, ["path", "attempt"], "left_anti")
+    few = old.count() <= bound
+    return copies.join(F.broadcast(old) if few else old, ["path", "attempt"], "left_anti").select(
+        "kind", "month", C.path_part("path", 1).alias("file_name"), "size", "content")

@@ -49,9 +49,9 @@ def size_mismatch(spark: SparkSession, root: str) -> DataFrame:
 def store_media_layout(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
     """Write the store partitioned by kind and month, and read it back.
 
-    ``target`` defaults to a new folder under the checkpoint folder.  Each
-    write is a new attempt and the newest is read, so writing the same input
-    twice leaves the same rows.
+    ``target`` defaults to a new folder under the checkpoint folder.  Files
+    that it holds already are not copied again, so writing the same input twice
+    leaves the same rows.
     """
     target = target or workspace.scratch_dir(spark, "media_layout")
     store.write_media_layout(read_table(spark, root, "media_files"), target)

@@ -120,16 +120,31 @@ def read_snapshot_files(spark: SparkSession, root: str,
     )
 
 
-def read_jdbc_table(spark: SparkSession, url: str, name: str, properties: dict[str, str]) -> DataFrame:
+def digit_ranges(column: str, digits: int = 1) -> list[str]:
+    """SQL conditions that divide a table by the last ``digits`` digits of an id kept as text.
+
+    Every row meets exactly one; the last condition takes ids that are null or
+    do not end in so many digits.  Last digits are spread evenly even where one
+    advertiser's ids, or one day's, lie close together.
+    """
+    ends = [f"{column} LIKE '%{i:0{digits}d}'" for i in range(10**digits)]
+    return [*ends, f"{column} IS NULL OR NOT ({' OR '.join(ends)})"]
+
+
+def read_jdbc_table(spark: SparkSession, url: str, name: str, properties: dict[str, str],
+                    split_by: str | None = None, digits: int = 1) -> DataFrame:
     """Read one of the tables from a database, cast to its declared schema.
 
     The legacy store keeps every column as text; casting here gives the
     same columns and types as the Parquet readers, so every job runs on it.
+    With ``split_by``, a text column of decimal ids, as many tasks as
+    :func:`digit_ranges` gives conditions read the table at once.
     """
     from pyspark.sql.types import _parse_datatype_string
 
     schema = _parse_datatype_string(SCHEMAS[name])
-    df = spark.read.jdbc(url, name, properties=properties)
+    parts = digit_ranges(split_by, digits) if split_by else None
+    df = spark.read.jdbc(url, name, predicates=parts, properties=properties)
     cols = {c.lower(): c for c in df.columns}
     return df.select(*[
         df[cols[f.name.lower()]].try_cast(f.dataType).alias(f.name) for f in schema.fields

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import os
 
-from adstash.sources.tables import read_media_store, read_snapshot_files
+from adstash.sources.tables import digit_ranges, read_media_store, read_snapshot_files, read_table
 from tests.media_bytes import png
 
 
@@ -35,3 +35,13 @@ def test_media_store_listing(spark, scratch):
     paths = [r.path for r in one.collect()]
     assert len(paths) == 1 and paths[0].endswith("/image/m07_2023/x_1_1.jpg")
     assert set(one.columns) == {"path", "modification_time", "length", "content"}
+
+
+def test_database_reads_are_divided_without_loss_or_overlap(spark, odd):
+    ads = read_table(spark, odd, "ad_queue").select("ad_id").union(
+        spark.createDataFrame([("",), ("7",), ("x",), ("12a",), (None,)], "ad_id string"))
+    for digits in (1, 2):
+        parts = digit_ranges("ad_id", digits)
+        assert len(parts) == 10**digits + 1
+        met = " + ".join(f"if({p}, 1, 0)" for p in parts)
+        assert [r.n for r in ads.selectExpr(f"{met} AS n").distinct().collect()] == [1]

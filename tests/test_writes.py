@@ -55,13 +55,34 @@ def test_media_layout_rerun_and_pruning(spark, odd, scratch):
     for r in again.collect():
         assert bytes(r.content) == src[f"{r.kind}/{r.month}/{r.file_name}"]
         assert r.size == len(r.content)
-    assert len([d for d in os.listdir(target) if d.startswith("attempt=")]) == 2
+    assert len([d for d in os.listdir(f"{target}/files") if d.startswith("attempt=")]) == 1
     one = store.read_media_layout(spark, target, "image", "m11_2023")
     plan = one._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(kind" in plan and "m11_2023" in plan
     assert one.where(F.col("kind") != "image").count() == 0
 
 
+def test_media_layout_copies_only_new_and_changed_files(spark, scratch):
+    # Made-up files of a store that changes between two writes.
+    schema = "path string, modification_time timestamp_ntz, length bigint, content binary"
+    early, late = dt.datetime(2023, 7, 1), dt.datetime(2023, 7, 2)
+    path = lambda name: f"file:/srv/image/m07_2023/{name}"
+    stored = [(path("same"), early, 1, b"a"), (path("changed"), early, 1, b"b"), (path("gone"), early, 1, b"c")]
+    then = [stored[0], (path("changed"), late, 1, b"B"), (path("new"), late, 2, b"dd")]
+    for rows in (stored, then):
+        store.write_media_layout(spark.createDataFrame(rows, schema), f"{scratch}/layout")
+    copies = spark.read.parquet(f"{scratch}/layout/files").groupBy("attempt").agg(F.collect_set("path").alias("paths"))
+    assert [sorted(r.paths) for r in copies.orderBy("attempt").collect()] == [
+        sorted(path(n) for n in ("same", "changed", "gone")), sorted(path(n) for n in ("changed", "new"))]
+    for bound in (0, 10):
+        got = store.read_media_layout(spark, f"{scratch}/layout", bound=bound).collect()
+        assert {(r.kind, r.month, r.file_name, r.size, bytes(r.content)) for r in got} == {
+            ("image", "m07_2023", n, len(c), c) for n, c in (("same", b"a"), ("changed", b"B"), ("new", b"dd"))}
+        assert len(got) == 3
+    store.write_media_layout(spark.createDataFrame([], schema), f"{scratch}/empty")
+    assert store.read_media_layout(spark, f"{scratch}/empty").count() == 0
+
+
 def test_keyed_attempts_replace_runs_including_emptied_ones(spark, scratch):
     base = f"{scratch}/out"
     first = spark.createDataFrame([(1, "a"), (1, "b"), (2, "c")], "run_id bigint, v string")
