@@ -8,8 +8,9 @@ writes under ``--store``.  Dates are always given; nothing reads the clock.
     shards         --first-run-id N [--size --workers]  store all shards at once
     daily-cycle    --run-date D --run-id N refresh, publish, then store the batch
     page-requests  --run-id N --run-date D --out P  write the request table of run N's stored batch
-    collect        --run-id N [--run-date D] [--partial]  catalog, log and dequeue run N's landed
-                                           pages; without N, those of every run in the tables
+    collect        --run-id N [--run-date D] [--partial] [--media M]  catalog, log and dequeue run N's
+                                           landed pages; without N, those of every run in the tables;
+                                           with M, open the files of the media store in that folder
     conform        --table T --out P       typed rows plus a quarantine table
     current-catalog [--run-id N]           publish the deduplicated current catalog view;
                                            with N, upsert run N's collected rows into it
@@ -46,6 +47,7 @@ def main(argv: list[str] | None = None) -> None:
     p.add_argument("--workers", type=int, default=queue_jobs.WORKERS)
     p.add_argument("--table", default="media_catalog")
     p.add_argument("--partial", action="store_true")
+    p.add_argument("--media")
     a = p.parse_args(argv)
     spark = SparkSession.builder.appName(f"adstash-{a.job}").getOrCreate()
     t = a.tables
@@ -60,7 +62,8 @@ def main(argv: list[str] | None = None) -> None:
     elif a.job == "page-requests":
         queue_jobs.run_page_requests(spark, a.store, a.run_id, a.run_date, a.out)
     elif a.job == "collect":
-        print(collection_jobs.run_collection(spark, t, a.store, partial=a.partial, run_id=a.run_id, run_date=a.run_date))
+        print(collection_jobs.run_collection(spark, t, a.store, partial=a.partial, run_id=a.run_id, run_date=a.run_date,
+                                             media=a.media))
     elif a.job == "conform":
         reports.run_conform(spark, t, a.out, a.table)
     elif a.job == "current-catalog":

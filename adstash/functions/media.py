@@ -11,14 +11,21 @@ To keep Arrow batches small, the parser first sees only the first
 past them (a JPEG with a large metadata segment before its frame header, a
 WAV with large chunks before ``data``), it says so, and only those files are
 parsed again with their whole content.
+
+:func:`measure_at` opens the files of a store by path instead.  It hashes them
+in blocks and reads single header fields, so its memory does not depend on
+their size.
 """
 
 from __future__ import annotations
 
+import hashlib
+import io
 import struct
 import sys
 
 import pandas as pd
+from pyarrow import fs
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -31,6 +38,8 @@ from adstash.functions.columns import path_part, sha256_hex
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 HEAD_BYTES = 65536
+#: Bytes that are hashed at a time.
+BLOCK = 1 << 20
 
 MEASURE_SCHEMA = T.StructType([
     T.StructField("format", T.StringType()),
@@ -51,7 +60,27 @@ class _NeedMore(Exception):
     """The header continues past the bytes at hand."""
 
 
-def _need(buf: bytes, end: int, total: int) -> None:
+class StoredBytes:
+    """An open file of ``size`` bytes that is indexed like a bytes object."""
+
+    def __init__(self, file: io.BufferedIOBase, size: int):
+        self.file, self.size = file, size
+
+    def __len__(self) -> int:
+        return self.size
+
+    def __getitem__(self, at: int | slice) -> int | bytes:
+        if not isinstance(at, slice):
+            return self[at:at + 1][0]
+        start, stop, _ = at.indices(self.size)
+        self.file.seek(start)
+        return self.file.read(max(0, stop - start))
+
+    def startswith(self, prefix: bytes) -> bool:
+        return self[:len(prefix)] == prefix
+
+
+def _need(buf: bytes | StoredBytes, end: int, total: int) -> None:
     if end > len(buf):
         if total > len(buf):
             raise _NeedMore
@@ -142,7 +171,7 @@ def _wav(b: bytes, total: int):
     return ("wav", None, None, data_size / align / rate)
 
 
-def measure_header(buf: bytes | None, total: int | None) -> tuple:
+def measure_header(buf: bytes | StoredBytes | None, total: int | None) -> tuple:
     """``(format, width, height, duration, need_more)`` of one file.
 
     ``buf`` holds the first bytes of a file of ``total`` bytes.  A header
@@ -150,7 +179,7 @@ def measure_header(buf: bytes | None, total: int | None) -> tuple:
     """
     if buf is None:
         return (None, None, None, None, False)
-    b = bytes(buf)
+    b = buf if isinstance(buf, StoredBytes) else bytes(buf)
     total = len(b) if total is None else int(total)
     try:
         if b.startswith(b"\x89PNG\r\n\x1a\n"):
@@ -216,6 +245,34 @@ def measure_content(df: DataFrame, content: str = "content") -> DataFrame:
     )
 
 
+def measure_file(store: fs.FileSystem, name: str, hashed: bool = True) -> tuple:
+    """``(size, checksum, format, width, height, duration)`` of one file; all null if there is none."""
+    info = store.get_file_info(name)
+    if info.type != fs.FileType.File:
+        return (None,) * 6
+    with store.open_input_file(name) as opened:
+        digest = hashlib.sha256()
+        while hashed and (block := opened.read(BLOCK)):
+            digest.update(block)
+        header = measure_header(StoredBytes(io.BufferedReader(opened), info.size), info.size)
+    return (info.size, digest.hexdigest() if hashed else None, *header[:4])
+
+
+def measure_at(path: Column | str, root: str, hashed: bool = True) -> Column:
+    """The measures of the file at each ``path`` under the store folder ``root``, as a struct.
+
+    ``root`` is a URI or local path that PyArrow's file systems can open.
+    """
+    @F.pandas_udf("size long, checksum string, format string, width int, height int, duration double")
+    def measured(paths: pd.Series) -> pd.DataFrame:
+        store, folder = fs.FileSystem.from_uri(root)
+        rows = [measure_file(store, folder + p.removeprefix(root), hashed) for p in paths]
+        frame = pd.DataFrame(rows, columns=["size", "checksum", "format", "width", "height", "duration"], dtype="object")
+        return frame.astype({"size": "Int64", "width": "Int32", "height": "Int32", "duration": "Float64"})
+
+    return measured.asNondeterministic()(path)
+
+
 def store_parts(path: Column | str = "path") -> list[Column]:
     """``kind, month, file_name``: the last three parts of a store path."""
     return [

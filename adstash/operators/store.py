@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adstash.functions import columns as C
-from adstash.functions.media import measure_content, store_parts
+from adstash.functions.media import measure_at, measure_content, store_parts
 from adstash.sources import workspace
 
 MEDIA_KINDS = ["audio", "image", "video"]
@@ -22,6 +22,8 @@ STORE_KINDS = ["audio", "image", "screenshots", "video"]
 
 #: Paths that select files to read are broadcast up to this number (about 100 MB).
 BROADCAST_PATHS = 1_000_000
+#: Files that one task opens by path.
+FILES_PER_TASK = 200
 
 
 def files_at(files: DataFrame, paths: DataFrame, bound: int = BROADCAST_PATHS) -> DataFrame:
@@ -43,6 +45,18 @@ def measure_files(files: DataFrame) -> DataFrame:
     )
 
 
+def measure_paths(paths: DataFrame, root: str, hashed: bool = True) -> DataFrame:
+    """:func:`measure_files` for the files at ``paths``, a table written before, under the store folder ``root``.
+
+    Each file is opened by its path: the store is not listed, no other file is
+    touched, and a file may have any size.  Paths without a file give no row.
+    """
+    tasks = -(-paths.count() // FILES_PER_TASK)
+    spread = paths.select("path").repartition(max(tasks, 1))
+    return spread.withColumn("m", measure_at("path", root.rstrip("/"), hashed)).where("m.size is not null").select(
+        "path", *store_parts("path"), "m.*")
+
+
 def media_file_inventory(files: DataFrame) -> DataFrame:
     """Files checked against the store's folder and naming rules, with their ad id."""
     base = files.select("path", *store_parts("path"), F.col("length").alias("size"),

@@ -22,6 +22,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from adstash.functions.columns import asset_path
 from adstash.operators import collection, store, visits
 from adstash.operators.conform import export_catalog_text as to_text
 from adstash.sources import workspace
@@ -31,11 +32,16 @@ from adstash.sources.tables import read_table
 
 
 class Landed(NamedTuple):
-    """What collection reads: the runs, their batches and the pages that landed for them."""
+    """What collection reads: the runs, their batches and the pages that landed for them.
+
+    ``media`` names the media store's folder, whose files are then opened by
+    path; without it they come from the ``media_files`` table.
+    """
 
     runs: DataFrame
     batches: DataFrame
     pages: DataFrame
+    media: str | None = None
 
 
 def landed(spark: SparkSession, root: str) -> Landed:
@@ -62,7 +68,7 @@ def landed_run(spark: SparkSession, root: str, store_root: str, run_id: int, run
     """
     from adstash.plans.queue_jobs import read_stored_batch
 
-    tables = Landed(*(df.where(F.col("run_id") == run_id) for df in landed(spark, root)))
+    tables = Landed(*(df.where(F.col("run_id") == run_id) for df in landed(spark, root)[:3]))
     runs, batch = tables.runs, read_stored_batch(spark, store_root, run_id)
     if run_date is not None:
         runs = spark.range(1).select(F.lit(run_id).cast("bigint").alias("run_id"), F.lit(run_date).alias("run_date"))
@@ -83,8 +89,13 @@ def _full(spark: SparkSession, root: str, scratch: workspace.Scratch, source: La
     return visits.with_stops(scratch.table(read, "parsed_visits"))
 
 
-def _measured(spark: SparkSession, root: str, manifest: DataFrame, scratch: workspace.Scratch, hashed: bool = True) -> DataFrame:
+def _measured(spark: SparkSession, root: str, manifest: DataFrame, scratch: workspace.Scratch, hashed: bool = True,
+              media: str | None = None) -> DataFrame:
     """Measurements of the stored files that the pages ask for; ``hashed=False`` leaves out their checksums."""
+    if media:
+        path = asset_path("type", "month", "file_name", media).alias("path")
+        paths = scratch.table(manifest.select(path).where("path is not null").distinct(), "wanted_paths")
+        return scratch.table(store.measure_paths(paths, media, hashed), "measured_files")
     files = read_table(spark, root, "media_files")
     paths = scratch.table(collection.wanted_paths(files, manifest), "wanted_paths")
     measured = store.measure_files(store.files_at(files, paths))
@@ -97,9 +108,10 @@ def _rows(spark: SparkSession, root: str, full: DataFrame, scratch: workspace.Sc
           partial: bool = False, measurements: DataFrame | None = None,
           source: Landed | None = None, hashed: bool = True) -> DataFrame:
     """Catalog rows; without ``measurements`` only the files that the pages ask for are measured."""
-    manifest = visits.asset_manifest(full, (source or landed(spark, root)).runs)
+    source = source or landed(spark, root)
+    manifest = visits.asset_manifest(full, source.runs)
     if measurements is None:
-        measurements = _measured(spark, root, manifest, scratch, hashed)
+        measurements = _measured(spark, root, manifest, scratch, hashed, source.media)
     return collection.catalog_rows(full, manifest, collection.measured_by_key(measurements), partial)
 
 
@@ -216,7 +228,7 @@ def read_run_outputs(spark: SparkSession, base: str) -> DataFrame:
 def run_collection(spark: SparkSession, tables_root: str, store_root: str,
                    partial: bool = False, measurements: DataFrame | None = None,
                    run_id: int | None = None, step: str | None = None,
-                   run_date: dt.date | None = None) -> dict[str, str]:
+                   run_date: dt.date | None = None, media: str | None = None) -> dict[str, str]:
     """Catalog, log and dequeue the landed pages of a run; returns the written paths.
 
     ``run_id`` names the run, whose stored batch is used; ``run_date`` fixes its
@@ -226,7 +238,9 @@ def run_collection(spark: SparkSession, tables_root: str, store_root: str,
 
     ``measurements`` may name the table the file-measuring stream keeps
     (``measure_media_files`` columns); then files measured as they landed
-    are joined instead of reading the media store again.
+    are joined instead of reading the media store again.  ``media`` may name
+    the media store's folder (``<media>/<kind>/<month>/<file>``); then only the
+    files that the run's pages ask for are opened, by path.
 
     Outputs per run: ``catalog/run_id=<id>``, ``log/run_id=<id>`` (and the
     legacy text catalog ``catalog_text/run_id=<id>``); the run's stop and its
@@ -246,7 +260,7 @@ def run_collection(spark: SparkSession, tables_root: str, store_root: str,
             source = landed_day(spark, tables_root, run_date)
         else:
             source = landed(spark, tables_root)
-        return _collect(spark, tables_root, out, partial, measurements, scratch, source, step)
+        return _collect(spark, tables_root, out, partial, measurements, scratch, source._replace(media=media), step)
     finally:
         scratch.release()
 
