@@ -8,7 +8,7 @@ Nothing here broadcasts the catalog.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from adstash.functions import columns as C
@@ -281,6 +281,7 @@ CURRENT_COLUMNS = [
     "ad_id", "type", "file_name", "page_id", "url", "size", "duration", "width", "height",
     "all_urls", "import_time", "checksum",
 ]
+CURRENT_KEY = ["ad_id", "type", "file_name"]
 
 
 def current_rows(typed: DataFrame) -> DataFrame:
@@ -291,6 +292,16 @@ def current_rows(typed: DataFrame) -> DataFrame:
     it, so a key with very many rows is reduced map-side instead of being
     sorted on one task as a window would.
     """
+    return (
+        typed.groupBy(*CURRENT_KEY)
+        .agg(_latest().alias("r"))
+        .select(*CURRENT_KEY, "r.*")
+        .select(*CURRENT_COLUMNS)
+    )
+
+
+def _latest() -> Column:
+    """The values of the latest row of a key, as an aggregate."""
     never = F.lit(9_223_372_036_854_775_807)
     order_key = F.struct(
         F.coalesce(-F.expr(
@@ -299,13 +310,7 @@ def current_rows(typed: DataFrame) -> DataFrame:
         F.col("checksum"), F.col("url"), F.col("page_id"),
         F.col("size"), F.col("duration"), F.col("width"), F.col("height"), F.col("all_urls"),
     )
-    value = F.struct(*[F.col(c) for c in CURRENT_COLUMNS if c not in ("ad_id", "type", "file_name")])
-    return (
-        typed.groupBy("ad_id", "type", "file_name")
-        .agg(F.min_by(value, order_key).alias("r"))
-        .select("ad_id", "type", "file_name", "r.*")
-        .select(*CURRENT_COLUMNS)
-    )
+    return F.min_by(F.struct(*[F.col(c) for c in CURRENT_COLUMNS if c not in CURRENT_KEY]), order_key)
 
 
 def current_media_catalog(catalog_raw: DataFrame) -> DataFrame:
@@ -368,8 +373,6 @@ def ad_media_dataset(current: DataFrame, dates: DataFrame, names: DataFrame) ->
         "width", "height", "all_urls", "import_time", "checksum")
 
 
-CURRENT_KEY = ["ad_id", "type", "file_name"]
-
 # Most distinct keys a run's new rows may have for them to be broadcast to
 # the current view: about 100 bytes each, so at most some 100 MB.  A run's
 # rows are bounded by its batch size (20,000 ads), far below this.
@@ -389,10 +392,43 @@ def upsert_current(current: DataFrame, new_typed_rows: DataFrame,
     a materialized table.
     """
     new = new_typed_rows.select(*CURRENT_COLUMNS)
-    keys = new.select(*[F.col(k).alias(f"_new_{k}") for k in CURRENT_KEY]).distinct()
-    if keys.count() <= broadcast_keys:
-        keys = F.broadcast(keys)
-    same_key = [F.col(k).eqNullSafe(F.col(f"_new_{k}")) for k in CURRENT_KEY]
+    keys, same_key = _touched_keys(new, broadcast_keys)
     kept = current.select(*CURRENT_COLUMNS).join(keys, same_key, "left_anti")
     touched = current.select(*CURRENT_COLUMNS).join(keys, same_key, "left_semi")
     return kept.unionByName(current_rows(touched.unionByName(new)))
+
+
+def _touched_keys(rows: DataFrame, broadcast_keys: int) -> tuple[DataFrame, list[Column]]:
+    """The distinct keys of ``rows``, and the condition under which a row of the view has one of them."""
+    keys = rows.select(*[F.col(k).alias(f"_new_{k}") for k in CURRENT_KEY]).distinct()
+    if keys.count() <= broadcast_keys:
+        keys = F.broadcast(keys)
+    return keys, [F.col(k).eqNullSafe(F.col(f"_new_{k}")) for k in CURRENT_KEY]
+
+
+def upsert_steps(current: DataFrame, new_typed_rows: DataFrame,
+                 broadcast_keys: int = UPSERT_BROADCAST_KEYS) -> DataFrame:
+    """What the rows of several runs change in the current view, one run (``run_id``) after the other.
+
+    Holds every row that a touched key has on the way: ``since_run`` put it into the view
+    (null: it was there before) and ``until_run`` replaced it (null: none did).  Each run's
+    rows are first reduced on their own; then each key goes through the runs that touch it,
+    so all runs are applied at once and the view's other rows are not copied for any of them.
+    """
+    keys, same_key = _touched_keys(new_typed_rows, broadcast_keys)
+    before = current.select(F.lit(None).cast("bigint").alias("run_id"), *CURRENT_COLUMNS).join(keys, same_key, "left_semi")
+    of_run = new_typed_rows.groupBy("run_id", *CURRENT_KEY).agg(_latest().alias("r")).select("run_id", *CURRENT_KEY, "r.*")
+    runs = Window.partitionBy(*CURRENT_KEY).orderBy(F.col("run_id").asc_nulls_first())
+    views = before.unionByName(of_run).select(
+        "run_id", *CURRENT_KEY, _latest().over(runs.rowsBetween(Window.unboundedPreceding, 0)).alias("r"))
+    changed = views.withColumn("old", F.lag("r").over(runs)).where(~F.col("r").eqNullSafe(F.col("old")))
+    return changed.select(
+        F.col("run_id").alias("since_run"), F.lead("run_id").over(runs).alias("until_run"), *CURRENT_KEY, "r.*"
+    ).select("since_run", "until_run", *CURRENT_COLUMNS)
+
+
+def view_after(current: DataFrame, steps: DataFrame, run_id: int) -> DataFrame:
+    """The whole view as it was after ``run_id``, from the view after all runs and its :func:`upsert_steps`."""
+    keys, same_key = _touched_keys(steps, UPSERT_BROADCAST_KEYS)
+    then = steps.where(F.coalesce(F.col("since_run") <= run_id, F.lit(True)) & F.coalesce(F.col("until_run") > run_id, F.lit(True)))
+    return current.join(keys, same_key, "left_anti").unionByName(then.select(*CURRENT_COLUMNS))

@@ -579,6 +579,10 @@ def run_current_catalog(spark: SparkSession, tables_root: str, store: str,
     rule as the full rebuild, so upserting every run gives the same view as
     rebuilding from all rows.  Only the keys the run touches are decided
     again; the rest of the view is copied into the new version.
+
+    Rows of several runs are upserted run after run, and the view after each
+    of them can be read whole (:func:`read_view_after`).  These views share the
+    rows in which they agree, so their number hardly adds to the data.
     """
     base = f"{store.rstrip('/')}/current_media_catalog"
     rebuilt = lambda: cat.current_media_catalog(_t(spark, tables_root, "media_catalog"))
@@ -586,23 +590,30 @@ def run_current_catalog(spark: SparkSession, tables_root: str, store: str,
         return workspace.publish_version(rebuilt(), base)
     scratch = workspace.Scratch(spark)
     try:
-        new = scratch.table(_typed_new(new_rows), "current_catalog_new_rows")
+        new = scratch.table(_typed_new(new_rows, "run_id"), "current_catalog_new_rows")
 
-        def upserted(newest: workspace.Version | None) -> tuple[DataFrame, None]:
+        def upserted(newest: workspace.Version | None) -> tuple[DataFrame, DataFrame]:
             current = spark.read.schema(CURRENT_SCHEMA).parquet(newest.path) if newest else rebuilt()
-            return cat.upsert_current(current, new), None
+            steps = scratch.table(cat.upsert_steps(current, new), "current_catalog_steps")
+            return cat.upsert_current(current, steps.where("until_run IS NULL")), steps
 
         return workspace.publish_change(spark, base, upserted)
     finally:
         scratch.release()
 
 
-def _typed_new(rows: DataFrame) -> DataFrame:
+def read_view_after(spark: SparkSession, version: str, run_id: int) -> DataFrame:
+    """The complete view after ``run_id``, one of the runs upserted into the version at this path."""
+    steps = spark.read.schema(f"since_run bigint, until_run bigint, {CURRENT_SCHEMA}").parquet(f"{version}/{workspace.REMOVED}")
+    return cat.view_after(spark.read.schema(CURRENT_SCHEMA).parquet(version), steps, run_id)
+
+
+def _typed_new(rows: DataFrame, *more: str) -> DataFrame:
     from pyspark.sql import functions as F
 
     from adstash.functions import columns as C
     return rows.select(
-        "ad_id", "type", "file_name", "page_id", "url", "size", "duration",
+        *more, "ad_id", "type", "file_name", "page_id", "url", "size", "duration",
         C.dims_width("dims").alias("width"), C.dims_height("dims").alias("height"),
         "all_urls", "import_time", F.col("checksum"),
     )

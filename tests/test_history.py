@@ -2,16 +2,19 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import re
 
 import pytest
 
 from adstash.operators import catalog
+from adstash.operators.collection import CATALOG_ROW_SCHEMA
 from adstash.operators.conform import conform_media_catalog, export_catalog_text
-from adstash.plans import collection_jobs, history, queue_jobs, store_jobs
+from adstash.plans import collection_jobs, history, queue_jobs, reports, store_jobs
 from adstash.sources.tables import read_table
 from tests import brute
 from tests.compare import normalized
+from tests.tables import write_tables
 
 SAMPLES = ["sf001", "odd"]
 
@@ -50,6 +53,25 @@ def test_upserts_equal_a_rebuild(spark, request, sample):
     assert normalized(map(tuple, upserted.collect())) == normalized(map(tuple, rebuilt.collect()))
 
 
+def test_the_view_after_each_run_is_complete_and_not_copied(spark, scratch):
+    # Made-up catalog rows: x is replaced twice, y by an older row (which changes nothing), z is new, and old is never touched.
+    day = lambda n: dt.datetime(2023, 7, n)
+    root = write_tables(spark, f"{scratch}/tables", {"media_catalog": [
+        (f"x_{ad}_1.jpg", "image", "u", "1", "0", "1x1", "", "", "p", ad, "", "2023-07-05 00:00:00", "c0") for ad in ("x", "y", *(f"old{i}" for i in range(50)))]})
+    row = lambda run, ad, at: (run, 1, f"x_{ad}_1.jpg", "image", "u", 1, 0.0, "1x1", "", "", "p", ad, "", at, f"c{run}")
+    new = [row(3, "x", day(9)), row(1, "x", day(7)), row(2, "y", day(2)), row(2, "z", day(3))]
+    frame = lambda rows: spark.createDataFrame(rows, CATALOG_ROW_SCHEMA)
+    start = reports.run_current_catalog(spark, root, scratch)
+    version = reports.run_current_catalog(spark, root, scratch, frame(new))
+    before = spark.read.parquet(start)
+    for run in (1, 2, 3):
+        until_then = reports._typed_new(frame([r for r in new if r[0] <= run]))
+        want = catalog.current_rows(before.unionByName(until_then))
+        got = reports.read_view_after(spark, version, run)
+        assert normalized(map(tuple, got.collect())) == normalized(map(tuple, want.collect()))
+    assert spark.read.parquet(f"{version}/_removed").count() == 5
+
+
 def test_shards_become_batches_of_new_runs(spark, odd, scratch):
     requests = queue_jobs.page_requests_offsets(spark, odd, size=50, workers=3, store=scratch).collect()
     assert {(r.shard, r.batch_offset) for r in requests} == {(0, 0), (1, 50), (2, 100)}
