@@ -75,6 +75,24 @@ def test_all_workers_at_once(spark, request, scratch, sample):
     assert workspace.list_versions(spark, f"{store}/ad_queue") == versions
 
 
+def test_many_runs_share_few_workers(spark, scratch):
+    # Made-up runs of one ad each; run 2 collects the batch that was stored for it.
+    root, store, at = f"{scratch}/tables", f"{scratch}/store", dt.datetime(2023, 8, 1, 10)
+    write_tables(spark, root, {
+        "scrape_runs": [(run, 1, at.date(), 0, 1, at) for run in range(1, 7)],
+        "run_batches": [(run, 1, "p", f"a{run}", at.date()) for run in range(1, 7)],
+        "ad_snapshots": [(run, ad, "https://render.example/", "<p>", at) for run, ad in [(2, "b"), *((i, f"a{i}") for i in range(1, 7))]],
+        "ad_queue": [("p", ad, "2023-08-01") for ad in ("b", "c", *(f"a{i}" for i in range(1, 7)))],
+    })
+    queue_jobs.store_batch(spark.createDataFrame([(1, "p", "b", at.date())], queue_jobs.BATCH_SCHEMA), store, 2)
+    for _ in range(2):  # a rerun changes nothing
+        left = history.parallel_collection(spark, root, store, workers=2)
+        assert sorted(r.ad_id for r in left.collect()) == ["a2", "c"]
+        versions = workspace.finished_versions(spark, f"{store}/ad_queue")
+        assert len(versions) == 3
+        assert {s for v in versions for s in v.steps if s.startswith("collect")} == {f"collect-run-{i}" for i in range(1, 7)}
+
+
 PIECES = ["<!", "<![", "[", "]", "]]>", ">", "<!--", "-->", "<", "</", "<a", "<a href=", "'", '"', "x", "&", "&#x110000;", "<script>",
           "</script>", "<?", "<!DOCTYPE", "<style", "\x00", " ", "=", "/", "<video src=1", "<img src=", "<textarea>", "<![if", "CDATA["]
 
