@@ -7,7 +7,7 @@ import re
 
 import pytest
 
-from adstash.operators import catalog
+from adstash.operators import catalog, visits
 from adstash.operators.collection import CATALOG_ROW_SCHEMA
 from adstash.operators.conform import conform_media_catalog, export_catalog_text
 from adstash.plans import collection_jobs, history, queue_jobs, reports, store_jobs
@@ -42,6 +42,23 @@ def test_collection_days(spark, request, scratch, sample):
     assert [tuple(r) for r in history.collection_days(spark, root, scratch).collect()] == expected
 
 
+def test_pages_of_all_days_are_read_once(spark, scratch, monkeypatch):
+    # Made-up runs on three days, one ad without media each.
+    at = [dt.datetime(2023, 8, day, 10) for day in (1, 2, 3)]
+    root = write_tables(spark, f"{scratch}/tables", {
+        "scrape_runs": [(i, 1, t.date(), 0, 1, t) for i, t in enumerate(at)],
+        "run_batches": [(i, 1, "p", f"a{i}", t.date()) for i, t in enumerate(at)],
+        "ad_snapshots": [(i, f"a{i}", "https://render.example/", "<p>", t) for i, t in enumerate(at)],
+        "ad_queue": [("p", f"a{i}", "2023-08-01") for i in range(3)],
+    })
+    reads, read_visits = [], visits.read_visits
+    monkeypatch.setattr(visits, "read_visits", lambda pages: reads.append(1) or read_visits(pages))
+    for _ in range(2):  # a rerun reads none
+        days = history.collection_days(spark, root, f"{scratch}/store").collect()
+        assert [(r.queued, r.processed, r.remaining) for r in days] == [(3, 1, 2), (2, 1, 1), (1, 1, 0)]
+        assert len(reads) == 1
+
+
 @pytest.mark.parametrize("sample", SAMPLES)
 def test_upserts_equal_a_rebuild(spark, request, sample):
     root = request.getfixturevalue(sample)
