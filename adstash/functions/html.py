@@ -8,8 +8,9 @@ references are decoded, and nothing inside comments, ``<script>`` or
 ``<style>`` counts.  Links resolve against the page URL like relative
 references, without adding percent-encoding.
 
-The parser runs once per page inside an Arrow-batched pandas UDF; every
-later step (numbering, link lists, file names) is a Spark expression.
+The parser runs once per page inside an Arrow UDF, which turns few pages of a
+batch at a time into Python objects; every later step (numbering, link lists,
+file names) is a Spark expression.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ import sys
 from html.parser import HTMLParser
 from urllib.parse import urljoin
 
-import pandas as pd
+import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -82,10 +83,19 @@ def read_page(html: str | None, url: str | None) -> tuple:
     return reader.links, reader.images, reader.has_video, reader.video_src
 
 
-@F.pandas_udf(PAGE_SCHEMA)
-def _read_pages(html: pd.Series, url: pd.Series) -> pd.DataFrame:
-    rows = [read_page(h, u) for h, u in zip(html, url)]
-    return pd.DataFrame(rows, columns=["links", "images", "has_video", "video_src"])
+#: Pages that are held as Python objects at a time.
+PAGES_AT_ONCE = 100
+
+
+@F.arrow_udf(PAGE_SCHEMA)
+def _read_pages(html: pa.Array, url: pa.Array) -> pa.Array:
+    text = pa.list_(pa.string())
+    page = pa.struct([("links", text), ("images", text), ("has_video", pa.bool_()), ("video_src", pa.string())])
+    parts = []
+    for at in range(0, max(len(html), 1), PAGES_AT_ONCE):
+        some = zip(html.slice(at, PAGES_AT_ONCE).to_pylist(), url.slice(at, PAGES_AT_ONCE).to_pylist())
+        parts.append(pa.array([dict(zip(page.names, read_page(h, u))) for h, u in some], page))
+    return pa.concat_arrays(parts)
 
 
 def page_elements(html: Column | str, url: Column | str) -> Column:
