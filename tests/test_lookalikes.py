@@ -3,14 +3,18 @@
 from __future__ import annotations
 
 from itertools import combinations
+from pathlib import Path
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from adstash.functions.pictures import brightness_steps
+from adstash.operators import lookalikes
 from adstash.operators.lookalikes import near_duplicate_images
 from adstash.plans import reports
 from adstash.sources.tables import SCHEMAS, read_table
+from adstash.sources.workspace import checkpoint_root
 
 CATALOG = "checksum string, type string, ad_id string"
 
@@ -65,3 +69,19 @@ def test_copies_are_found_and_others_left(spark):
     got = {tuple(row) for row in near_duplicate_images(catalog, pictures).collect()}
     assert got == {("a", "a", 3, 2), ("b", "a", 3, 1), ("c", "a", 3, 1)}
     assert near_duplicate_images(catalog, pictures.limit(0)).collect() == []
+
+
+def test_written_data_follows_the_number_of_pictures(spark, monkeypatch):
+    # Made-up descriptions: all that differ from one number in at most two places, so each is close to many.
+    monkeypatch.setattr(lookalikes, "picture_steps", lambda pixels, width, height: F.struct(
+        F.conv(F.hex(pixels), 16, -10).cast("long").alias("across"), F.lit(None).cast("long").alias("down")))
+    steps = [0x0123456789ABCDEF ^ (1 << i | 1 << j) for i in range(64) for j in range(i + 1)]
+    rows = [(f"{n:064d}", 8, 8, bytearray(s.to_bytes(8))) for n, s in enumerate(steps)]
+    pictures = spark.createDataFrame(rows, SCHEMAS["image_pixels"])
+    catalog = spark.createDataFrame([(row[0], "image", "1") for row in rows], CATALOG)
+    folder = Path(checkpoint_root(spark).removeprefix("file:"))
+    written = lambda: sum(f.stat().st_size for f in folder.rglob("*") if f.is_file())
+    before = written()
+    got = near_duplicate_images(catalog, pictures).collect()
+    assert {tuple(row) for row in got} == {(row[0], rows[0][0], len(rows), 1) for row in rows}
+    assert written() - before < 500 * len(rows)
