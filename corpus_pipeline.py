@@ -91,23 +91,31 @@ def report(spark: SparkSession, sf_dir: str) -> DataFrame:
 
     One row per source and stage, zeros where nothing is left; documents without a source have
     rows of their own.  Tokens are counted by one vocabulary throughout.  The counts travel with the
-    documents, so texts are counted again only after the stage that changes them.
+    documents, so only texts that a stage changed are counted again.
     """
     vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], COUNTING_VOCABULARY)
     scratch = Scratch(spark)
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
-    counted = unused_name(docs, "counted")
+    counted, size, shorter = (unused_name(docs, name) for name in ("counted", "size", "shorter"))
 
     def kept(place: int) -> DataFrame:
         return docs.groupBy("source").agg(F.count(F.lit(1)).alias("n_documents"), F.sum(counted).alias("n_tokens")) \
             .select(F.lit(place).alias("place"), "source", "n_documents", "n_tokens")
 
+    def recount(docs: DataFrame) -> DataFrame:
+        """Count the texts that got shorter; the stage only takes lines away, so others are as they were."""
+        same = F.octet_length("text").eqNullSafe(F.col(size))
+        changed = docs.withColumn(shorter, F.when(~same, F.col("text")))
+        again = token_counts.count_tokens(changed, vocabulary, text=shorter, n_tokens=shorter)
+        return again.withColumn(counted, F.when(same, F.col(counted)).otherwise(F.col(shorter))).drop(size, shorter)
+
     docs = scratch.table(token_counts.count_tokens(docs, vocabulary, n_tokens=counted), "documents")
     counts = [kept(0)]
     for place, (name, stage) in enumerate(STAGES, start=1):
-        docs = stage(spark, docs, sf_dir)
         if stage is remove_repeated_lines:
-            docs = token_counts.count_tokens(docs, vocabulary, n_tokens=counted)
+            docs = recount(stage(spark, docs.withColumn(size, F.octet_length("text")), sf_dir))
+        else:
+            docs = stage(spark, docs, sf_dir)
         docs = scratch.table(docs, name.replace(" ", "-"))
         counts.append(kept(place))
     stages = F.array(*map(F.lit, ["documents", *(name for name, _ in STAGES)]))
