@@ -71,9 +71,10 @@ _AT, _POINT, _PLUS = "(?:at|arroba|arobase|ät)", "(?:dot|punkt|point|punto)", "
 _MAYBE_SPACE, _SPACE = r"(?:(?<!\s)\s++)?", r"(?<!\s)\s++"
 _DOT = rf"(?:{_MAYBE_SPACE}[\[({{]\s*+(?:{_POINT}|\.)\s*+[\])}}]\s*+|{_SPACE}{_POINT}\s++)"
 #: Disguises: a bracketed or spelled "at" (a plain one only before a spelled "dot"), a "dot", spelled digits in a row, and characters without width.
+#: No address ends in a single letter, so a "dot" before one counts only if the address goes on after it.
 DISGUISE = re.compile(
     rf"(?i)(?!(?<=\s)\s)(?:(?P<at>{_MAYBE_SPACE}[\[({{]\s*+(?:{_AT}|@)\s*+[\])}}]\s*+|{_SPACE}{_AT}\s++(?=[a-z0-9-]++{_DOT}))"
-    rf"|(?P<dot>{_DOT})(?=[a-z0-9])"
+    rf"|(?P<dot>{_DOT})(?=[0-9]|[a-z](?:[a-z0-9-]|(?:\.|{_DOT})[a-z0-9]))"
     rf"|(?P<plus>\b{_PLUS}\s++)(?=[0-9]|{_DIGIT}\b)"
     rf"|\b(?P<digit>{_DIGIT})\b(?=[\s.-]++(?:{_DIGIT}\b|[0-9]))"
     rf"|(?<=[\s.-])(?P<last>{_DIGIT})\b"

@@ -169,6 +169,7 @@ def test_personal_data_forms(text):
     ("ring +１ 555 123 4567 ok", "phone", "+１ 555 123 4567"),
     ("write to jo@example dot com.", "email", "jo@example dot com"),
     ("write to jo(at)example.com.", "email", "jo(at)example.com"),
+    ("write to jo at x dot y dot example dot com.", "email", "jo at x dot y dot example dot com"),
     ("call plus 49 30 1234567", "phone", "plus 49 30 1234567"),
     ("pay with 4111 1111 1111 111 one", "card", "4111 1111 1111 111 one"),
     ("pay with four 111 1111 1111 1111", "card", "four 111 1111 1111 1111"),
@@ -192,6 +193,7 @@ def test_no_disguise_is_skipped(parts):
 
 @pytest.mark.parametrize("text", [
     "look at example.com for more", "we met at noon. then one two three go", "a polka dot dress at home", "one or two at most",
+    "look at this dot I drew",
 ])
 def test_plain_prose_has_no_personal_data(text):
     assert personal_data.find_personal_data(text) == []
